@@ -102,3 +102,40 @@ def scorer_pending(spark: SparkSession, tables_dir: str, group: str = "sentiment
         (F.col("group_id") == group) & (F.col("topic") == topic))
     records = read_topic(spark, tables_dir, "tweet_log").dropDuplicates(["partition", "offset"])
     return pending_records(records, positions)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the index and position queries return. The tests compare each query with it.
+
+_ALL_RECORDS_SQL = """
+WITH landed AS (
+  SELECT topic, "partition", "offset", value FROM tweet_log
+  UNION ALL SELECT topic, "partition", "offset", value FROM scored_tweet_log
+  UNION ALL SELECT topic, "partition", "offset", value FROM quote_log
+), records AS (SELECT DISTINCT topic, "partition", "offset", value FROM landed)
+"""
+
+INDEX_ROUTE_SQL = _ALL_RECORDS_SQL + """
+SELECT concat_ws('+', topic, CAST("partition" AS VARCHAR), CAST("offset" AS VARCHAR)) AS doc_id,
+       topic || '-index' AS index_name, topic, "partition", "offset", value
+FROM records
+"""
+
+RESUME_POSITIONS_SQL = """
+SELECT group_id, topic, "partition", committed_offset, committed_at FROM consumer_offsets
+QUALIFY row_number() OVER (PARTITION BY group_id, topic, "partition"
+                           ORDER BY committed_at DESC, committed_offset DESC) = 1
+"""
+
+UNCONSUMED_RECORDS_SQL = _ALL_RECORDS_SQL + """
+, positions AS (""" + RESUME_POSITIONS_SQL + """)
+, pairs AS (
+  SELECT DISTINCT c.group_id, c.topic, p."partition"
+  FROM consumer_offsets c JOIN (SELECT DISTINCT topic, "partition" FROM records) p ON c.topic = p.topic
+)
+SELECT pairs.group_id, pairs.topic, pairs."partition", positions.committed_offset AS resume_offset,
+       (SELECT count(*) FROM records r
+        WHERE r.topic = pairs.topic AND r."partition" = pairs."partition"
+          AND (positions.committed_offset IS NULL OR r."offset" >= positions.committed_offset)) AS pending
+FROM pairs LEFT JOIN positions USING (group_id, topic, "partition")
+"""

@@ -220,3 +220,88 @@ def result_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     valid = Q.valid_quotes(quote_rows(spark, tables_dir))
     result = price_averages(valid, 5)
     return to_result_json(result, "price").select("symbol", "window_start", F.col("value").alias("json"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the quote queries return. The tests compare each query with it.
+
+_VALID_QUOTES_SQL = r"""
+WITH records AS (
+  SELECT DISTINCT "partition", "offset", seq, arrival_time, value FROM quote_log
+), typed AS (
+  SELECT "partition", "offset", seq, arrival_time, value,
+         CASE WHEN json_valid(value) AND NOT regexp_matches(value, '[\[:,]\s*-?(NaN|Infinity)\s*[,\]}]')
+              THEN json_type(value) END AS kind
+  FROM records
+), fields AS (
+  SELECT "partition", "offset", seq, arrival_time,
+         CASE WHEN kind = 'OBJECT' THEN json_type(value, '$.symbol') END AS symbol_type,
+         CASE WHEN kind = 'OBJECT' THEN json_type(value, '$.price') END AS price_type,
+         CASE WHEN kind = 'OBJECT' THEN json_type(value, '$.timestamp') END AS ts_type,
+         CASE WHEN kind = 'OBJECT' THEN json_extract_string(value, '$.symbol') END AS symbol,
+         CASE WHEN kind = 'OBJECT' THEN json_extract(value, '$.price') END AS price_json,
+         CASE WHEN kind = 'OBJECT' THEN json_extract(value, '$.timestamp') END AS ts_json
+  FROM typed
+), quotes AS (
+  SELECT "partition", "offset", seq, arrival_time, symbol,
+         CAST(price_json AS DOUBLE) AS price,
+         CASE WHEN ts_type = 'DOUBLE' THEN TRY_CAST(trunc(CAST(ts_json AS DOUBLE)) AS BIGINT)
+              ELSE TRY_CAST(ts_json AS BIGINT) END AS t
+  FROM fields
+  WHERE symbol_type = 'VARCHAR' AND price_type IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+    AND ts_type IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+), valid AS (
+  SELECT *, CAST(floor(epoch_us(arrival_time) / 1000000) AS BIGINT) AS a FROM quotes WHERE t IS NOT NULL
+)
+"""
+
+
+def _price_ma_sql(length: int, clock: str = "event") -> str:
+    at = "t" if clock == "event" else "a"
+    return _VALID_QUOTES_SQL + f"""
+SELECT symbol, ({at} - (({at} % 60) + 60) % 60) - 60 * k AS window_start,
+       ({at} - (({at} % 60) + 60) % 60) - 60 * k + {60 * length} AS window_end,
+       avg(price) AS price, arg_max(t, seq) AS "timestamp", count(*) AS n
+FROM valid, range({length}) r(k)
+GROUP BY ALL
+"""
+
+
+PRICE_MA_5_1_SQL = _price_ma_sql(5)
+PRICE_MA_15_1_SQL = _price_ma_sql(15)
+PRICE_MA_1_1_SQL = _price_ma_sql(1)
+PRICE_MA_5_1_ARRIVAL_SQL = _price_ma_sql(5, "arrival")
+PRICE_MA_15_1_ARRIVAL_SQL = _price_ma_sql(15, "arrival")
+
+PRICE_MEAN_SQL = _VALID_QUOTES_SQL + """
+SELECT symbol, avg(price) AS price, count(*) AS n FROM valid GROUP BY symbol
+"""
+
+LAST_ARRIVAL_TIMESTAMP_SQL = _VALID_QUOTES_SQL + """
+SELECT symbol, arg_max(t, seq) AS last_timestamp, max(t) AS max_timestamp, count(*) AS n
+FROM valid GROUP BY symbol
+"""
+
+QUOTE_PARSE_SQL = _VALID_QUOTES_SQL + """
+SELECT "partition", "offset", symbol, price, t AS "timestamp" FROM valid
+"""
+
+SLIDING_WINDOW_SQL = _VALID_QUOTES_SQL + """
+SELECT "partition", "offset", (t - ((t % 60) + 60) % 60) - 60 * k AS window_start,
+       (t - ((t % 60) + 60) % 60) - 60 * k + 300 AS window_end
+FROM valid, range(5) r(k)
+"""
+
+MINUTE_PARTIALS_SQL = _VALID_QUOTES_SQL + """
+SELECT symbol, t - ((t % 60) + 60) % 60 AS minute_start, sum(price) AS price_sum, count(*) AS n,
+       max(t) AS max_timestamp
+FROM valid GROUP BY ALL
+"""
+
+PRICE_MA_FROM_PARTIALS_SQL = _VALID_QUOTES_SQL + """
+SELECT symbol, (t - ((t % 60) + 60) % 60) - 60 * k AS window_start,
+       (t - ((t % 60) + 60) % 60) - 60 * k + 300 AS window_end,
+       sum(price) / count(*) AS price, max(t) AS "timestamp", count(*) AS n
+FROM valid, range(5) r(k)
+GROUP BY ALL
+"""

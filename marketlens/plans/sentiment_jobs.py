@@ -101,3 +101,59 @@ def mention_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (records.where(F.col("reason").isNull())
             .select("partition", "offset", "timestamp",
                     millis_event_time(F.col("timestamp")).alias("event_time")))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the mention queries return. The tests compare each query with it.
+
+_VALID_MENTIONS_SQL = r"""
+WITH records AS (
+  SELECT DISTINCT "partition", "offset", seq, arrival_time, value FROM scored_tweet_log
+), mentioned AS (
+  SELECT r.*, w.symbol FROM records r JOIN watchlist w ON contains(r.value, w.symbol)
+), typed AS (
+  SELECT *, CASE WHEN json_valid(value) AND NOT regexp_matches(value, '[\[:,]\s*-?(NaN|Infinity)\s*[,\]}]')
+                 THEN json_type(value) END AS kind
+  FROM mentioned
+), fields AS (
+  SELECT "partition", "offset", seq, arrival_time, symbol,
+         CASE WHEN kind = 'OBJECT' THEN json_type(value, '$.sentiment') END AS sentiment_type,
+         CASE WHEN kind = 'OBJECT' THEN json_type(value, '$.timestamp_ms') END AS ts_type,
+         CASE WHEN kind = 'OBJECT' THEN json_extract(value, '$.sentiment') END AS sentiment_json,
+         CASE WHEN kind = 'OBJECT' THEN json_extract_string(value, '$.timestamp_ms') END AS ts_text
+  FROM typed
+), valid AS (
+  SELECT "partition", "offset", seq, arrival_time, symbol, CAST(sentiment_json AS DOUBLE) AS sentiment,
+         TRY_CAST(ts_text AS BIGINT) AS t
+  FROM fields
+  WHERE sentiment_type IN ('UBIGINT', 'BIGINT', 'DOUBLE') AND ts_type = 'VARCHAR'
+    AND regexp_full_match(ts_text, '[+-]?[0-9]+') AND TRY_CAST(ts_text AS BIGINT) IS NOT NULL
+)
+"""
+
+
+def _sentiment_ma_sql(length: int) -> str:
+    return _VALID_MENTIONS_SQL + f"""
+SELECT symbol, (t - ((t % 60000) + 60000) % 60000) - 60000 * k AS window_start,
+       (t - ((t % 60000) + 60000) % 60000) - 60000 * k + {60000 * length} AS window_end,
+       avg(sentiment) AS sentiment, arg_max(t, seq) AS "timestamp", count(*) AS n
+FROM valid, range({length}) r(k)
+GROUP BY ALL
+"""
+
+
+SENTIMENT_MA_15_1_SQL = _sentiment_ma_sql(15)
+SENTIMENT_MA_5_1_SQL = _sentiment_ma_sql(5)
+
+SENTIMENT_MEAN_SQL = _VALID_MENTIONS_SQL + """
+SELECT symbol, avg(sentiment) AS sentiment, count(*) AS n FROM valid GROUP BY symbol
+"""
+
+MENTION_PARSE_SQL = _VALID_MENTIONS_SQL + """
+SELECT "partition", "offset", symbol, sentiment, t AS "timestamp" FROM valid
+"""
+
+MENTION_EXPLODE_SQL = """
+WITH records AS (SELECT DISTINCT "partition", "offset", value FROM scored_tweet_log)
+SELECT r."partition", r."offset", w.symbol FROM records r JOIN watchlist w ON contains(r.value, w.symbol)
+"""
