@@ -76,6 +76,20 @@ def write_topic(spark: SparkSession, messages: DataFrame, path: str, topic: str,
     rows.write.mode(mode).parquet(path)
 
 
+def write_topic_batch(spark: SparkSession, messages: DataFrame, path: str, topic: str, batch_id: int,
+                      partitions: int = DEFAULT_PARTITIONS, order: list[str] | None = None) -> None:
+    """Write one micro-batch of messages to a topic table, idempotently.
+
+    The batch goes to its own ``batch_id=<b>`` folder (overwritten on replay)
+    and its offsets start at ``b * 2**32`` in every partition, so batches never
+    collide and a replayed batch lands at the same coordinates.
+    """
+    start = spark.range(partitions).select(F.col("id").cast("int").alias("partition"),
+                                           F.lit(batch_id << 32).cast("bigint").alias("next_offset"))
+    rows = assign_coordinates(messages, topic, partitions, order, start_offsets=start)
+    rows.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+
 def to_result_json(results: DataFrame, measure: str) -> DataFrame:
     """Compact three-field JSON of a moving-average row: symbol, measure, timestamp."""
     return results.select(F.to_json(F.struct("symbol", measure, "timestamp")).alias("value"),

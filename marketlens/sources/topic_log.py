@@ -35,17 +35,22 @@ def read_records(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     return distinct_records(read_topic(spark, tables_dir, table))
 
 
-def stream_records(spark: SparkSession, tables_dir: str, table: str,
-                   dedup_delay: str = "1 hour",
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """A topic table as a stream of records.
+def dedup_records(rows: DataFrame, dedup_delay: str = "1 hour",
+                  key: list[str] | None = None) -> DataFrame:
+    """Drop copies of a record from a stream.
 
     Copies of a record carry the same arrival time, so deduplication within an
     arrival-time watermark removes them with bounded state.
     """
-    rows = read_stream(spark, tables_dir, table, max_files_per_trigger)
     return (rows.withWatermark("arrival_time", dedup_delay)
-            .dropDuplicatesWithinWatermark(RECORD_KEY))
+            .dropDuplicatesWithinWatermark(key or ["partition", "offset"]))
+
+
+def stream_records(spark: SparkSession, tables_dir: str, table: str,
+                   dedup_delay: str = "1 hour",
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """A topic table as a stream of records (copies dropped)."""
+    return dedup_records(read_stream(spark, tables_dir, table, max_files_per_trigger), dedup_delay)
 
 
 def doc_id(topic: F.Column | str = "topic", partition: F.Column | str = "partition",
