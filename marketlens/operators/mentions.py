@@ -24,11 +24,12 @@ MENTION_REASONS = ("malformed", "not_object", "missing_field", "wrong_type", "ba
 
 def mentioning_records(rows: DataFrame, symbols: list[str],
                        keep: tuple[str, ...] = ("partition", "offset", "seq"),
-                       key: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+                       key: tuple[str, ...] = ("partition", "offset"), dedup: bool = True) -> DataFrame:
     """One row per record mentioning a symbol: ``keep`` columns, symbols, sentiment, timestamp, reason.
 
     ``symbols`` is the array of matched watchlist rows; sentiment and timestamp
     are NULL and reason is set when the record's mentions are invalid.
+    ``dedup=False`` leaves copies to the caller (streams drop them with state).
     """
     found = rows.withColumn("symbols", mentioned_symbols(F.col("value"), symbols))
     found = found.where(F.size("symbols") > 0).withColumn("_doc", J.parse_strict("value"))
@@ -41,11 +42,11 @@ def mentioning_records(rows: DataFrame, symbols: list[str],
               .when(~J.is_json_number(sent) | ~J.is_json_string(ts), F.lit("wrong_type"))
               .when(millis.isNull(), F.lit("bad_timestamp")))
     cols = list(dict.fromkeys([*keep, *key]))
-    return (found.withColumn("reason", reason)
-            .select(*cols, "symbols", "reason",
-                    F.when(F.col("reason").isNull(), J.as_double(sent)).alias("sentiment"),
-                    F.when(F.col("reason").isNull(), millis).alias("timestamp"))
-            .dropDuplicates(list(key)))
+    out = (found.withColumn("reason", reason)
+           .select(*cols, "symbols", "reason",
+                   F.when(F.col("reason").isNull(), J.as_double(sent)).alias("sentiment"),
+                   F.when(F.col("reason").isNull(), millis).alias("timestamp")))
+    return out.dropDuplicates(list(key)) if dedup else out
 
 
 def explode_mentions(records: DataFrame) -> DataFrame:

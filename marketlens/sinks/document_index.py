@@ -1,0 +1,47 @@
+"""A document index kept as a base table plus one delta folder per load batch.
+
+Loads never rewrite the whole index: each batch writes its documents to
+``deltas/batch_id=<b>`` (overwritten if the batch is replayed). The current
+index takes, for every doc_id, the document of the newest batch, falling back
+to the base table. Replaying any batch therefore adds no documents.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marketlens.session import exists
+from marketlens.streaming.state import write_batch_output
+
+INDEX_COLUMNS = ["doc_id", "index_name", "source"]
+
+
+class DocumentIndex:
+    def __init__(self, spark: SparkSession, root: str, base: DataFrame | None = None):
+        self.spark = spark
+        self.root = root
+        self.base = base
+
+    @property
+    def deltas(self) -> str:
+        return f"{self.root}/deltas"
+
+    def write_batch(self, docs: DataFrame, batch_id: int) -> None:
+        write_batch_output(docs.select(*INDEX_COLUMNS), self.deltas, batch_id)
+
+    def current(self) -> DataFrame:
+        """One row per doc_id: the newest document."""
+        parts = []
+        if self.base is not None:
+            parts.append(self.base.select(*INDEX_COLUMNS, F.lit(-1).cast("bigint").alias("batch_id")))
+        if exists(self.spark, self.deltas):
+            delta = self.spark.read.parquet(self.deltas)
+            parts.append(delta.select(*INDEX_COLUMNS, F.col("batch_id").cast("bigint")))
+        if not parts:
+            return self.spark.createDataFrame([], "doc_id string, index_name string, source string")
+        every = parts[0]
+        for p in parts[1:]:
+            every = every.unionByName(p)
+        newest = every.groupBy("doc_id").agg(F.max("batch_id").alias("batch_id"))
+        return every.join(newest, ["doc_id", "batch_id"]).select(*INDEX_COLUMNS)
