@@ -11,7 +11,7 @@ the array or changes its length or its second element.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Second element of the wrapping array; a message that ends a complete value
@@ -23,18 +23,37 @@ BIGINT_MIN = -(2 ** 63)
 BIGINT_MAX = 2 ** 63 - 1
 
 
-def parse_strict(text: Column | str) -> Column:
-    """VARIANT of ``text`` when it is exactly one strict-JSON value, else NULL.
+def _wrapped(text: Column) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]')))
 
-    A JSON ``null`` message gives a variant null, which is not SQL NULL.
-    """
-    text = F.col(text) if isinstance(text, str) else text
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]')))
+
+def _unwrapped(wrapped: Column) -> Column:
     complete = ((F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_END_MARKER))
                 & F.try_variant_get(wrapped, "$[2]", "variant").isNull())
     return F.when(complete, F.variant_get(wrapped, "$[0]", "variant"))
 
 
+def with_parsed(df: DataFrame, text: str, out: str = "_doc") -> DataFrame:
+    """Add ``out``: VARIANT of ``text`` when it is exactly one strict-JSON value, else NULL.
+
+    A JSON ``null`` message gives a variant null, which is not SQL NULL.
+
+    The message is parsed once per row. The parsed value is produced by a
+    generator (a one-element ``inline``), which the optimizer does not push
+    filters through; a filter on a parsed field therefore never re-inlines the
+    parser into the scan's filter, where it would run once per reference.
+    """
+    staged = df.withColumn("_wrapped", _wrapped(F.col(text)))
+    return (staged.select("*", F.inline(F.array(F.struct(_unwrapped(F.col("_wrapped")).alias(out)))))
+            .drop("_wrapped"))
+
+
+def parse_strict(text: Column | str) -> Column:
+    """Column form of :func:`with_parsed`, for one-off projections."""
+    text = F.col(text) if isinstance(text, str) else text
+    return _unwrapped(_wrapped(text))
+
+
 def value_kind(text: Column | str, parsed: Column) -> Column:
     """JSON type of a whole message: object, array, string, number, boolean, null.
 

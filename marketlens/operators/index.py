@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import json as J
-from marketlens.sources.topic_log import RECORD_KEY, doc_id
+from marketlens.sources.topic_log import doc_id
 
 # Topics the index loader reads, each with its index.
 TOPIC_INDEX = {
@@ -37,17 +37,19 @@ def index_name(topic: Column) -> Column:
 def route(records: DataFrame) -> DataFrame:
     """doc_id, index_name, topic, partition, offset and value of each distinct record."""
     return (records.select("topic", "partition", "offset", "value")
-            .dropDuplicates(RECORD_KEY)
+            .distinct()
             .select(doc_id().alias("doc_id"), index_name(F.col("topic")).alias("index_name"),
                     "topic", "partition", "offset", "value"))
 
 
 def with_load_status(records: DataFrame) -> DataFrame:
     """Add ``reason``: NULL for a loadable record, else malformed or not_object."""
-    doc = J.parse_strict("value")
+    parsed = J.with_parsed(records, "value")
+    doc = F.col("_doc")
     kind = J.value_kind("value", doc)
-    return records.withColumn("reason", F.when(doc.isNull(), F.lit("malformed"))
+    return (parsed.withColumn("reason", F.when(doc.isNull(), F.lit("malformed"))
                               .when(kind != "object", F.lit("not_object")))
+            .drop("_doc"))
 
 
 def documents(records: DataFrame) -> DataFrame:
@@ -85,7 +87,7 @@ def field_types(index: DataFrame) -> DataFrame:
     Types come from the stored value: array, boolean, float, integer, null,
     object or string, where integer is a number written without '.', 'e' or 'E'.
     """
-    fields = (index.select("index_name", J.parse_strict("source").alias("_doc"))
+    fields = (J.with_parsed(index.select("index_name", "source"), "source")
               .where(J.value_kind("source", F.col("_doc")) == "object")
               .select("index_name", F.explode(F.col("_doc").try_cast("map<string,variant>"))
                       .alias("field", "_value")))

@@ -32,7 +32,7 @@ def mentioning_records(rows: DataFrame, symbols: list[str],
     ``dedup=False`` leaves copies to the caller (streams drop them with state).
     """
     found = rows.withColumn("symbols", mentioned_symbols(F.col("value"), symbols))
-    found = found.where(F.size("symbols") > 0).withColumn("_doc", J.parse_strict("value"))
+    found = J.with_parsed(found.where(F.size("symbols") > 0), "value")
     doc = F.col("_doc")
     sent, ts = J.field(doc, "sentiment"), J.field(doc, "timestamp_ms")
     millis = J.digits_to_bigint(J.as_string(ts))
@@ -46,7 +46,8 @@ def mentioning_records(rows: DataFrame, symbols: list[str],
            .select(*cols, "symbols", "reason",
                    F.when(F.col("reason").isNull(), J.as_double(sent)).alias("sentiment"),
                    F.when(F.col("reason").isNull(), millis).alias("timestamp")))
-    return out.dropDuplicates(list(key)) if dedup else out
+    # Copies of a record are identical rows: a distinct over the narrow columns drops them.
+    return out.distinct() if dedup else out
 
 
 def explode_mentions(records: DataFrame) -> DataFrame:

@@ -19,8 +19,7 @@ POLL_REASONS = ("no_body", "malformed", "not_array")
 
 def with_body(polls: DataFrame) -> DataFrame:
     """Add ``_doc`` (parsed body) and ``reason`` (NULL for an accepted array)."""
-    doc = J.parse_strict("body")
-    parsed = polls.withColumn("_doc", doc)
+    parsed = J.with_parsed(polls, "body")
     reason = (F.when(F.col("body").isNull(), F.lit("no_body"))
               .when(F.col("_doc").isNull(), F.lit("malformed"))
               .when(J.value_kind("body", F.col("_doc")) != "array", F.lit("not_array")))

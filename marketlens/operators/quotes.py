@@ -27,7 +27,7 @@ def with_quote_fields(rows: DataFrame, value: str = "value") -> DataFrame:
 
     The message is parsed once; the typed fields are NULL for refused messages.
     """
-    parsed = rows.withColumn("_doc", J.parse_strict(value))
+    parsed = J.with_parsed(rows, value)
     doc = F.col("_doc")
     sym, price, ts = J.field(doc, "symbol"), J.field(doc, "price"), J.field(doc, "timestamp")
     t = J.as_bigint_truncated(ts)
@@ -51,10 +51,12 @@ def valid_quotes(rows: DataFrame, keep: tuple[str, ...] = ("partition", "offset"
     only narrow typed columns, never the message text.
     """
     cols = list(dict.fromkeys([*keep, *key]))
+    # Copies of a record are identical rows, so their typed projections are too:
+    # a distinct over the narrow columns removes them with a hash aggregate.
     return (with_quote_fields(rows)
             .where(F.col("reason").isNull())
             .select(*cols, "symbol", "price", "timestamp")
-            .dropDuplicates(list(key)))
+            .distinct())
 
 
 def invalid_quotes(rows: DataFrame, key: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
@@ -62,7 +64,7 @@ def invalid_quotes(rows: DataFrame, key: tuple[str, ...] = ("partition", "offset
     return (with_quote_fields(rows)
             .where(F.col("reason").isNotNull())
             .select(*key, "value", "reason")
-            .dropDuplicates(list(key)))
+            .distinct())
 
 
 def first_invalid_quote(rows: DataFrame) -> DataFrame:
@@ -88,9 +90,11 @@ def on_watchlist(rows: DataFrame, symbols: list[str], value: str = "value") -> D
 
     Other fields are not checked. A symbol listed twice keeps one row.
     """
-    doc = J.parse_strict(value)
+    parsed = J.with_parsed(rows, value)
+    doc = F.col("_doc")
     sym = J.field(doc, "symbol")
     symbol = F.when(J.value_kind(value, doc) == "object",
                     F.when(J.is_json_string(sym), J.as_string(sym)))
-    return (rows.withColumn("symbol", symbol)
-            .where(F.col("symbol").isin(sorted(set(symbols)))))
+    return (parsed.withColumn("symbol", symbol)
+            .where(F.col("symbol").isin(sorted(set(symbols))))
+            .drop("_doc"))

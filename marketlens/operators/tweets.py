@@ -19,7 +19,7 @@ TWEET_REASONS = ("malformed", "not_object", "no_text", "wrong_type")
 
 def with_tweet_fields(rows: DataFrame, value: str = "value") -> DataFrame:
     """Add ``_doc`` (parsed message), ``json_type``, ``text``, ``lang`` and ``reason``."""
-    parsed = rows.withColumn("_doc", J.parse_strict(value))
+    parsed = J.with_parsed(rows, value)
     doc = F.col("_doc")
     kind = J.value_kind(value, doc)
     text = J.field(doc, "text")

@@ -100,7 +100,7 @@ def scorer_pending(spark: SparkSession, tables_dir: str, group: str = "sentiment
     """Tweet records the scorer still has to score after a stop, from its commits."""
     positions = resume_positions(commits(spark, tables_dir)).where(
         (F.col("group_id") == group) & (F.col("topic") == topic))
-    records = read_topic(spark, tables_dir, "tweet_log").dropDuplicates(["partition", "offset"])
+    records = read_topic(spark, tables_dir, "tweet_log").distinct()
     return pending_records(records, positions)
 
 

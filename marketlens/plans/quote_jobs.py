@@ -147,7 +147,7 @@ def quote_watchlist(spark: SparkSession, tables_dir: str) -> DataFrame:
     symbols = watchlist_symbols(spark, tables_dir)
     rows = quote_rows(spark, tables_dir).select("partition", "offset", "value")
     return (Q.on_watchlist(rows, symbols).select("partition", "offset", "symbol", "value")
-            .dropDuplicates(["partition", "offset"]))
+            .distinct())
 
 
 class InvalidQuoteError(RuntimeError):

@@ -27,7 +27,7 @@ SCORED_TOPIC = "tweets-sentiment"
 
 def tweet_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per tweets-topic record, every column kept."""
-    return read_topic(spark, tables_dir, TWEETS_TABLE).dropDuplicates(["partition", "offset"])
+    return read_topic(spark, tables_dir, TWEETS_TABLE).distinct()
 
 
 def score_tweets(fields: DataFrame, model: SentimentModel = DEFAULT_MODEL) -> DataFrame:
@@ -93,7 +93,7 @@ def tweet_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     fields = TW.with_tweet_fields(rows)
     return (fields.where(F.col("reason").isNotNull())
             .select("partition", "offset", "value", "reason")
-            .dropDuplicates(["partition", "offset"]))
+            .distinct())
 
 
 def track_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,7 +134,7 @@ def topic_scan(spark: SparkSession, tables_dir: str, table: str = "quote_log") -
     """A topic log read as a batch: one row per record, message unchanged."""
     return (read_topic(spark, tables_dir, table)
             .select("partition", "offset", "arrival_time", "seq", "value")
-            .dropDuplicates(["partition", "offset"]))
+            .distinct())
 
 
 def topic_scan_json(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,7 +142,7 @@ def topic_scan_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = read_topic(spark, tables_dir, TWEETS_TABLE).select("partition", "offset", "value")
     fields = TW.with_tweet_fields(rows)
     return (fields.select("partition", "offset", "json_type", "text")
-            .dropDuplicates(["partition", "offset"]))
+            .distinct())
 
 
 def topic_sink_json(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,10 +24,13 @@ def read_topic(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
 def distinct_records(rows: DataFrame, key: list[str] | None = None) -> DataFrame:
     """One row per record coordinate.
 
-    Callers project the narrow columns they need before calling this, so the
-    shuffle on the record key carries only those columns.
+    Copies are identical rows, so a distinct over the projected columns keeps
+    one per record and runs as a hash aggregate. Callers project the narrow
+    columns they need first, so the shuffle carries only those.
     """
-    return rows.dropDuplicates(key or RECORD_KEY)
+    if key is not None:
+        return rows.dropDuplicates(key)
+    return rows.distinct()
 
 
 def read_records(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
