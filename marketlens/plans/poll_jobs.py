@@ -71,14 +71,25 @@ def poll_price_averages(elems: DataFrame, length: int = 5, slide: int = 1) -> Da
     return out.select("symbol", "window_start", "window_end", "price", "timestamp", "n")
 
 
-def poll_price_ma_5_1(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole quote branch from raw responses to 5/1 averages on stock-quotes-ma-5-1."""
-    ws = Workspace.new(spark, "poll_price_ma_5_1")
+def poll_price_job(spark: SparkSession, tables_dir: str, length: int) -> DataFrame:
+    """The whole quote branch from raw responses to length/1 averages on their topic."""
+    ws = Workspace.new(spark, f"poll_price_ma_{length}_1")
     symbols = watchlist_symbols(spark, tables_dir)
     polls = quote_polls(spark, tables_dir)
     ingest_quotes(spark, polls, symbols, ws)
     elems = P.watchlist_quotes(P.elements(polls, ("poll_id", "polled_at")), symbols)
-    result = ws.save(poll_price_averages(elems), "averages")
+    result = ws.save(poll_price_averages(elems, length), "averages")
+    topic = f"stock-quotes-ma-{length}-1"
     write_topic(spark, to_result_json(result, "price").select("value", "symbol", "window_start"),
-                ws.topic("stock-quotes-ma-5-1"), "stock-quotes-ma-5-1", order=["symbol", "window_start"])
+                ws.topic(topic), topic, order=["symbol", "window_start"])
     return result
+
+
+def poll_price_ma_5_1(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw responses to watchlist quotes to 5/1 event-time averages on stock-quotes-ma-5-1."""
+    return poll_price_job(spark, tables_dir, 5)
+
+
+def poll_price_ma_15_1(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw responses to watchlist quotes to 15/1 event-time averages on stock-quotes-ma-15-1."""
+    return poll_price_job(spark, tables_dir, 15)

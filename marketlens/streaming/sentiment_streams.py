@@ -84,6 +84,12 @@ def stream_sentiment_ma_15_1(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_sentiment_stream(spark, tables_dir, 15, ws).results(spark)
 
 
+def stream_sentiment_ma_5_1(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming 5/1 sentiment average (the averaging job's default length), per-record watermark."""
+    ws = Workspace.new(spark, "stream_sentiment_ma_5_1")
+    return run_sentiment_stream(spark, tables_dir, 5, ws).results(spark)
+
+
 def stream_late_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mentions the streaming 15/1 sentiment average drops as late, per record and symbol."""
     ws = Workspace.new(spark, "stream_late_mentions")
