@@ -33,6 +33,18 @@ def _unwrapped(wrapped: Column) -> Column:
     return F.when(complete, F.variant_get(wrapped, "$[0]", "variant"))
 
 
+def staged(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add computed columns through a one-row generator.
+
+    The optimizer pushes filters through projections by copying the
+    expressions they use, and through repartitions into the scan. A column
+    produced by a generator stays where it is computed: a later filter on it
+    runs after it, in the spread-out tasks, and computes nothing twice.
+    """
+    row = F.struct(*[expr.alias(name) for name, expr in columns.items()])
+    return df.select("*", F.inline(F.array(row)))
+
+
 def with_parsed(df: DataFrame, text: str, out: str = "_doc") -> DataFrame:
     """Add ``out``: VARIANT of ``text`` when it is exactly one strict-JSON value, else NULL.
 
@@ -43,9 +55,8 @@ def with_parsed(df: DataFrame, text: str, out: str = "_doc") -> DataFrame:
     filters through; a filter on a parsed field therefore never re-inlines the
     parser into the scan's filter, where it would run once per reference.
     """
-    staged = df.withColumn("_wrapped", _wrapped(F.col(text)))
-    return (staged.select("*", F.inline(F.array(F.struct(_unwrapped(F.col("_wrapped")).alias(out)))))
-            .drop("_wrapped"))
+    wrapped = df.withColumn("_wrapped", _wrapped(F.col(text)))
+    return staged(wrapped, {out: _unwrapped(F.col("_wrapped"))}).drop("_wrapped")
 
 
 def parse_strict(text: Column | str) -> Column:

@@ -22,9 +22,15 @@ _TERM_CHAR = r"[\p{L}\p{N}_]"
 
 
 def mentioned_symbols(value: Column, symbols: list[str]) -> Column:
-    """Array of the watchlist entries found in ``value``; one element per watchlist row."""
-    listed = F.array(*[F.lit(s) for s in symbols]) if symbols else F.array().cast("array<string>")
-    return F.filter(listed, lambda s: F.instr(value, s) > 0)
+    """Array of the watchlist entries found in ``value``; one element per watchlist row.
+
+    One substring search per watchlist row, written out as plain expressions
+    so the whole test stays inside generated code.
+    """
+    if not symbols:
+        return F.array().cast("array<string>")
+    hits = [F.when(F.instr(value, F.lit(s)) > 0, F.lit(s)) for s in symbols]
+    return F.array_compact(F.array(*hits))
 
 
 def track_pattern(symbols: list[str]) -> str:

@@ -31,7 +31,7 @@ def mentioning_records(rows: DataFrame, symbols: list[str],
     are NULL and reason is set when the record's mentions are invalid.
     ``dedup=False`` leaves copies to the caller (streams drop them with state).
     """
-    found = rows.withColumn("symbols", mentioned_symbols(F.col("value"), symbols))
+    found = J.staged(rows, {"symbols": mentioned_symbols(F.col("value"), symbols)})
     found = J.with_parsed(found.where(F.size("symbols") > 0), "value")
     doc = F.col("_doc")
     sent, ts = J.field(doc, "sentiment"), J.field(doc, "timestamp_ms")

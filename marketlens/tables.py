@@ -73,7 +73,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(tables_dir, name))
+    return spread(reader.parquet(table_path(tables_dir, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least the cluster's parallelism.
+
+    Parquet splits only at row-group boundaries, so a table stored as a few
+    large row groups scans in a few tasks, and the JSON parsing that follows
+    every scan would run in those tasks alone. Such a scan is spread round-robin
+    over the default parallelism; a scan that already has that many splits
+    (any large table) is left as it is and costs no shuffle.
+    """
+    wanted = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= wanted:
+        return df
+    return df.repartition(wanted)
 
 
 def read_stream(spark: SparkSession, tables_dir: str, name: str,
