@@ -8,6 +8,7 @@ from marketlens.plans import index_jobs, quote_jobs, sentiment_jobs
 from marketlens.reference_sql import REFERENCE_SQL
 
 from .compare import duck_rows, same_rows
+from .conftest import data_root
 
 QUERIES = {
     "price_ma_5_1": quote_jobs.price_ma_5_1,
@@ -37,9 +38,11 @@ def test_every_reference_has_a_query():
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_query_matches_reference_sql(spark, sf_small, name):
-    df = QUERIES[name](spark, sf_small)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_query_matches_reference_sql(spark, name, folder):
+    tables = f"{data_root()}/{folder}"
+    df = QUERIES[name](spark, tables)
     got = [tuple(r) for r in df.collect()]
-    want = duck_rows(sf_small, REFERENCE_SQL[name], df.columns)
+    want = duck_rows(tables, REFERENCE_SQL[name], df.columns)
     ok, why = same_rows(got, want)
     assert ok, f"{name}: {why}"
