@@ -139,3 +139,48 @@ SELECT pairs.group_id, pairs.topic, pairs."partition", positions.committed_offse
           AND (positions.committed_offset IS NULL OR r."offset" >= positions.committed_offset)) AS pending
 FROM pairs LEFT JOIN positions USING (group_id, topic, "partition")
 """
+
+_LOADABLE_SQL = r"""
+, typed AS (
+  SELECT *, CASE WHEN json_valid(value) AND NOT regexp_matches(value, '[\[:,]\s*-?(NaN|Infinity)\s*[,\]}]')
+                 THEN json_type(value) END AS kind
+  FROM records
+), docs AS (
+  SELECT concat_ws('+', topic, CAST("partition" AS VARCHAR), CAST("offset" AS VARCHAR)) AS doc_id,
+         topic || '-index' AS index_name, value AS source
+  FROM typed WHERE kind = 'OBJECT'
+)
+"""
+
+INDEX_ERRORS_SQL = _ALL_RECORDS_SQL + _LOADABLE_SQL + """
+SELECT topic, "partition", "offset", value,
+       CASE WHEN kind IS NULL THEN 'malformed' ELSE 'not_object' END AS reason
+FROM typed WHERE kind IS NULL OR kind <> 'OBJECT'
+"""
+
+INDEX_NEW_DOCUMENTS_SQL = _ALL_RECORDS_SQL + _LOADABLE_SQL + """
+SELECT doc_id, index_name, source FROM docs WHERE doc_id NOT IN (SELECT doc_id FROM index_documents)
+"""
+
+INDEX_LOAD_SQL = _ALL_RECORDS_SQL + _LOADABLE_SQL + """
+SELECT doc_id, index_name, source FROM docs
+UNION ALL
+SELECT doc_id, index_name, source FROM index_documents WHERE doc_id NOT IN (SELECT doc_id FROM docs)
+"""
+
+INDEX_UPSERT_SQL = """
+WITH records AS (SELECT DISTINCT topic, "partition", "offset", value FROM tweet_log)
+""" + _LOADABLE_SQL + """
+SELECT doc_id, index_name, source FROM docs
+UNION ALL
+SELECT doc_id, index_name, source FROM index_documents WHERE doc_id NOT IN (SELECT doc_id FROM docs)
+"""
+
+SCORER_RESUME_SQL = """
+WITH positions AS (""" + RESUME_POSITIONS_SQL + """)
+SELECT DISTINCT t."partition", t."offset", t.value
+FROM tweet_log t
+LEFT JOIN (SELECT "partition", committed_offset FROM positions
+           WHERE group_id = 'sentiment-scorer' AND topic = 'tweets') p USING ("partition")
+WHERE p.committed_offset IS NULL OR t."offset" >= p.committed_offset
+"""

@@ -93,3 +93,46 @@ def poll_price_ma_5_1(spark: SparkSession, tables_dir: str) -> DataFrame:
 def poll_price_ma_15_1(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw responses to watchlist quotes to 15/1 event-time averages on stock-quotes-ma-15-1."""
     return poll_price_job(spark, tables_dir, 15)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the response queries return. The tests compare each query with it.
+
+_POLL_KINDS_SQL = r"""
+WITH kinds AS (
+  SELECT *, CASE WHEN body IS NOT NULL AND json_valid(body)
+                      AND NOT regexp_matches(body, '[\[:,]\s*-?(NaN|Infinity)\s*[,\]}]')
+                 THEN json_type(body) END AS kind
+  FROM quote_polls
+)
+"""
+
+QUOTE_RESPONSE_REJECTS_SQL = _POLL_KINDS_SQL + """
+SELECT poll_id, http_status,
+       CASE WHEN body IS NULL THEN 'no_body' WHEN kind IS NULL THEN 'malformed' ELSE 'not_array' END AS reason
+FROM kinds WHERE kind IS NULL OR kind <> 'ARRAY'
+"""
+
+POLL_PRICE_MA_5_1_SQL = _POLL_KINDS_SQL + """
+, elements AS (
+  SELECT poll_id, polled_at, position, json_extract(body, '$[' || position || ']') AS e
+  FROM (SELECT *, unnest(range(CAST(json_array_length(body) AS BIGINT))) AS position FROM kinds WHERE kind = 'ARRAY')
+), quotes AS (
+  SELECT poll_id, polled_at, position, json_extract_string(e, '$.symbol') AS symbol,
+         CAST(json_extract(e, '$.price') AS DOUBLE) AS price,
+         CASE WHEN json_type(e, '$.timestamp') = 'DOUBLE'
+              THEN TRY_CAST(trunc(CAST(json_extract(e, '$.timestamp') AS DOUBLE)) AS BIGINT)
+              ELSE TRY_CAST(json_extract(e, '$.timestamp') AS BIGINT) END AS t
+  FROM elements
+  WHERE json_type(e) = 'OBJECT' AND json_type(e, '$.symbol') = 'VARCHAR'
+    AND json_extract_string(e, '$.symbol') IN (SELECT symbol FROM watchlist)
+    AND json_type(e, '$.price') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+    AND json_type(e, '$.timestamp') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+)
+SELECT symbol, (t - ((t % 60) + 60) % 60) - 60 * k AS window_start,
+       (t - ((t % 60) + 60) % 60) - 60 * k + 300 AS window_end,
+       avg(price) AS price, arg_max(t, (polled_at, poll_id, position)) AS "timestamp", count(*) AS n
+FROM quotes, range(5) r(k)
+WHERE t IS NOT NULL
+GROUP BY ALL
+"""

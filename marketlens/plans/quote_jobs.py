@@ -305,3 +305,94 @@ SELECT symbol, (t - ((t % 60) + 60) % 60) - 60 * k AS window_start,
 FROM valid, range(5) r(k)
 GROUP BY ALL
 """
+
+_QUOTE_REASONS_SQL = r"""
+WITH records AS (
+  SELECT DISTINCT "partition", "offset", seq, value FROM quote_log
+), typed AS (
+  SELECT *, CASE WHEN json_valid(value) AND NOT regexp_matches(value, '[\[:,]\s*-?(NaN|Infinity)\s*[,\]}]')
+                 THEN json_type(value) END AS kind
+  FROM records
+), fields AS (
+  SELECT *,
+         CASE WHEN kind = 'OBJECT' THEN json_type(value, '$.symbol') END AS symbol_type,
+         CASE WHEN kind = 'OBJECT' THEN json_type(value, '$.price') END AS price_type,
+         CASE WHEN kind = 'OBJECT' THEN json_type(value, '$.timestamp') END AS ts_type,
+         CASE WHEN kind = 'OBJECT' THEN json_extract(value, '$.timestamp') END AS ts_json
+  FROM typed
+), classified AS (
+  SELECT "partition", "offset", seq, value,
+    CASE WHEN kind IS NULL THEN 'malformed'
+         WHEN kind <> 'OBJECT' THEN 'not_object'
+         WHEN symbol_type IS NULL OR price_type IS NULL OR ts_type IS NULL THEN 'missing_field'
+         WHEN symbol_type <> 'VARCHAR' OR price_type NOT IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+              OR ts_type NOT IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+              OR (CASE WHEN ts_type = 'DOUBLE' THEN TRY_CAST(trunc(CAST(ts_json AS DOUBLE)) AS BIGINT)
+                       WHEN ts_type IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(ts_json AS BIGINT) END) IS NULL
+              THEN 'wrong_type' END AS reason
+  FROM fields
+)
+"""
+
+QUOTE_VALIDATE_SQL = _QUOTE_REASONS_SQL + """
+SELECT "partition", "offset", value, reason FROM classified WHERE reason IS NOT NULL
+"""
+
+QUOTE_FAIL_FAST_SQL = _QUOTE_REASONS_SQL + """
+SELECT "partition", "offset", seq, reason FROM classified WHERE reason IS NOT NULL
+ORDER BY seq LIMIT 1
+"""
+
+QUOTE_EVENT_TIME_SQL = _VALID_QUOTES_SQL + """
+SELECT "partition", "offset", t AS "timestamp",
+       CASE WHEN t BETWEEN -62135596800 AND 253402300799 THEN make_timestamp(t * 1000000) END AS event_time
+FROM valid
+"""
+
+QUOTE_WATCHLIST_SQL = r"""
+WITH records AS (SELECT DISTINCT "partition", "offset", value FROM quote_log),
+typed AS (
+  SELECT *, CASE WHEN json_valid(value) AND NOT regexp_matches(value, '[\[:,]\s*-?(NaN|Infinity)\s*[,\]}]')
+                 THEN json_type(value) END AS kind FROM records
+)
+SELECT "partition", "offset", json_extract_string(value, '$.symbol') AS symbol, value
+FROM typed
+WHERE kind = 'OBJECT' AND json_type(value, '$.symbol') = 'VARCHAR'
+  AND json_extract_string(value, '$.symbol') IN (SELECT symbol FROM watchlist)
+"""
+
+PRICE_MA_FANOUT_SQL = (
+    "SELECT 'stock-quotes-ma-5-1' AS topic, * FROM (" + _price_ma_sql(5) + ") UNION ALL "
+    "SELECT 'stock-quotes-ma-15-1' AS topic, * FROM (" + _price_ma_sql(15) + ")")
+
+
+def _stream_price_sql(length: int) -> str:
+    """Per-record watermark: before each record in seq order, the largest earlier t minus 30."""
+    return _VALID_QUOTES_SQL + f"""
+, marked AS (
+  SELECT *, max(t) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 30 AS w FROM valid
+), placed AS (
+  SELECT *, (t - ((t % 60) + 60) % 60) - 60 * k AS window_start FROM marked, range({length}) r(k)
+)
+SELECT symbol, window_start, window_start + {60 * length} AS window_end, avg(price) AS price,
+       arg_max(t, seq) AS "timestamp", count(*) AS n
+FROM placed
+WHERE (w IS NULL OR window_start + {60 * length} > w)
+  AND window_start + {60 * length} <= (SELECT max(t) FROM valid) - 30
+GROUP BY ALL
+"""
+
+
+STREAM_PRICE_MA_5_1_SQL = _stream_price_sql(5)
+STREAM_PRICE_MA_15_1_SQL = _stream_price_sql(15)
+
+STREAM_LATE_QUOTES_SQL = _VALID_QUOTES_SQL + """
+, marked AS (
+  SELECT *, max(t) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 30 AS w FROM valid
+), placed AS (
+  SELECT *, (t - ((t % 60) + 60) % 60) - 60 * k + 300 AS window_end FROM marked, range(5) r(k)
+)
+SELECT "partition", "offset", symbol, t AS "timestamp", w AS watermark, CAST(count(*) AS INTEGER) AS windows_missed
+FROM placed WHERE window_end <= w
+GROUP BY ALL
+"""

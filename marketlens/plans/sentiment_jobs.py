@@ -157,3 +157,64 @@ MENTION_EXPLODE_SQL = """
 WITH records AS (SELECT DISTINCT "partition", "offset", value FROM scored_tweet_log)
 SELECT r."partition", r."offset", w.symbol FROM records r JOIN watchlist w ON contains(r.value, w.symbol)
 """
+
+SENTIMENT_MA_15_1_ARRIVAL_SQL = _VALID_MENTIONS_SQL + """
+, arrived AS (SELECT *, CAST(floor(epoch_us(arrival_time) / 1000) AS BIGINT) AS a FROM valid)
+SELECT symbol, (a - ((a % 60000) + 60000) % 60000) - 60000 * k AS window_start,
+       (a - ((a % 60000) + 60000) % 60000) - 60000 * k + 900000 AS window_end,
+       avg(sentiment) AS sentiment, arg_max(t, seq) AS "timestamp", count(*) AS n
+FROM arrived, range(15) r(k)
+GROUP BY ALL
+"""
+
+MENTION_EVENT_TIME_SQL = _VALID_MENTIONS_SQL + """
+SELECT DISTINCT "partition", "offset", t AS "timestamp",
+       CASE WHEN t BETWEEN -62135596800000 AND 253402300799999 THEN make_timestamp(t * 1000) END AS event_time
+FROM valid
+"""
+
+MENTION_VALIDATE_SQL = r"""
+WITH records AS (
+  SELECT DISTINCT "partition", "offset", value FROM scored_tweet_log
+), mentioned AS (
+  SELECT DISTINCT r.*, w.symbol FROM records r JOIN watchlist w ON contains(r.value, w.symbol)
+), typed AS (
+  SELECT *, CASE WHEN json_valid(value) AND NOT regexp_matches(value, '[\[:,]\s*-?(NaN|Infinity)\s*[,\]}]')
+                 THEN json_type(value) END AS kind
+  FROM mentioned
+), fields AS (
+  SELECT *,
+         CASE WHEN kind = 'OBJECT' THEN json_type(value, '$.sentiment') END AS sentiment_type,
+         CASE WHEN kind = 'OBJECT' THEN json_type(value, '$.timestamp_ms') END AS ts_type,
+         CASE WHEN kind = 'OBJECT' THEN json_extract_string(value, '$.timestamp_ms') END AS ts_text
+  FROM typed
+), classified AS (
+  SELECT "partition", "offset", symbol,
+    CASE WHEN kind IS NULL THEN 'malformed'
+         WHEN kind <> 'OBJECT' THEN 'not_object'
+         WHEN sentiment_type IS NULL OR ts_type IS NULL THEN 'missing_field'
+         WHEN sentiment_type NOT IN ('UBIGINT', 'BIGINT', 'DOUBLE') OR ts_type <> 'VARCHAR' THEN 'wrong_type'
+         WHEN NOT regexp_full_match(ts_text, '[+-]?[0-9]+') OR TRY_CAST(ts_text AS BIGINT) IS NULL
+              THEN 'bad_timestamp' END AS reason
+  FROM fields
+)
+SELECT "partition", "offset", symbol, reason FROM classified WHERE reason IS NOT NULL
+"""
+
+STREAM_SENTIMENT_MA_15_1_SQL = _VALID_MENTIONS_SQL + """
+, record_times AS (SELECT DISTINCT "partition", "offset", seq, t FROM valid)
+, marks AS (
+  SELECT "partition", "offset",
+         max(t) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 30000 AS w
+  FROM record_times
+), placed AS (
+  SELECT v.*, m.w, (v.t - ((v.t % 60000) + 60000) % 60000) - 60000 * k AS window_start
+  FROM valid v JOIN marks m USING ("partition", "offset"), range(15) r(k)
+)
+SELECT symbol, window_start, window_start + 900000 AS window_end, avg(sentiment) AS sentiment,
+       arg_max(t, seq) AS "timestamp", count(*) AS n
+FROM placed
+WHERE (w IS NULL OR window_start + 900000 > w)
+  AND window_start + 900000 <= (SELECT max(t) FROM valid) - 30000
+GROUP BY ALL
+"""

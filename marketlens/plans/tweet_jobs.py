@@ -155,3 +155,78 @@ def topic_sink_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_topic(spark, docs.select(F.col("json").alias("value"), "seq"), ws.topic(TWEETS_TOPIC),
                 TWEETS_TOPIC, order=["seq"], mode="overwrite")
     return docs.select("partition", "offset", "json")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the tweet queries return. The tests compare each query with it.
+
+_TWEET_FIELDS_SQL = r"""
+WITH records AS (
+  SELECT DISTINCT "partition", "offset", arrival_time, seq, value FROM tweet_log
+), typed AS (
+  SELECT *, CASE WHEN json_valid(value) AND NOT regexp_matches(value, '[\[:,]\s*-?(NaN|Infinity)\s*[,\]}]')
+                 THEN json_type(value) END AS kind
+  FROM records
+), fields AS (
+  SELECT *,
+         CASE WHEN kind = 'OBJECT' THEN json_type(value, '$.text') END AS text_type,
+         CASE WHEN kind = 'OBJECT' AND json_type(value, '$.text') = 'VARCHAR'
+              THEN json_extract_string(value, '$.text') END AS text,
+         CASE WHEN kind = 'OBJECT' AND json_type(value, '$.lang') = 'VARCHAR'
+              THEN json_extract_string(value, '$.lang') END AS lang
+  FROM typed
+)
+"""
+
+TWEET_VALIDATE_SQL = _TWEET_FIELDS_SQL + """
+SELECT "partition", "offset", value,
+       CASE WHEN kind IS NULL THEN 'malformed' WHEN kind <> 'OBJECT' THEN 'not_object'
+            WHEN text_type IS NULL THEN 'no_text' ELSE 'wrong_type' END AS reason
+FROM fields WHERE text IS NULL
+"""
+
+LANG_FILTER_SQL = _TWEET_FIELDS_SQL + """
+SELECT "partition", "offset", value FROM fields WHERE lang = 'en'
+"""
+
+TOPIC_SCAN_JSON_SQL = _TWEET_FIELDS_SQL + """
+SELECT "partition", "offset",
+       CASE WHEN kind IS NULL THEN NULL WHEN kind = 'OBJECT' THEN 'object' WHEN kind = 'ARRAY' THEN 'array'
+            WHEN kind = 'VARCHAR' THEN 'string' WHEN kind = 'BOOLEAN' THEN 'boolean' WHEN kind = 'NULL' THEN 'null'
+            ELSE 'number' END AS json_type,
+       text
+FROM fields
+"""
+
+_TRACKED_SQL = """
+, pattern AS (
+  SELECT '(?i)(^|[^\\pL\\pN_])(' || string_agg(symbol, '|') || ')([^\\pL\\pN_]|$)' AS p FROM watchlist
+)
+"""
+
+TRACK_FILTER_SQL = _TWEET_FIELDS_SQL + _TRACKED_SQL + """
+SELECT "partition", "offset", value FROM fields, pattern WHERE text IS NOT NULL AND regexp_matches(text, p)
+"""
+
+TWEET_INGEST_SQL = _TWEET_FIELDS_SQL + _TRACKED_SQL + """
+SELECT "partition", "offset", arrival_time, seq, value FROM fields, pattern
+WHERE text IS NOT NULL AND lang = 'en' AND regexp_matches(text, p)
+"""
+
+SENTIMENT_NORMALIZE_SQL = _TWEET_FIELDS_SQL + """
+, scored AS (
+  SELECT "partition", "offset",
+         coalesce(list_sum(list_transform(regexp_extract_all(lower(text), '[a-z]+'),
+           lambda x: CASE x WHEN 'the' THEN 1.0 WHEN 'and' THEN 0.5 WHEN 'with' THEN 0.25
+                       WHEN 'of' THEN -1.0 WHEN 'to' THEN -0.5 WHEN 'was' THEN -0.25 ELSE 0.0 END)), 0.0) AS z
+  FROM fields WHERE text IS NOT NULL
+)
+SELECT "partition", "offset", CASE WHEN z >= 0 THEN 'POSITIVE' ELSE 'NEGATIVE' END AS label,
+       1 / (1 + exp(-abs(z))) AS score,
+       CASE WHEN z >= 0 THEN (1 + 1 / (1 + exp(-abs(z)))) / 2 ELSE (1 - 1 / (1 + exp(-abs(z)))) / 2 END AS sentiment
+FROM scored
+"""
+
+TOPIC_SCAN_SQL = """
+SELECT DISTINCT "partition", "offset", arrival_time, seq, value FROM quote_log
+"""

@@ -6,7 +6,7 @@ under their table names; the tests compare the Spark query with it.
 
 from __future__ import annotations
 
-from marketlens.plans import index_jobs, quote_jobs, sentiment_jobs
+from marketlens.plans import index_jobs, poll_jobs, quote_jobs, sentiment_jobs, tweet_jobs
 
 REFERENCE_SQL = {
     "price_ma_5_1": quote_jobs.PRICE_MA_5_1_SQL,
@@ -28,4 +28,30 @@ REFERENCE_SQL = {
     "index_route": index_jobs.INDEX_ROUTE_SQL,
     "resume_positions": index_jobs.RESUME_POSITIONS_SQL,
     "unconsumed_records": index_jobs.UNCONSUMED_RECORDS_SQL,
+    "quote_validate": quote_jobs.QUOTE_VALIDATE_SQL,
+    "quote_fail_fast": quote_jobs.QUOTE_FAIL_FAST_SQL,
+    "quote_event_time": quote_jobs.QUOTE_EVENT_TIME_SQL,
+    "quote_watchlist": quote_jobs.QUOTE_WATCHLIST_SQL,
+    "price_ma_fanout": quote_jobs.PRICE_MA_FANOUT_SQL,
+    "stream_price_ma_5_1": quote_jobs.STREAM_PRICE_MA_5_1_SQL,
+    "stream_price_ma_15_1": quote_jobs.STREAM_PRICE_MA_15_1_SQL,
+    "stream_late_quotes": quote_jobs.STREAM_LATE_QUOTES_SQL,
+    "sentiment_ma_15_1_arrival": sentiment_jobs.SENTIMENT_MA_15_1_ARRIVAL_SQL,
+    "mention_event_time": sentiment_jobs.MENTION_EVENT_TIME_SQL,
+    "mention_validate": sentiment_jobs.MENTION_VALIDATE_SQL,
+    "stream_sentiment_ma_15_1": sentiment_jobs.STREAM_SENTIMENT_MA_15_1_SQL,
+    "tweet_validate": tweet_jobs.TWEET_VALIDATE_SQL,
+    "lang_filter": tweet_jobs.LANG_FILTER_SQL,
+    "topic_scan_json": tweet_jobs.TOPIC_SCAN_JSON_SQL,
+    "track_filter": tweet_jobs.TRACK_FILTER_SQL,
+    "tweet_ingest": tweet_jobs.TWEET_INGEST_SQL,
+    "sentiment_normalize": tweet_jobs.SENTIMENT_NORMALIZE_SQL,
+    "topic_scan": tweet_jobs.TOPIC_SCAN_SQL,
+    "index_errors": index_jobs.INDEX_ERRORS_SQL,
+    "index_new_documents": index_jobs.INDEX_NEW_DOCUMENTS_SQL,
+    "index_load": index_jobs.INDEX_LOAD_SQL,
+    "index_upsert": index_jobs.INDEX_UPSERT_SQL,
+    "scorer_resume": index_jobs.SCORER_RESUME_SQL,
+    "quote_response_rejects": poll_jobs.QUOTE_RESPONSE_REJECTS_SQL,
+    "poll_price_ma_5_1": poll_jobs.POLL_PRICE_MA_5_1_SQL,
 }
