@@ -10,7 +10,9 @@ computed in three distributed steps: arrival order is cut into chunks at
 approximate quantiles of ``seq`` (so chunks are balanced whatever the keys
 look like); each chunk's own maximum is found, and a running maximum over the
 small table of chunk maxima gives what precedes each chunk; inside a chunk a
-window function gives the running maximum of earlier rows.
+window function gives the running maximum of earlier rows. Chunks are found
+by a binary search over the quantile bounds, so the number of chunks can grow
+with the input without making each row dearer.
 """
 
 from __future__ import annotations
@@ -19,6 +21,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10_000
+MAX_CHUNKS = 4096
+
+
+def chunk_of(order: Column, bounds: list[int]) -> Column:
+    """Index of the chunk holding ``order``: the number of bounds below it.
+
+    Written out as a balanced tree of comparisons, so each row costs about
+    log2(chunks) comparisons inside generated code.
+    """
+    def build(lo: int, hi: int) -> Column:
+        # Chunks lo..hi remain; bounds[lo..hi-1] separate them.
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(order <= F.lit(bounds[mid]).cast("bigint"), build(lo, mid)).otherwise(build(mid + 1, hi))
+
+    return build(0, len(bounds))
 
 
 def prior_maximum(rows: DataFrame, order: str, value: str, out: str,
@@ -32,17 +51,13 @@ def prior_maximum(rows: DataFrame, order: str, value: str, out: str,
     spark = rows.sparkSession
     if chunks is None:
         chunks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    chunks = max(1, min(chunks, MAX_CHUNKS))
     probs = [i / chunks for i in range(1, chunks)]
     bounds = []
     if probs:
         got = rows.agg(F.percentile_approx(order, probs, DEFAULT_ACCURACY).alias("b")).first()
         bounds = sorted(set(got["b"] or []))
-    if bounds:
-        edges = F.array(*[F.lit(b).cast("bigint") for b in bounds])
-        chunk = F.size(F.filter(edges, lambda b: b < F.col(order)))
-    else:
-        chunk = F.lit(0)
-    tagged = rows.withColumn("_chunk", chunk)
+    tagged = rows.withColumn("_chunk", chunk_of(F.col(order), bounds))
     earlier_chunks = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     # One row per chunk: a table whose size is bounded by ``chunks``.
     before = (tagged.groupBy("_chunk").agg(F.max(value).alias("_cmax"))

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions.sizing import broadcast_if_small
+
 POSITION_KEY = ["group_id", "topic", "partition"]
 
 
@@ -27,8 +29,10 @@ def pending_records(records: DataFrame, positions: DataFrame) -> DataFrame:
     ``records`` has topic, partition, offset; ``positions`` has topic,
     partition, committed_offset for a single consumer group.
     """
-    joined = records.join(positions.select("topic", "partition", "committed_offset"),
-                          ["topic", "partition"], "left")
+    # One row per consumer partition: broadcast after a size check, so a hot
+    # log partition never lands in one join task.
+    small = broadcast_if_small(positions.select("topic", "partition", "committed_offset"))
+    joined = records.join(small, ["topic", "partition"], "left")
     return joined.where(F.col("committed_offset").isNull()
                         | (F.col("offset") >= F.col("committed_offset"))).drop("committed_offset")
 
@@ -37,9 +41,10 @@ def unconsumed_counts(records: DataFrame, commits: DataFrame) -> DataFrame:
     """Per group, topic and partition present in the log: resume offset and pending records.
 
     ``records`` holds one row per distinct record (topic, partition, offset).
-    Pairs of group and partition are few (groups x partitions), so the join
-    that matches each record with the groups reading its topic is planned with
-    that side broadcast when it is small, and the count is a partial aggregate.
+    Pairs of group and partition are few (groups x partitions); after a size
+    check they are broadcast, so matching each record with the groups reading
+    its topic needs no shuffle of the records, and the count is a partial
+    aggregate.
     """
     positions = resume_positions(commits)
     groups = commits.select("group_id", "topic").distinct()
@@ -49,7 +54,7 @@ def unconsumed_counts(records: DataFrame, commits: DataFrame) -> DataFrame:
                                     F.col("committed_offset").alias("resume_offset")),
                    POSITION_KEY, "left"))
     per_pair = (records.select("topic", "partition", "offset")
-                .join(pairs, ["topic", "partition"])
+                .join(broadcast_if_small(pairs), ["topic", "partition"])
                 .where(F.col("resume_offset").isNull() | (F.col("offset") >= F.col("resume_offset")))
                 .groupBy(*POSITION_KEY).agg(F.count(F.lit(1)).alias("pending")))
     return (pairs.join(per_pair, POSITION_KEY, "left")
