@@ -88,3 +88,45 @@ def feeds_to_indexes(spark: SparkSession, tables_dir: str,
                                                             "seq", "value")
                      for t in APPLICATION_TOPICS])
     return load_index(spark, topics, stored_index(spark, tables_dir), ws)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the stand-in tweet branch returns. The tests compare the job with it.
+
+TWEET_SENTIMENT_MA_15_1_STANDIN_SQL = r"""
+WITH records AS (
+  SELECT DISTINCT "partition", "offset", seq, value FROM tweet_log
+), typed AS (
+  SELECT *, CASE WHEN json_valid(value) AND NOT regexp_matches(value, '[\[:,]\s*-?(NaN|Infinity)\s*[,\]}]')
+                 THEN json_type(value) END AS kind
+  FROM records
+), fields AS (
+  SELECT *,
+         CASE WHEN kind = 'OBJECT' AND json_type(value, '$.text') = 'VARCHAR'
+              THEN json_extract_string(value, '$.text') END AS text,
+         CASE WHEN kind = 'OBJECT' AND json_type(value, '$.lang') = 'VARCHAR'
+              THEN json_extract_string(value, '$.lang') END AS lang,
+         CASE WHEN kind = 'OBJECT' AND json_type(value, '$.timestamp_ms') = 'VARCHAR'
+              THEN json_extract_string(value, '$.timestamp_ms') END AS ts_text
+  FROM typed
+), pattern AS (
+  SELECT '(?i)(^|[^\pL\pN_])(' || string_agg(symbol, '|') || ')([^\pL\pN_]|$)' AS p FROM watchlist
+), kept AS (
+  SELECT f.* FROM fields f, pattern WHERE text IS NOT NULL AND lang = 'en' AND regexp_matches(text, p)
+), scored AS (
+  SELECT *, coalesce(list_sum(list_transform(regexp_extract_all(lower(text), '[a-z]+'),
+           lambda x: CASE x WHEN 'the' THEN 1.0 WHEN 'and' THEN 0.5 WHEN 'with' THEN 0.25
+                       WHEN 'of' THEN -1.0 WHEN 'to' THEN -0.5 WHEN 'was' THEN -0.25 ELSE 0.0 END)), 0.0) AS z
+  FROM kept
+), mentions AS (
+  SELECT s.seq, w.symbol, TRY_CAST(s.ts_text AS BIGINT) AS t,
+         CASE WHEN z >= 0 THEN (1 + 1 / (1 + exp(-abs(z)))) / 2 ELSE (1 - 1 / (1 + exp(-abs(z)))) / 2 END AS sentiment
+  FROM scored s JOIN watchlist w ON contains(s.value, w.symbol)
+  WHERE regexp_full_match(s.ts_text, '[+-]?[0-9]+') AND TRY_CAST(s.ts_text AS BIGINT) IS NOT NULL
+)
+SELECT symbol, (t - ((t % 60000) + 60000) % 60000) - 60000 * k AS window_start,
+       (t - ((t % 60000) + 60000) % 60000) - 60000 * k + 900000 AS window_end,
+       avg(sentiment) AS sentiment, arg_max(t, seq) AS "timestamp", count(*) AS n
+FROM mentions, range(15) r(k)
+GROUP BY ALL
+"""

@@ -6,7 +6,7 @@ under their table names; the tests compare the Spark query with it.
 
 from __future__ import annotations
 
-from marketlens.plans import index_jobs, poll_jobs, quote_jobs, sentiment_jobs, tweet_jobs
+from marketlens.plans import application, index_jobs, poll_jobs, quote_jobs, sentiment_jobs, tweet_jobs
 
 REFERENCE_SQL = {
     "price_ma_5_1": quote_jobs.PRICE_MA_5_1_SQL,
@@ -54,4 +54,5 @@ REFERENCE_SQL = {
     "scorer_resume": index_jobs.SCORER_RESUME_SQL,
     "quote_response_rejects": poll_jobs.QUOTE_RESPONSE_REJECTS_SQL,
     "poll_price_ma_5_1": poll_jobs.POLL_PRICE_MA_5_1_SQL,
+    "tweet_sentiment_ma_15_1_standin": application.TWEET_SENTIMENT_MA_15_1_STANDIN_SQL,
 }

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from marketlens.plans import index_jobs, poll_jobs, quote_jobs, sentiment_jobs, topic_jobs, tweet_jobs
+from marketlens.plans import application, index_jobs, poll_jobs, quote_jobs, sentiment_jobs, topic_jobs, tweet_jobs
 from marketlens.streaming import quote_streams, sentiment_streams
 from marketlens.reference_sql import REFERENCE_SQL
 
@@ -57,6 +57,7 @@ QUERIES = {
     "scorer_resume": topic_jobs.scorer_resume,
     "quote_response_rejects": poll_jobs.quote_response_rejects,
     "poll_price_ma_5_1": poll_jobs.poll_price_ma_5_1,
+    "tweet_sentiment_ma_15_1_standin": application.tweet_sentiment_ma_15_1_standin,
 }
 
 
