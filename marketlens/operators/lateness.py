@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10_000
 MAX_CHUNKS = 4096
+ROWS_PER_CHUNK = 1_000_000
 
 
 def chunk_of(order: Column, bounds: list[int]) -> Column:
@@ -41,16 +42,20 @@ def chunk_of(order: Column, bounds: list[int]) -> Column:
 
 
 def prior_maximum(rows: DataFrame, order: str, value: str, out: str,
-                  carried: int | None = None, chunks: int | None = None) -> DataFrame:
+                  carried: int | None = None, chunks: int | None = None,
+                  row_count: int | None = None) -> DataFrame:
     """Add ``out``: the largest ``value`` over rows with a smaller ``order``, and ``carried``.
 
     Rows sharing an ``order`` value never see each other. ``carried`` is the
     maximum from input that came before ``rows`` (earlier micro-batches).
     ``rows`` is read several times, so callers pass stored or cached rows.
+    Without ``chunks``, there is one chunk per ``ROWS_PER_CHUNK`` rows
+    (``row_count`` saves counting them).
     """
-    spark = rows.sparkSession
     if chunks is None:
-        chunks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        if row_count is None:
+            row_count = rows.count()
+        chunks = -(-row_count // ROWS_PER_CHUNK)
     chunks = max(1, min(chunks, MAX_CHUNKS))
     probs = [i / chunks for i in range(1, chunks)]
     bounds = []

@@ -62,7 +62,8 @@ class PriceAverageBatches:
             valid = batch.where(F.col("reason").isNull()).select(
                 "partition", "offset", "seq", "symbol", "price", "timestamp")
             counts = self.mean.process(valid, batch_id)
-            metrics = [("records", batch.count()), ("invalid_records", rejects.count()),
+            seen = batch.agg(F.count(F.lit(1)).alias("records"), F.count("reason").alias("invalid")).first()
+            metrics = [("records", seen["records"]), ("invalid_records", seen["invalid"]),
                        ("late_drops", counts["late_drops"]), ("windows_emitted", counts["windows_emitted"])]
             write_batch_output(spark.createDataFrame(metrics, "metric string, value bigint").coalesce(1),
                                self.state.metrics, batch_id)

@@ -87,11 +87,12 @@ class LateAwareWindowedMean:
         high, open_ = self._previous(spark, batch_id)
         items = items.persist()
         try:
-            batch_high = items.agg(F.max(time)).first()[0]
+            stats = items.agg(F.max(time).alias("high"), F.count(F.lit(1)).alias("n")).first()
+            batch_high = stats["high"]
             if batch_high is None:
                 return {"late_drops": 0, "windows_emitted": 0}
             new_high = batch_high if high is None else max(high, batch_high)
-            with_prior = prior_maximum(items, "seq", time, "_prior", carried=high)
+            with_prior = prior_maximum(items, "seq", time, "_prior", carried=high, row_count=stats["n"])
             watermark = F.col("_prior") - F.lit(self.delay)
             expanded = (with_prior.withColumn("watermark", watermark)
                         .withColumn("window_start", F.explode(self.spec.window_starts(F.col(time))))
@@ -122,7 +123,9 @@ class LateAwareWindowedMean:
             write_version(partials.where(~closes), self.state.open_windows, batch_id)
             write_version(spark.createDataFrame([(new_high,)], T.StructType(
                 [T.StructField("max_time", T.LongType())])).coalesce(1), self.state.high_mark, batch_id)
-            counts = {"late_drops": expanded.where("_late").count(),
+            dropped = spark.read.parquet(f"{self.state.late}/batch_id={batch_id}").agg(
+                F.sum("windows_missed")).first()[0]
+            counts = {"late_drops": int(dropped or 0),
                       "windows_emitted": spark.read.parquet(f"{self.state.output}/batch_id={batch_id}").count()}
             expanded.unpersist()
             partials.unpersist()
