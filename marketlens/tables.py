@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from marketlens.session import configure
+
 TOPIC_TABLE_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
     T.StructField("partition", T.IntegerType()),
@@ -69,7 +71,12 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Batch read of a named table with its declared schema when it has one."""
+    """Batch read of a named table with its declared schema when it has one.
+
+    Every job reads its inputs through here, so the session settings the jobs
+    rely on (UTC, last-wins JSON keys) are applied here too.
+    """
+    configure(spark)
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
@@ -98,6 +105,7 @@ def read_stream(spark: SparkSession, tables_dir: str, name: str,
     A table stored as a folder is watched as that folder. A table stored as a
     single file is watched through its parent folder, filtered to that name.
     """
+    configure(spark)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
