@@ -59,12 +59,6 @@ def with_parsed(df: DataFrame, text: str, out: str = "_doc") -> DataFrame:
     return staged(wrapped, {out: _unwrapped(F.col("_wrapped"))}).drop("_wrapped")
 
 
-def parse_strict(text: Column | str) -> Column:
-    """Column form of :func:`with_parsed`, for one-off projections."""
-    text = F.col(text) if isinstance(text, str) else text
-    return _unwrapped(_wrapped(text))
-
-
 def value_kind(text: Column | str, parsed: Column) -> Column:
     """JSON type of a whole message: object, array, string, number, boolean, null.
 

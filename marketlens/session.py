@@ -71,28 +71,30 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python can address a local-mode folder."""
-    return path[len("file:"):] if path.startswith("file:") else path
+def _fs_path(spark: SparkSession, path: str):
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the cluster file system."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, jpath = _fs_path(spark, path)
     return bool(fs.exists(jpath))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder on the cluster file system."""
+    fs, jpath = _fs_path(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of a folder on the cluster file system."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, jpath = _fs_path(spark, path)
     if not fs.exists(jpath):
         return []
     return [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
 
 
 __all__ = ["REQUIRED_CONF", "configure", "build_session", "work_dir", "run_dir",
-           "local_path", "exists", "list_dirs"]
+           "exists", "is_dir", "list_dirs"]

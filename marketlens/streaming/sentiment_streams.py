@@ -9,7 +9,6 @@ behind the largest ``timestamp_ms`` seen, in epoch milliseconds).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketlens.operators import mentions as M
 from marketlens.operators.windows import MILLIS, SlidingWindows

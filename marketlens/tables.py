@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from marketlens.session import configure
+from marketlens.session import configure, is_dir
 
 TOPIC_TABLE_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
@@ -114,9 +114,3 @@ def read_stream(spark: SparkSession, tables_dir: str, name: str,
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
-
-def is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
