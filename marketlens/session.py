@@ -88,6 +88,15 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
 
 
+def total_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """Total size of the given files (or folders) on the cluster file system."""
+    total = 0
+    for path in paths:
+        fs, jpath = _fs_path(spark, path)
+        total += int(fs.getContentSummary(jpath).getLength())
+    return total
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of a folder on the cluster file system."""
     fs, jpath = _fs_path(spark, path)
@@ -97,4 +106,4 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 __all__ = ["REQUIRED_CONF", "configure", "build_session", "work_dir", "run_dir",
-           "exists", "is_dir", "list_dirs"]
+           "exists", "is_dir", "list_dirs", "total_bytes"]

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from marketlens.session import configure, is_dir
+from marketlens.session import configure, is_dir, total_bytes
 
 TOPIC_TABLE_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
@@ -83,19 +83,30 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spread(reader.parquet(table_path(tables_dir, name)))
 
 
+# A scan is spread only when it is this large, into pieces of about this size.
+SPREAD_MIN_BYTES = 1 << 20
+SPREAD_PIECE_BYTES = 256 << 10
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least the cluster's parallelism.
+    """Give a scan of a large file with few row groups enough tasks.
 
     Parquet splits only at row-group boundaries, so a table stored as a few
     large row groups scans in a few tasks, and the JSON parsing that follows
-    every scan would run in those tasks alone. Such a scan is spread round-robin
-    over the default parallelism; a scan that already has that many splits
-    (any large table) is left as it is and costs no shuffle.
+    every scan would run in those tasks alone. Such a scan is spread
+    round-robin, up to the default parallelism. A table that already has that
+    many splits (any large table) or is small is left as it is and costs no
+    shuffle.
     """
     wanted = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= wanted:
+    have = df.rdd.getNumPartitions()
+    if have >= wanted:
+        return df
+    size = total_bytes(df.sparkSession, df.inputFiles())
+    if size < SPREAD_MIN_BYTES:
         return df
-    return df.repartition(wanted)
+    target = min(wanted, -(-size // SPREAD_PIECE_BYTES))
+    return df.repartition(target) if target > have else df
 
 
 def read_stream(spark: SparkSession, tables_dir: str, name: str,
