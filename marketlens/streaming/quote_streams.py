@@ -29,16 +29,17 @@ RESULT_COLUMNS = ["symbol", "window_start", "window_end", "price", "timestamp",
 
 
 def quote_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None,
-                 observe: bool = False) -> DataFrame:
+                 observe: bool = False, dedup: bool = True) -> DataFrame:
     """Distinct quote records as a stream, with typed fields and the refusal reason.
 
     With ``observe`` the landed rows (copies included) are counted per
-    micro-batch as the observed metric ``quote_input.input_rows``.
+    micro-batch as the observed metric ``quote_input.input_rows``. With
+    ``dedup=False`` copies are left in, for a log known to hold none.
     """
     rows = read_stream(spark, tables_dir, "quote_log", max_files_per_trigger)
     if observe:
         rows = rows.observe("quote_input", F.count(F.lit(1)).alias("input_rows"))
-    records = dedup_records(rows)
+    records = dedup_records(rows) if dedup else rows
     return Q.with_quote_fields(records).select("partition", "offset", "seq", "arrival_time", "value",
                                                "symbol", "price", "timestamp", "reason")
 
@@ -82,6 +83,28 @@ class PriceAverageBatches:
         return read_batch_outputs(spark, self.state.late)
 
 
+def spark_watermark_averages(quotes: DataFrame, length: int, slide: int = 1,
+                             delay: str = "30 seconds") -> DataFrame:
+    """The same averages under Spark's own event-time watermark, for append-mode sinks.
+
+    ``quotes`` is a stream from :func:`quote_stream` without copies
+    (``dedup=False`` on a log that holds none): Spark allows one watermark
+    per query, and this one is on event time. Spark advances the watermark once per micro-batch (not per record), so a
+    late record may still count when it shares a micro-batch with the record
+    that would have made it late. Each window is emitted once, when the
+    watermark passes its end, and its state is then dropped.
+    """
+    valid = (quotes.where(F.col("reason").isNull())
+             .withColumn("event_time", Q.quote_event_time(F.col("timestamp")))
+             .where(F.col("event_time").isNotNull()))
+    windowed = (valid.withWatermark("event_time", delay)
+                .groupBy(F.window("event_time", f"{length} minutes", f"{slide} minutes"), "symbol")
+                .agg(F.avg("price").alias("price"), F.max_by("timestamp", "seq").alias("timestamp"),
+                     F.count(F.lit(1)).alias("n")))
+    return windowed.select("symbol", F.unix_seconds(F.col("window.start")).alias("window_start"),
+                           F.unix_seconds(F.col("window.end")).alias("window_end"), "price", "timestamp", "n")
+
+
 def run_price_streams(spark: SparkSession, tables_dir: str, lengths: tuple[int, ...], ws: Workspace,
                       max_files_per_trigger: int | None = None) -> dict[int, PriceAverageBatches]:
     """Start one available-now query per window length and wait for them to drain."""

@@ -127,3 +127,21 @@ def test_relay_copies_each_record_once_across_a_restart(spark, sf_small):
     per_partition = copied.groupBy("partition", "offset").count().where("count > 1").count()
     assert per_partition == 0
     assert copied.where(F.col("topic") != "tweets").count() == 0
+
+
+def test_spark_watermark_lags_one_micro_batch(spark):
+    """Spark's own watermark moves per micro-batch: with one file per batch it lags one record."""
+    root = write_parts(spark, [[quote_row(*r)] for r in HAND_ROWS])
+    out = tempfile.mkdtemp(prefix="run-native-")
+    averages = quote_streams.spark_watermark_averages(
+        quote_streams.quote_stream(spark, root, 1, dedup=False), 5)
+    query = (averages.writeStream.outputMode("append").format("parquet")
+             .option("path", f"{out}/rows").option("checkpointLocation", f"{out}/cp")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    got = {(r.symbol, r.window_end - T0): (round(r.price, 6), r.timestamp - T0, r.n)
+           for r in spark.read.parquet(f"{out}/rows").collect()}
+    want = {("A", 60): (40.0, 20, 4)}
+    want.update({("A", e): (231.8, 30, 5) for e in (120, 180, 240, 300)})
+    want.update({("B", e): (6.0, 90, 2) for e in (120, 180, 240, 300, 360)})
+    assert got == want
