@@ -43,6 +43,28 @@ def with_quote_fields(rows: DataFrame, value: str = "value") -> DataFrame:
     return out.drop("_doc")
 
 
+def classified_quotes(rows: DataFrame) -> DataFrame:
+    """Every landed row once parsed: coordinates, arrival data, typed fields, reason.
+
+    The message text is kept only for refused rows (it is what a reject table
+    stores), so the result stays narrow and can be stored once per job and
+    read by both the averages and the reject table without parsing again.
+    """
+    fields = with_quote_fields(rows)
+    return fields.select("partition", "offset", "seq", "arrival_time", "symbol", "price", "timestamp",
+                         "reason", F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"))
+
+
+def split_classified(classified: DataFrame, keep: tuple[str, ...] = ("partition", "offset", "seq")
+                     ) -> tuple[DataFrame, DataFrame]:
+    """(valid records, refused records) from :func:`classified_quotes`, copies removed."""
+    valid = (classified.where(F.col("reason").isNull())
+             .select(*keep, "symbol", "price", "timestamp").distinct())
+    refused = (classified.where(F.col("reason").isNotNull())
+               .select("partition", "offset", "value", "reason").distinct())
+    return valid, refused
+
+
 def valid_quotes(rows: DataFrame, keep: tuple[str, ...] = ("partition", "offset", "seq"),
                  key: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """One row per valid quote record: the ``keep`` columns plus symbol, price, timestamp.

@@ -49,10 +49,11 @@ def price_averages(valid: DataFrame, length: int, slide: int = 1, clock: str = "
 def _price_job(spark: SparkSession, tables_dir: str, length: int, clock: str,
                topic: str | None, job: str) -> DataFrame:
     ws = Workspace.new(spark, job)
-    rows = quote_rows(spark, tables_dir)
-    ws.save(Q.invalid_quotes(rows), "rejected_quotes")
+    classified = ws.save(Q.classified_quotes(quote_rows(spark, tables_dir)), "classified_quotes")
     keep = ("partition", "offset", "seq", "arrival_time") if clock == "arrival" else ("partition", "offset", "seq")
-    result = ws.save(price_averages(Q.valid_quotes(rows, keep=keep), length, 1, clock), "averages")
+    valid, refused = Q.split_classified(classified, keep)
+    ws.save(refused, "rejected_quotes")
+    result = ws.save(price_averages(valid, length, 1, clock), "averages")
     if topic is not None:
         write_topic(spark, to_result_json(result, "price").select("value", "symbol", "window_start"),
                     ws.topic(topic), topic, order=["symbol", "window_start"])
@@ -91,9 +92,10 @@ def price_ma_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     lengths are computed from the stored rows.
     """
     ws = Workspace.new(spark, "price_ma_fanout")
-    rows = quote_rows(spark, tables_dir)
-    ws.save(Q.invalid_quotes(rows), "rejected_quotes")
-    valid = ws.save(Q.valid_quotes(rows), "valid_quotes")
+    classified = ws.save(Q.classified_quotes(quote_rows(spark, tables_dir)), "classified_quotes")
+    valid, refused = Q.split_classified(classified)
+    ws.save(refused, "rejected_quotes")
+    valid = ws.save(valid, "valid_quotes")
     parts = []
     for length, topic in PRICE_TOPICS.items():
         result = ws.save(price_averages(valid, length), f"averages_{length}_1")
