@@ -1,4 +1,4 @@
-"""Batch jobs of the index loader and of consumer positions.
+"""Batch jobs of the index loader.
 
 The loader reads every topic log in one job, routes each record to its
 topic's index with a coordinate-based id, upserts the documents into the
@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import index as IX
-from marketlens.operators.positions import pending_records, resume_positions, unconsumed_counts
 from marketlens.sinks.workspace import Workspace
 from marketlens.sources.topic_log import read_topic
 from marketlens.tables import read_table
@@ -80,34 +79,10 @@ def index_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_index(spark, all_topics(spark, tables_dir), stored_index(spark, tables_dir), ws)
 
 
-def commits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "consumer_offsets")
-
-
-def resume_positions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Where each consumer group resumes on each topic partition."""
-    return resume_positions(commits(spark, tables_dir))
-
-
-def unconsumed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per group and topic partition: resume offset and records still to read."""
-    records = all_topics(spark, tables_dir).select("topic", "partition", "offset").distinct()
-    return unconsumed_counts(records, commits(spark, tables_dir))
-
-
-def scorer_pending(spark: SparkSession, tables_dir: str, group: str = "sentiment-scorer",
-                   topic: str = "tweets") -> DataFrame:
-    """Tweet records the scorer still has to score after a stop, from its commits."""
-    positions = resume_positions(commits(spark, tables_dir)).where(
-        (F.col("group_id") == group) & (F.col("topic") == topic))
-    records = read_topic(spark, tables_dir, "tweet_log").distinct()
-    return pending_records(records, positions)
-
-
 # Reference SQL (DuckDB, tables registered as views under their names) stating
 # what the index and position queries return. The tests compare each query with it.
 
-_ALL_RECORDS_SQL = """
+ALL_RECORDS_CTE = """
 WITH landed AS (
   SELECT topic, "partition", "offset", value FROM tweet_log
   UNION ALL SELECT topic, "partition", "offset", value FROM scored_tweet_log
@@ -115,30 +90,12 @@ WITH landed AS (
 ), records AS (SELECT DISTINCT topic, "partition", "offset", value FROM landed)
 """
 
-INDEX_ROUTE_SQL = _ALL_RECORDS_SQL + """
+INDEX_ROUTE_SQL = ALL_RECORDS_CTE + """
 SELECT concat_ws('+', topic, CAST("partition" AS VARCHAR), CAST("offset" AS VARCHAR)) AS doc_id,
        topic || '-index' AS index_name, topic, "partition", "offset", value
 FROM records
 """
 
-RESUME_POSITIONS_SQL = """
-SELECT group_id, topic, "partition", committed_offset, committed_at FROM consumer_offsets
-QUALIFY row_number() OVER (PARTITION BY group_id, topic, "partition"
-                           ORDER BY committed_at DESC, committed_offset DESC) = 1
-"""
-
-UNCONSUMED_RECORDS_SQL = _ALL_RECORDS_SQL + """
-, positions AS (""" + RESUME_POSITIONS_SQL + """)
-, pairs AS (
-  SELECT DISTINCT c.group_id, c.topic, p."partition"
-  FROM consumer_offsets c JOIN (SELECT DISTINCT topic, "partition" FROM records) p ON c.topic = p.topic
-)
-SELECT pairs.group_id, pairs.topic, pairs."partition", positions.committed_offset AS resume_offset,
-       (SELECT count(*) FROM records r
-        WHERE r.topic = pairs.topic AND r."partition" = pairs."partition"
-          AND (positions.committed_offset IS NULL OR r."offset" >= positions.committed_offset)) AS pending
-FROM pairs LEFT JOIN positions USING (group_id, topic, "partition")
-"""
 
 _LOADABLE_SQL = r"""
 , typed AS (
@@ -152,17 +109,17 @@ _LOADABLE_SQL = r"""
 )
 """
 
-INDEX_ERRORS_SQL = _ALL_RECORDS_SQL + _LOADABLE_SQL + """
+INDEX_ERRORS_SQL = ALL_RECORDS_CTE + _LOADABLE_SQL + """
 SELECT topic, "partition", "offset", value,
        CASE WHEN kind IS NULL THEN 'malformed' ELSE 'not_object' END AS reason
 FROM typed WHERE kind IS NULL OR kind <> 'OBJECT'
 """
 
-INDEX_NEW_DOCUMENTS_SQL = _ALL_RECORDS_SQL + _LOADABLE_SQL + """
+INDEX_NEW_DOCUMENTS_SQL = ALL_RECORDS_CTE + _LOADABLE_SQL + """
 SELECT doc_id, index_name, source FROM docs WHERE doc_id NOT IN (SELECT doc_id FROM index_documents)
 """
 
-INDEX_LOAD_SQL = _ALL_RECORDS_SQL + _LOADABLE_SQL + """
+INDEX_LOAD_SQL = ALL_RECORDS_CTE + _LOADABLE_SQL + """
 SELECT doc_id, index_name, source FROM docs
 UNION ALL
 SELECT doc_id, index_name, source FROM index_documents WHERE doc_id NOT IN (SELECT doc_id FROM docs)
@@ -175,12 +132,3 @@ SELECT doc_id, index_name, source FROM docs
 UNION ALL
 SELECT doc_id, index_name, source FROM index_documents WHERE doc_id NOT IN (SELECT doc_id FROM docs)
 """
-
-SCORER_RESUME_SQL = """
-WITH positions AS (""" + RESUME_POSITIONS_SQL + """)
-SELECT DISTINCT t."partition", t."offset", t.value
-FROM tweet_log t
-LEFT JOIN (SELECT "partition", committed_offset FROM positions
-           WHERE group_id = 'sentiment-scorer' AND topic = 'tweets') p USING ("partition")
-WHERE p.committed_offset IS NULL OR t."offset" >= p.committed_offset
-"""

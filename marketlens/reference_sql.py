@@ -6,7 +6,8 @@ under their table names; the tests compare the Spark query with it.
 
 from __future__ import annotations
 
-from marketlens.plans import application, index_jobs, poll_jobs, quote_jobs, sentiment_jobs, tweet_jobs
+from marketlens.plans import (application, index_jobs, poll_jobs, position_jobs, quote_jobs, sentiment_jobs,
+                              tweet_jobs)
 
 REFERENCE_SQL = {
     "price_ma_5_1": quote_jobs.PRICE_MA_5_1_SQL,
@@ -26,8 +27,8 @@ REFERENCE_SQL = {
     "mention_parse": sentiment_jobs.MENTION_PARSE_SQL,
     "mention_explode": sentiment_jobs.MENTION_EXPLODE_SQL,
     "index_route": index_jobs.INDEX_ROUTE_SQL,
-    "resume_positions": index_jobs.RESUME_POSITIONS_SQL,
-    "unconsumed_records": index_jobs.UNCONSUMED_RECORDS_SQL,
+    "resume_positions": position_jobs.RESUME_POSITIONS_SQL,
+    "unconsumed_records": position_jobs.UNCONSUMED_RECORDS_SQL,
     "quote_validate": quote_jobs.QUOTE_VALIDATE_SQL,
     "quote_fail_fast": quote_jobs.QUOTE_FAIL_FAST_SQL,
     "quote_event_time": quote_jobs.QUOTE_EVENT_TIME_SQL,
@@ -51,7 +52,7 @@ REFERENCE_SQL = {
     "index_new_documents": index_jobs.INDEX_NEW_DOCUMENTS_SQL,
     "index_load": index_jobs.INDEX_LOAD_SQL,
     "index_upsert": index_jobs.INDEX_UPSERT_SQL,
-    "scorer_resume": index_jobs.SCORER_RESUME_SQL,
+    "scorer_resume": position_jobs.SCORER_RESUME_SQL,
     "quote_response_rejects": poll_jobs.QUOTE_RESPONSE_REJECTS_SQL,
     "poll_price_ma_5_1": poll_jobs.POLL_PRICE_MA_5_1_SQL,
     "tweet_sentiment_ma_15_1_standin": application.TWEET_SENTIMENT_MA_15_1_STANDIN_SQL,

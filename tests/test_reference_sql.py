@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from marketlens.plans import application, index_jobs, poll_jobs, quote_jobs, sentiment_jobs, topic_jobs, tweet_jobs
+from marketlens.plans import application, index_jobs, poll_jobs, position_jobs, quote_jobs, sentiment_jobs, topic_jobs, tweet_jobs
 from marketlens.streaming import quote_streams, sentiment_streams
 from marketlens.reference_sql import REFERENCE_SQL
 
@@ -29,8 +29,8 @@ QUERIES = {
     "mention_parse": sentiment_jobs.mention_parse,
     "mention_explode": sentiment_jobs.mention_explode,
     "index_route": index_jobs.index_route,
-    "resume_positions": index_jobs.resume_positions_job,
-    "unconsumed_records": index_jobs.unconsumed_records,
+    "resume_positions": position_jobs.resume_positions_job,
+    "unconsumed_records": position_jobs.unconsumed_records,
     "quote_validate": quote_jobs.quote_validate,
     "quote_fail_fast": quote_jobs.quote_fail_fast,
     "quote_event_time": quote_jobs.quote_event_time,
