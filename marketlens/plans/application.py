@@ -35,7 +35,7 @@ def tweet_branch(spark: SparkSession, tables_dir: str, ws: Workspace, symbols: l
     write_topic(spark, kept.select("value", "arrival_time", "seq"), ws.topic("tweets"), "tweets",
                 order=["seq"], mode="overwrite")
     scored = ws.save(score_tweets(TW.with_tweet_fields(kept), model).select(
-        "partition", "offset", "arrival_time", "seq", "value", "scored_value", "sentiment"), "scored_tweets")
+        "partition", "offset", "arrival_time", "seq", "scored_value", "sentiment"), "scored_tweets")
     write_topic(spark, scored.select(F.col("scored_value").alias("value"), "arrival_time", "seq"),
                 ws.topic("tweets-sentiment"), "tweets-sentiment", order=["seq"], mode="overwrite")
     records = M.mentioning_records(scored.select("partition", "offset", "seq", F.col("scored_value").alias("value")),

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.timeconv import epoch_seconds_floor, floor_to
 from marketlens.operators import quotes as Q
-from marketlens.operators.windows import SlidingWindows, assign_windows, moving_average
+from marketlens.operators.windows import (SlidingWindows, assign_windows, moving_average, pane_partials,
+                                          windows_from_panes)
 from marketlens.sinks.topic_writer import to_result_json, write_topic
 from marketlens.sinks.workspace import Workspace
 from marketlens.sources.topic_log import read_topic
@@ -88,17 +89,21 @@ def price_ma_15_1_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
 def price_ma_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One read of the quote log feeding the 5/1 and 15/1 averages, each to its topic.
 
-    The valid quotes are parsed and deduplicated once and stored; both window
-    lengths are computed from the stored rows.
+    The quotes are parsed and deduplicated once, summed per symbol and minute
+    once, and both window lengths are rolled up from the stored minute panes.
     """
     ws = Workspace.new(spark, "price_ma_fanout")
     classified = ws.save(Q.classified_quotes(quote_rows(spark, tables_dir)), "classified_quotes")
     valid, refused = Q.split_classified(classified)
     ws.save(refused, "rejected_quotes")
-    valid = ws.save(valid, "valid_quotes")
+    panes = ws.save(pane_partials(valid, SlidingWindows(1, 1), "symbol", "timestamp", "price", "seq"),
+                    "minute_panes")
     parts = []
     for length, topic in PRICE_TOPICS.items():
-        result = ws.save(price_averages(valid, length), f"averages_{length}_1")
+        windows = windows_from_panes(panes, SlidingWindows(length, 1), "symbol")
+        result = ws.save(windows.select("symbol", "window_start", "window_end",
+                                        (F.col("total") / F.col("n")).alias("price"),
+                                        F.col("last_time").alias("timestamp"), "n"), f"averages_{length}_1")
         write_topic(spark, to_result_json(result, "price").select("value", "symbol", "window_start"),
                     ws.topic(topic), topic, order=["symbol", "window_start"])
         parts.append(result.select(F.lit(topic).alias("topic"), *RESULT_COLUMNS))

@@ -71,8 +71,8 @@ def run_scoring(spark: SparkSession, records: DataFrame, ws: Workspace,
     ws.save(fields.where(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason"),
             "rejected_tweets", mode="append")
     scored = ws.save(score_tweets(fields, model).select(
-        "partition", "offset", "arrival_time", "seq", "label", "score", "sentiment", "value",
-        "scored_value"), "scored_tweets")
+        "partition", "offset", "arrival_time", "seq", "label", "score", "sentiment", "scored_value"),
+        "scored_tweets")
     write_topic(spark, scored.select(F.col("scored_value").alias("value"), "arrival_time", "seq"),
                 ws.topic(SCORED_TOPIC), SCORED_TOPIC, order=["seq"])
     return scored
