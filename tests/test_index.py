@@ -39,3 +39,17 @@ def test_field_types(spark):
     assert got == {"a": ("float,integer", 2), "b": ("integer,string", 2), "c": ("array", 1),
                    "d": ("object", 1), "f": ("null", 1), "g": ("boolean", 1), "h": ("float", 1),
                    "k": ("integer", 1)}
+
+
+def test_document_index_replay_adds_nothing(spark, tmp_path):
+    from marketlens.sinks.document_index import DocumentIndex
+
+    base = spark.createDataFrame([("tweets+0+1", "tweets-index", '{"v":0}', BASE, 1)], INDEX_DOCUMENTS_SCHEMA)
+    index = DocumentIndex(spark, str(tmp_path / "index"), base=base)
+    docs = IX.documents(topic_rows(spark, "tweets", [(1, '{"v":1}'), (2, '{"v":2}')]))
+    index.write_batch(docs, 0)
+    first = sorted(tuple(r) for r in index.current().collect())
+    index.write_batch(docs, 1)      # the same records delivered again
+    index.write_batch(docs, 0)      # batch 0 replayed after a restart
+    assert sorted(tuple(r) for r in index.current().collect()) == first
+    assert first == [("tweets+0+1", "tweets-index", '{"v":1}'), ("tweets+0+2", "tweets-index", '{"v":2}')]

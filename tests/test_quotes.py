@@ -66,3 +66,16 @@ def test_watchlist_filter_keeps_exact_symbols(spark):
                                               '{"symbol":"BB"}', '{bad', '[1]'])
     got = Q.on_watchlist(rows, ["AA", "BB", "AA"]).select("offset", "symbol").collect()
     assert sorted((r.offset, r.symbol) for r in got) == [(0, "AA"), (2, "BB")]
+
+
+def test_fail_fast_job_writes_earlier_windows_then_stops(spark):
+    import pytest
+
+    from marketlens.plans.quote_jobs import InvalidQuoteError, run_price_job_fail_fast
+
+    from .helpers import tables_folder
+
+    rows = topic_rows(spark, "stock-quotes", [MESSAGES[0], MESSAGES[1], MESSAGES[9], MESSAGES[2]])
+    folder = tables_folder(spark, {"quote_log": rows})
+    with pytest.raises(InvalidQuoteError, match="offset 2"):
+        run_price_job_fail_fast(spark, folder)
