@@ -123,5 +123,10 @@ def read_stream(spark: SparkSession, tables_dir: str, name: str,
     path = table_path(tables_dir, name)
     if is_dir(spark, path):
         return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+    # A single stored file never grows; its rows arrive in one micro-batch
+    # from one split, so they are spread like a batch scan before parsing.
+    single = reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+    if total_bytes(spark, [path]) < SPREAD_MIN_BYTES:
+        return single
+    return single.repartition(spark.sparkContext.defaultParallelism)
 
