@@ -9,6 +9,7 @@ from .helpers import BASE, topic_rows
 
 
 def test_ids_replays_and_errors(spark):
+    # Made-up records for the test; offset 9 is deliberately broken.
     rows = topic_rows(spark, "tweets", [(7, '{"a":1}'), (7, '{"a":1}'), (8, '{"a":1}'), (9, "{bad"), (10, "[1]")])
     docs = IX.documents(rows).collect()
     assert sorted(r.doc_id for r in docs) == ["tweets+0+7", "tweets+0+8"]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import json as J
 
+# Made-up messages for the test; several are deliberately broken JSON.
 CASES = [
     ('{"a":1}', "object"),
     (' {"a":1}\n', "object"),

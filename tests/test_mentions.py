@@ -32,6 +32,7 @@ def test_mentions(spark):
 
 
 def test_invalid_mentions_and_silent_drops(spark):
+    # Made-up messages for the test; several are deliberately broken.
     bad_ts = [msg("AAPL", timestamp_ms=12), msg("AAPL", timestamp_ms="12.5"), msg("AAPL", timestamp_ms=" 12 ")]
     no_sent = json.dumps({"text": "AAPL", "timestamp_ms": "1"})
     messages = bad_ts + [no_sent, "{bad", "{bad AAPL", msg("MSFT", sentiment=None),

@@ -12,6 +12,7 @@ from .helpers import polls
 
 
 def test_rejected_bodies(spark):
+    # Made-up responses for the test; two are deliberately broken.
     df = polls(spark, ['[]', '{"Error Message" : "limit"}', None, '[{"symbol":"A"', '[1] x'])
     got = {r.poll_id: r.reason for r in P.rejected_polls(df).collect()}
     assert got == {2: "not_array", 3: "no_body", 4: "malformed", 5: "malformed"}

@@ -8,6 +8,7 @@ from marketlens.operators import quotes as Q
 
 from .helpers import topic_rows
 
+# Made-up quote messages for the test; several are deliberately broken.
 MESSAGES = [
     '{"symbol":"A","price":1.5,"timestamp":60,"volume":9}',
     '{"symbol":"A","price":1e2,"timestamp":60.9}',

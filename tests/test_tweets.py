@@ -13,6 +13,7 @@ from .helpers import topic_rows
 
 
 def test_scoreability_reasons(spark):
+    # Made-up messages for the test; the last two are deliberately broken.
     messages = ['{"text":"hi"}', '{"text":""}', '{"limit":{"track":5}}', '{"text":null}', '{"text":5}',
                 '[1]', '{"text":"cut', '{"text":"a"} x']
     fields = TW.with_tweet_fields(topic_rows(spark, "tweets", messages))
