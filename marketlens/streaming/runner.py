@@ -16,7 +16,17 @@ def start_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None],
     ``available_now`` drains what is there and stops; otherwise the query keeps
     running with the given processing-time trigger until it is stopped.
     """
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    def run(batch: DataFrame, batch_id: int) -> None:
+        # The batch is computed once and reused by every output the handler
+        # writes; batches with no rows (watermark-only batches) write nothing.
+        batch = batch.persist()
+        try:
+            if not batch.isEmpty():
+                handler(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     if available_now:
