@@ -66,3 +66,15 @@ def test_slide_longer_than_length_is_refused():
     except ValueError:
         return
     raise AssertionError("expected ValueError")
+
+
+def test_repartitioning_changes_nothing(spark):
+    data = [(["A", "B", "HOT", "HOT", "HOT"][i % 5], (i * 37) % 2000, float(i % 13), i) for i in range(300)]
+    df = spark.createDataFrame(data, "symbol string, t bigint, price double, seq bigint")
+    spec = SlidingWindows(15, 1)
+
+    def run(frame):
+        out = moving_average(frame, spec, "symbol", "t", "price", "seq", "price")
+        return sorted((r.symbol, r.window_start, round(r.price, 9), r.timestamp, r.n) for r in out.collect())
+
+    assert run(df) == run(df.repartition(7)) == run(df.repartition(3, "symbol"))
