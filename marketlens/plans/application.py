@@ -10,6 +10,7 @@ Finally all six topics are loaded into the document index.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,8 +82,12 @@ def feeds_to_indexes(spark: SparkSession, tables_dir: str,
     """
     ws = Workspace.new(spark, "feeds_to_indexes")
     symbols = watchlist_symbols(spark, tables_dir)
-    tweet_branch(spark, tables_dir, ws, symbols, model)
-    quote_branch(spark, tables_dir, ws, symbols)
+    # The branches share no data, so their Spark jobs are submitted side by side.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        branches = [pool.submit(tweet_branch, spark, tables_dir, ws, symbols, model),
+                    pool.submit(quote_branch, spark, tables_dir, ws, symbols)]
+        for branch in branches:
+            branch.result()
     topics = reduce(DataFrame.unionByName,
                     [spark.read.parquet(ws.topic(t)).select("topic", "partition", "offset", "arrival_time",
                                                             "seq", "value")
