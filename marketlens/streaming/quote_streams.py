@@ -59,7 +59,8 @@ class PriceAverageBatches:
         batch = batch.persist()
         try:
             rejects = batch.where(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason")
-            write_batch_output(rejects, self.ws.table("rejected_quotes"), batch_id)
+            # Each average keeps its own reject table: parallel queries never share a folder.
+            write_batch_output(rejects, self.state.rejects, batch_id)
             valid = batch.where(F.col("reason").isNull()).select(
                 "partition", "offset", "seq", "symbol", "price", "timestamp")
             counts = self.mean.process(valid, batch_id)

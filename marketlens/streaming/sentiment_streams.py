@@ -49,7 +49,7 @@ class SentimentAverageBatches:
         spark = batch.sparkSession
         batch = batch.persist()
         try:
-            write_batch_output(M.invalid_mentions(batch), self.ws.table("rejected_mentions"), batch_id)
+            write_batch_output(M.invalid_mentions(batch), self.state.rejects, batch_id)
             items = M.valid_mentions(batch).select("partition", "offset", "seq", "symbol", "sentiment", "timestamp")
             counts = self.mean.process(items, batch_id)
             if self.topic is not None and counts["windows_emitted"] > 0:

@@ -56,6 +56,10 @@ class WindowedMeanState:
     def metrics(self) -> str:
         return f"{self.root}/metrics"
 
+    @property
+    def rejects(self) -> str:
+        return f"{self.root}/rejects"
+
 
 class LateAwareWindowedMean:
     """``foreachBatch`` step: per-record watermark, window partials, emit on close.
@@ -125,10 +129,9 @@ class LateAwareWindowedMean:
                 [T.StructField("max_time", T.LongType())])).coalesce(1), self.state.high_mark, batch_id)
             dropped = spark.read.parquet(f"{self.state.late}/batch_id={batch_id}").agg(
                 F.sum("windows_missed")).first()[0]
-            counts = {"late_drops": int(dropped or 0),
-                      "windows_emitted": spark.read.parquet(f"{self.state.output}/batch_id={batch_id}").count()}
             expanded.unpersist()
             partials.unpersist()
-            return counts
+            return {"late_drops": int(dropped or 0),
+                    "windows_emitted": spark.read.parquet(f"{self.state.output}/batch_id={batch_id}").count()}
         finally:
             items.unpersist()
