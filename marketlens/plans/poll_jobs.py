@@ -37,12 +37,6 @@ def quote_explode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return elems.select("poll_id", "position", F.to_json("element").alias("message"))
 
 
-def split_watchlist_quotes(spark: SparkSession, tables_dir: str,
-                           keep: tuple[str, ...] = ("poll_id",)) -> DataFrame:
-    symbols = watchlist_symbols(spark, tables_dir)
-    return P.watchlist_quotes(P.elements(quote_polls(spark, tables_dir), keep), symbols)
-
-
 def ingest_quotes(spark: SparkSession, polls: DataFrame, symbols: list[str], ws: Workspace,
                   mode: str = "overwrite") -> DataFrame:
     """Reject bad responses, split the rest and write watchlist quotes to stock-quotes."""

@@ -33,11 +33,6 @@ def distinct_records(rows: DataFrame, key: list[str] | None = None) -> DataFrame
     return rows.distinct()
 
 
-def read_records(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    """One row per record of a topic table, with every column."""
-    return distinct_records(read_topic(spark, tables_dir, table))
-
-
 def dedup_records(rows: DataFrame, dedup_delay: str = "1 hour",
                   key: list[str] | None = None) -> DataFrame:
     """Drop copies of a record from a stream.
