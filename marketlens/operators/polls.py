@@ -31,10 +31,19 @@ def rejected_polls(polls: DataFrame) -> DataFrame:
 
 
 def elements(polls: DataFrame, keep: tuple[str, ...] = ("poll_id",)) -> DataFrame:
-    """One row per element of every accepted body: ``keep`` columns, position, element (VARIANT)."""
+    """One row per element of every accepted body.
+
+    Columns: ``keep``, position, element (VARIANT) and text, the element as
+    compact JSON. Objects and arrays are re-encoded from the parsed body with
+    their number types intact (``53.0`` stays a float), scalars from the
+    VARIANT value.
+    """
     accepted = with_body(polls).where(F.col("reason").isNull())
-    return accepted.select(*keep, F.posexplode(F.col("_doc").try_cast("array<variant>"))
-                           .alias("position", "element"))
+    exploded = accepted.select(*keep, F.from_json("body", "array<string>").alias("_texts"),
+                               F.posexplode(F.col("_doc").try_cast("array<variant>")).alias("position", "element"))
+    nested = F.coalesce(J.field_type(F.col("element")).rlike("^(OBJECT|ARRAY)"), F.lit(False))
+    text = F.when(nested, F.element_at("_texts", F.col("position") + 1)).otherwise(F.to_json("element"))
+    return exploded.withColumn("text", text).drop("_texts")
 
 
 def watchlist_quotes(elems: DataFrame, symbols: list[str]) -> DataFrame:
@@ -44,7 +53,7 @@ def watchlist_quotes(elems: DataFrame, symbols: list[str]) -> DataFrame:
     symbol = F.when(is_object & J.is_json_string(sym), J.as_string(sym))
     return (elems.withColumn("symbol", symbol)
             .where(F.col("symbol").isin(sorted(set(symbols))))
-            .withColumn("value", F.to_json("element")))
+            .withColumn("value", F.col("text")))
 
 
 def typed_quotes(quotes: DataFrame) -> DataFrame:

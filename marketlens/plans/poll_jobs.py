@@ -34,7 +34,7 @@ def quote_response_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quote_explode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each element of each accepted response as compact JSON, with its array position."""
     elems = P.elements(quote_polls(spark, tables_dir))
-    return elems.select("poll_id", "position", F.to_json("element").alias("message"))
+    return elems.select("poll_id", "position", F.col("text").alias("message"))
 
 
 def ingest_quotes(spark: SparkSession, polls: DataFrame, symbols: list[str], ws: Workspace,
