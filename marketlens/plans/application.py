@@ -10,7 +10,6 @@ Finally all six topics are loaded into the document index.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +19,7 @@ from marketlens.operators import mentions as M
 from marketlens.operators import polls as P
 from marketlens.operators import tweets as TW
 from marketlens.operators.scoring import DEFAULT_MODEL, SentimentModel, StandinModel
+from marketlens.plans.concurrent import side_by_side
 from marketlens.plans.index_jobs import load_index, stored_index
 from marketlens.plans.poll_jobs import ingest_quotes, poll_price_averages, quote_polls
 from marketlens.plans.sentiment_jobs import sentiment_averages
@@ -83,11 +83,8 @@ def feeds_to_indexes(spark: SparkSession, tables_dir: str,
     ws = Workspace.new(spark, "feeds_to_indexes")
     symbols = watchlist_symbols(spark, tables_dir)
     # The branches share no data, so their Spark jobs are submitted side by side.
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        branches = [pool.submit(tweet_branch, spark, tables_dir, ws, symbols, model),
-                    pool.submit(quote_branch, spark, tables_dir, ws, symbols)]
-        for branch in branches:
-            branch.result()
+    side_by_side(lambda: tweet_branch(spark, tables_dir, ws, symbols, model),
+                 lambda: quote_branch(spark, tables_dir, ws, symbols))
     topics = reduce(DataFrame.unionByName,
                     [spark.read.parquet(ws.topic(t)).select("topic", "partition", "offset", "arrival_time",
                                                             "seq", "value")
