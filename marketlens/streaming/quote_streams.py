@@ -10,7 +10,7 @@ messages to the length's output topic.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import quotes as Q
@@ -58,14 +58,15 @@ class PriceAverageBatches:
         spark = batch.sparkSession
         batch = batch.persist()
         try:
-            rejects = batch.where(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason")
+            seen = Observation("records")
+            counted = batch.observe(seen, F.count(F.lit(1)).alias("records"), F.count("reason").alias("invalid"))
+            rejects = counted.where(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason")
             # Each average keeps its own reject table: parallel queries never share a folder.
             write_batch_output(rejects, self.state.rejects, batch_id)
             valid = batch.where(F.col("reason").isNull()).select(
                 "partition", "offset", "seq", "symbol", "price", "timestamp")
             counts = self.mean.process(valid, batch_id)
-            seen = batch.agg(F.count(F.lit(1)).alias("records"), F.count("reason").alias("invalid")).first()
-            metrics = [("records", seen["records"]), ("invalid_records", seen["invalid"]),
+            metrics = [("records", seen.get["records"]), ("invalid_records", seen.get["invalid"]),
                        ("late_drops", counts["late_drops"]), ("windows_emitted", counts["windows_emitted"])]
             write_batch_output(spark.createDataFrame(metrics, "metric string, value bigint").coalesce(1),
                                self.state.metrics, batch_id)

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -107,7 +107,10 @@ class LateAwareWindowedMean:
             late = (expanded.where("_late")
                     .groupBy("partition", "offset", key, time, "watermark")
                     .agg(F.count_distinct("window_start").cast("int").alias("windows_missed")))
-            write_batch_output(late, self.state.late, batch_id)
+            # Counts ride along with the writes as observed metrics: no extra jobs.
+            late_seen = Observation("late")
+            write_batch_output(late.observe(late_seen, F.sum("windows_missed").alias("pairs")),
+                               self.state.late, batch_id)
             partials = (expanded.where(~F.col("_late"))
                         .groupBy(key, "window_start", "window_end")
                         .agg(F.sum(measure).alias("total"), F.count(F.lit(1)).alias("n"),
@@ -123,15 +126,15 @@ class LateAwareWindowedMean:
             emitted = partials.where(closes).select(
                 key, "window_start", "window_end", (F.col("total") / F.col("n")).alias(measure),
                 F.col("last_time").alias("timestamp"), "n")
-            write_batch_output(emitted, self.state.output, batch_id)
+            emitted_seen = Observation("emitted")
+            write_batch_output(emitted.observe(emitted_seen, F.count(F.lit(1)).alias("rows")),
+                               self.state.output, batch_id)
             write_version(partials.where(~closes), self.state.open_windows, batch_id)
             write_version(spark.createDataFrame([(new_high,)], T.StructType(
                 [T.StructField("max_time", T.LongType())])).coalesce(1), self.state.high_mark, batch_id)
-            dropped = spark.read.parquet(f"{self.state.late}/batch_id={batch_id}").agg(
-                F.sum("windows_missed")).first()[0]
             expanded.unpersist()
             partials.unpersist()
-            return {"late_drops": int(dropped or 0),
-                    "windows_emitted": spark.read.parquet(f"{self.state.output}/batch_id={batch_id}").count()}
+            return {"late_drops": int(late_seen.get.get("pairs") or 0),
+                    "windows_emitted": int(emitted_seen.get.get("rows") or 0)}
         finally:
             items.unpersist()
