@@ -101,6 +101,13 @@ def total_bytes(spark: SparkSession, paths: list[str]) -> int:
     return total
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process wrote earlier in the same run (callers track that)."""
+    fs, jpath = _fs_path(spark, path)
+    if fs.exists(jpath):
+        fs.delete(jpath, True)
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of a folder on the cluster file system."""
     fs, jpath = _fs_path(spark, path)
@@ -110,4 +117,4 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 __all__ = ["REQUIRED_CONF", "configure", "build_session", "work_dir", "run_dir",
-           "exists", "is_dir", "list_dirs", "total_bytes"]
+           "exists", "is_dir", "list_dirs", "remove_own_folder", "total_bytes"]

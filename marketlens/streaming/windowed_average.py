@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from marketlens.operators.lateness import prior_maximum
 from marketlens.operators.windows import SlidingWindows
+from marketlens.session import remove_own_folder
 from marketlens.streaming.state import (latest_version_below, read_version, write_batch_output,
                                         write_version)
 
@@ -76,6 +77,18 @@ class LateAwareWindowedMean:
         self.delay = delay_units
         self.state = state
         self.key, self.time, self.measure = key, time, measure
+        self._written: list[int] = []
+
+    def _retire_old_versions(self, spark: SparkSession) -> None:
+        """Drop state versions this handler wrote, except the two newest.
+
+        A replayed batch needs the version just below it, so two are kept;
+        versions left by an earlier run are never touched.
+        """
+        while len(self._written) > 2:
+            old = self._written.pop(0)
+            for root in (self.state.open_windows, self.state.high_mark):
+                remove_own_folder(spark, f"{root}/v={old}")
 
     def _previous(self, spark: SparkSession, batch_id: int):
         version = latest_version_below(spark, self.state.high_mark, batch_id)
@@ -132,6 +145,9 @@ class LateAwareWindowedMean:
             write_version(partials.where(~closes), self.state.open_windows, batch_id)
             write_version(spark.createDataFrame([(new_high,)], T.StructType(
                 [T.StructField("max_time", T.LongType())])).coalesce(1), self.state.high_mark, batch_id)
+            if batch_id not in self._written:
+                self._written.append(batch_id)
+            self._retire_old_versions(spark)
             expanded.unpersist()
             partials.unpersist()
             return {"late_drops": int(late_seen.get.get("pairs") or 0),

@@ -145,3 +145,15 @@ def test_spark_watermark_lags_one_micro_batch(spark):
     want.update({("A", e): (231.8, 30, 5) for e in (120, 180, 240, 300)})
     want.update({("B", e): (6.0, 90, 2) for e in (120, 180, 240, 300, 360)})
     assert got == want
+
+
+def test_state_keeps_only_recent_versions(spark, sf_small):
+    from marketlens.session import list_dirs
+
+    rows = read_table(spark, sf_small, "quote_log").orderBy("seq").collect()
+    step = len(rows) // 5
+    root = write_parts(spark, [rows[i * step:(i + 1) * step] for i in range(5)])
+    ws = Workspace.new(spark, "test-versions")
+    handler = quote_streams.run_price_streams(spark, root, (5,), ws, max_files_per_trigger=1)[5]
+    versions = sorted(int(v[2:]) for v in list_dirs(spark, handler.state.high_mark))
+    assert versions == [3, 4]
