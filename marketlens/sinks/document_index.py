@@ -11,13 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.session import exists
+from marketlens.session import exists, list_dirs
 from marketlens.streaming.state import write_batch_output
 
 INDEX_COLUMNS = ["doc_id", "index_name", "source"]
 
 
 class DocumentIndex:
+    """Base table plus per-batch deltas; :meth:`compact` folds the deltas into a new base.
+
+    Compaction writes ``bases/v=<b>`` holding the index as of batch ``b``;
+    later reads start from the newest base and only the deltas after it, so
+    a long-running load does not read an ever-growing list of deltas.
+    """
+
     def __init__(self, spark: SparkSession, root: str, base: DataFrame | None = None):
         self.spark = spark
         self.root = root
@@ -27,17 +34,32 @@ class DocumentIndex:
     def deltas(self) -> str:
         return f"{self.root}/deltas"
 
+    @property
+    def bases(self) -> str:
+        return f"{self.root}/bases"
+
     def write_batch(self, docs: DataFrame, batch_id: int) -> None:
         write_batch_output(docs.select(*INDEX_COLUMNS), self.deltas, batch_id)
 
+    def _newest_base(self) -> int | None:
+        done = [int(n[2:]) for n in list_dirs(self.spark, self.bases)
+                if n.startswith("v=") and exists(self.spark, f"{self.bases}/{n}/_SUCCESS")]
+        return max(done) if done else None
+
     def current(self) -> DataFrame:
         """One row per doc_id: the newest document."""
+        compacted = self._newest_base()
         parts = []
-        if self.base is not None:
+        if compacted is not None:
+            parts.append(self.spark.read.parquet(f"{self.bases}/v={compacted}")
+                         .select(*INDEX_COLUMNS, F.lit(-1).cast("bigint").alias("batch_id")))
+        elif self.base is not None:
             parts.append(self.base.select(*INDEX_COLUMNS, F.lit(-1).cast("bigint").alias("batch_id")))
         if exists(self.spark, self.deltas):
-            delta = self.spark.read.parquet(self.deltas)
-            parts.append(delta.select(*INDEX_COLUMNS, F.col("batch_id").cast("bigint")))
+            delta = self.spark.read.parquet(self.deltas).select(*INDEX_COLUMNS, F.col("batch_id").cast("bigint"))
+            if compacted is not None:
+                delta = delta.where(F.col("batch_id") > F.lit(compacted))
+            parts.append(delta)
         if not parts:
             return self.spark.createDataFrame([], "doc_id string, index_name string, source string")
         every = parts[0]
@@ -45,3 +67,7 @@ class DocumentIndex:
             every = every.unionByName(p)
         newest = every.groupBy("doc_id").agg(F.max("batch_id").alias("batch_id"))
         return every.join(newest, ["doc_id", "batch_id"]).select(*INDEX_COLUMNS)
+
+    def compact(self, batch_id: int) -> None:
+        """Store the index as of ``batch_id`` as a new base."""
+        self.current().write.mode("overwrite").parquet(f"{self.bases}/v={batch_id}")

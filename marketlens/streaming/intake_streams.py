@@ -200,9 +200,10 @@ def feed_relay(spark: SparkSession, tables_dir: str) -> DataFrame:
 class IndexLoadBatches:
     """Write each batch's documents as an index delta and its unloadable records as errors."""
 
-    def __init__(self, ws: Workspace, index: DocumentIndex):
+    def __init__(self, ws: Workspace, index: DocumentIndex, compact_every: int = 20):
         self.ws = ws
         self.index = index
+        self.compact_every = compact_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         routed = IX.with_load_status(IX.route(batch)).persist()
@@ -212,6 +213,8 @@ class IndexLoadBatches:
                                self.ws.table("load_errors"), batch_id)
             self.index.write_batch(routed.where(F.col("reason").isNull())
                                    .select("doc_id", "index_name", F.col("value").alias("source")), batch_id)
+            if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+                self.index.compact(batch_id)
         finally:
             routed.unpersist()
 

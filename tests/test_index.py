@@ -54,3 +54,14 @@ def test_document_index_replay_adds_nothing(spark, tmp_path):
     index.write_batch(docs, 0)      # batch 0 replayed after a restart
     assert sorted(tuple(r) for r in index.current().collect()) == first
     assert first == [("tweets+0+1", "tweets-index", '{"v":1}'), ("tweets+0+2", "tweets-index", '{"v":2}')]
+
+
+def test_document_index_compaction_keeps_the_newest(spark, tmp_path):
+    from marketlens.sinks.document_index import DocumentIndex
+
+    index = DocumentIndex(spark, str(tmp_path / "index"))
+    index.write_batch(IX.documents(topic_rows(spark, "tweets", [(1, '{"v":1}'), (2, '{"v":2}')])), 0)
+    index.compact(0)
+    index.write_batch(IX.documents(topic_rows(spark, "tweets", [(2, '{"v":3}'), (4, '{"v":4}')])), 1)
+    got = {r.doc_id: r.source for r in index.current().collect()}
+    assert got == {"tweets+0+1": '{"v":1}', "tweets+0+2": '{"v":3}', "tweets+0+4": '{"v":4}'}
