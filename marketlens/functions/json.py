@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 # with exactly ',"<marker>"]' would pass, which no real message does.
 _END_MARKER = "~end-of-message~"
 
+# Spark's schema names of the VARIANT types a JSON number can take.
 NUMBER_SCHEMA = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
-BIGINT_MIN = -(2 ** 63)
-BIGINT_MAX = 2 ** 63 - 1
 
 
 def _wrapped(text: Column) -> Column:
