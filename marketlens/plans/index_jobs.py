@@ -11,7 +11,6 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketlens.operators import index as IX
 from marketlens.sinks.workspace import Workspace
@@ -63,12 +62,14 @@ def index_schema_infer(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_index(spark: SparkSession, topics: DataFrame, index: DataFrame, ws: Workspace) -> DataFrame:
-    """Route, upsert and record errors and field types; returns the stored index after the load."""
-    routed = ws.save(IX.with_load_status(IX.route(topics)), "routed_records")
-    ws.save(routed.where(F.col("reason").isNotNull())
-            .select("topic", "partition", "offset", "value", "reason"), "load_errors")
-    docs = routed.where(F.col("reason").isNull()).select("doc_id", "index_name", F.col("value").alias("source"))
-    merged = ws.save(IX.upsert(index, docs), "index")
+    """Route, upsert and record errors and field types; returns the stored index after the load.
+
+    The error table and the documents are two filtered passes over the topic
+    records rather than one pass stored in full: parsing twice costs less
+    than writing and re-reading a copy of every message.
+    """
+    ws.save(IX.load_errors(topics), "load_errors")
+    merged = ws.save(IX.upsert(index, IX.documents(topics)), "index")
     ws.save(IX.field_types(merged), "field_types")
     return merged
 
