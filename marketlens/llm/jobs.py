@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import bpe, exact_dedup, language_id, mixing, near_dedup
+from marketlens.llm import (bpe, chat_views, exact_dedup, language_id, mixing, near_dedup, quality_model,
+                            quality_rules, repeated_passages, suffix_tree_lm)
 from marketlens.llm.common import WORD, in_fold
 from marketlens.tables import table_path
 
@@ -59,3 +60,36 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its group of near duplicates, by shingles of four words."""
     return near_dedup.near_duplicates(documents(spark, tables_dir), words_each=4)
+
+
+def ruled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule counts and verdicts of every document and its source."""
+    return quality_rules.judge_documents(documents(spark, tables_dir))
+
+
+def conversation_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every conversation, rendered from each participant's point of view."""
+    return chat_views.participant_views(spark.read.parquet(table_path(tables_dir, "conversations")))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality of every document, learned from two of three labelled ones."""
+    docs = documents(spark, tables_dir).select("doc_id", "text")
+    held_out = in_fold(F.col("doc_id"), 3, 1)
+    labels = spark.read.parquet(table_path(tables_dir, "labels"))
+    model = quality_model.learn_quality(docs, labels.filter(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality_model.quality_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability of every document under a model learned from six of seven documents."""
+    docs = documents(spark, tables_dir).select("doc_id", "text")
+    held_out = in_fold(F.col("doc_id"), 7, 2)
+    return suffix_tree_lm.score_texts(docs, docs.filter(~held_out)).withColumn("held_out", held_out).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages that occur more than once."""
+    return repeated_passages.remove_repeats(documents(spark, tables_dir)).drop("kept_bytes")
