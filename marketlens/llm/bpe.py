@@ -215,7 +215,8 @@ class BpeColumns:
             ends = np.cumsum([0] + [len(p) // 4 for p in packed], dtype="int32")
             return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), "<i4")))
 
-        return encode_texts(text)
+        # Spark would run a deterministic function again for every use of its result.
+        return encode_texts.asNondeterministic()(text)
 
     def decode(self, ids: Column) -> Column:
         """The text that the ids stand for; no ids give an empty text, null ids null."""
@@ -224,7 +225,7 @@ class BpeColumns:
         @F.arrow_udf(T.StringType())
         def decode_ids(rows: pa.Array) -> pa.Array:
             decode = _loaded(vocabulary.value).decode
-            return pa.array((decode(row.values.to_pylist()) if row.is_valid else None for row in rows), pa.string())
+            return pa.array((decode(row.values.to_numpy().tolist()) if row.is_valid else None for row in rows), pa.string())
 
         return decode_ids(ids)
 
