@@ -1,6 +1,6 @@
 """Scoring texts with a probabilistic suffix tree over words.
 
-The tree's states are contexts of one to three words. A context is retained
+The tree's states are contexts of one or two words. A context is retained
 where what follows it differs enough from what follows its own suffix. A word
 is predicted by the longest retained suffix of the words before it, smoothed
 with the shorter ones down to the counts of single words.
@@ -14,17 +14,19 @@ and are joined to the texts that use them.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.common import stored
 
-MAX_DEPTH = 3
+MAX_DEPTH = 2
 # Least shares of all words: of a word that workers hold, a successor, and a context.
 WORD_SHARE, SUCCESSOR_SHARE, CONTEXT_SHARE = 2e-6, 1e-5, 5e-4
 # A context is retained when its successors' divergence from its suffix's, times its count, reaches this many nats.
@@ -32,19 +34,20 @@ LEAST_DIVERGENCE = 20.0
 # Weight of the shorter context's prediction, in occurrences.
 SMOOTHING = 5.0
 # The end of a text is a token of its own; no word holds white space.
-END = " "
+END = b" "
 
 
-def tokens(text: str | None) -> list[str]:
-    """The words of a text with A-Z in lower case, and the end."""
-    return [w.decode() for w in (text or "").encode().lower().split()] + [END]
+def tokens(text: str | None) -> list[bytes]:
+    """The words of a text with A-Z in lower case, and the end, in UTF-8."""
+    # Splitting bytes splits at exactly the six ASCII white-space characters, and lower() changes only A-Z.
+    return (text or "").encode().lower().split() + [END]
 
 
 class SuffixTree:
     """Frequent words with their counts, and the retained contexts with their successors."""
 
     def __init__(self, words: list[str], counts: list[int], total: int, distinct: int) -> None:
-        self.words = {word: i for i, word in enumerate(words)}
+        self.words = {word.encode(): i for i, word in enumerate(words)}
         self.counts = np.array(counts, "f8")
         self.total, self.distinct = total, distinct
         # A state of depth d is its suffix state and the word before it; state 0 is the empty context.
@@ -56,10 +59,9 @@ class SuffixTree:
     def _key(self, state: np.ndarray, word: np.ndarray) -> np.ndarray:
         return state * (len(self.words) + 1) + word
 
-    def ids(self, words: list[str]) -> np.ndarray:
+    def ids(self, words: list[bytes]) -> np.ndarray:
         """Numbers of the words, -1 for rare ones."""
-        get = self.words.get
-        return np.fromiter((get(w, -1) for w in words), "i8", len(words))
+        return np.fromiter(map(self.words.get, words, repeat(-1)), "i8", len(words))
 
     def states(self, ids: np.ndarray, depth: int) -> list[np.ndarray]:
         """For each depth up to ``depth``, the state that each word is met in, -1 for none."""
@@ -125,14 +127,14 @@ def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counts: Counter[str] = Counter()
+        counts: Counter[bytes] = Counter()
         for text in batch.column(0):
             counts.update(tokens(text.as_py()))
-        yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())],
+        yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()).cast(pa.string()), pa.array(list(counts.values()), pa.int64())],
                                          names=["word", "n"])
 
 
-def _count_successors(tree: SuffixTree, depth: int, words_from: int, contexts_from: int):
+def _count_successors(tree: SuffixTree, depth: int, words_from: float, contexts_from: float) -> Callable:
     """Counts of what follows each possible context of one depth: its own, and those of frequent successors."""
     frequent, leading = tree.counts > words_from, tree.counts > contexts_from
     base = len(tree.words) + 1
@@ -148,8 +150,9 @@ def _count_successors(tree: SuffixTree, depth: int, words_from: int, contexts_fr
                 at = at[leading[before[at]]]
                 word = np.where((ids[at] >= 0) & frequent[ids[at]], ids[at], -1)
                 context = suffix[at] * base + before[at]
-                keys += [np.stack([context, np.full(len(at), -1)]), np.stack([context, word])[:, word >= 0]]
-            (context, word), n = np.unique(np.concatenate(keys, 1), axis=1, return_counts=True) if keys else (np.empty((2, 0), "i8"), np.empty(0, "i8"))
+                keys += [context * base, (context * base + word + 1)[word >= 0]]
+            pairs, n = np.unique(np.concatenate(keys or [np.empty(0, "i8")]), return_counts=True)
+            context, word = pairs // base, pairs % base - 1
             yield pa.RecordBatch.from_arrays([pa.array(context // base), pa.array(context % base), pa.array(word), pa.array(n)],
                                              names=["state", "before", "word", "n"])
 
@@ -174,7 +177,7 @@ def learn_tree(texts: DataFrame, vocabulary: DataFrame) -> SuffixTree:
     return tree
 
 
-def _score_texts(shared):
+def _score_texts(shared: Broadcast) -> Callable:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree = shared.value
         for batch in batches:
@@ -187,7 +190,8 @@ def _score_texts(shared):
                 floor = float(np.log10(tree.total + tree.distinct + 1))
                 rare = Counter(w for w, i in zip(words, ids.tolist()) if i < 0)
                 rows.append((len(words), len(known), single - len(words) * floor,
-                             float(tree.log_probabilities(ids).sum()) - rare.total() * floor, list(rare.items())))
+                             float(tree.log_probabilities(ids).sum()) - rare.total() * floor,
+                             [(w.decode(), k) for w, k in rare.items()]))
             n, known, base, full, rare = zip(*rows) if rows else ((),) * 5
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(n, pa.int64()), pa.array(known, pa.int64()), pa.array(base, pa.float64()),
