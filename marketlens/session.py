@@ -40,7 +40,9 @@ def build_session(master: str = "local[*]", app: str = "marketlens",
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                # Streaming dedup state lives off-heap in RocksDB, not in executor memory.
                .config("spark.sql.streaming.stateStore.providerClass",
-                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"))
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+               # A micro-batch then saves the records it added, not the whole state.
+               .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true"))
     if shuffle_partitions is not None:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in REQUIRED_CONF.items():

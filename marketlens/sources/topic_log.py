@@ -33,22 +33,21 @@ def distinct_records(rows: DataFrame, key: list[str] | None = None) -> DataFrame
     return rows.distinct()
 
 
-def dedup_records(rows: DataFrame, dedup_delay: str = "1 hour",
-                  key: list[str] | None = None) -> DataFrame:
-    """Drop copies of a record from a stream.
+def dedup_records(rows: DataFrame, key: list[str] | None = None) -> DataFrame:
+    """Drop copies of a record from a stream, however far apart they land.
 
-    Copies of a record carry the same arrival time, so deduplication within an
-    arrival-time watermark removes them with bounded state.
+    The coordinates seen so far are the query's state, a few bytes per record
+    on the executors' disks. There is no time limit: files of different log
+    partitions may land hours apart, so no arrival time proves that a record
+    is a copy or that no more copies can come.
     """
-    return (rows.withWatermark("arrival_time", dedup_delay)
-            .dropDuplicatesWithinWatermark(key or ["partition", "offset"]))
+    return rows.dropDuplicates(key or ["partition", "offset"])
 
 
 def stream_records(spark: SparkSession, tables_dir: str, table: str,
-                   dedup_delay: str = "1 hour",
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """A topic table as a stream of records (copies dropped)."""
-    return dedup_records(read_stream(spark, tables_dir, table, max_files_per_trigger), dedup_delay)
+    return dedup_records(read_stream(spark, tables_dir, table, max_files_per_trigger))
 
 
 def doc_id(topic: F.Column | str = "topic", partition: F.Column | str = "partition",

@@ -1,7 +1,7 @@
 """Streaming intake, relay, scoring and index loading.
 
-Every job reads its input as a stream, drops copies of a record with bounded
-state, and writes each micro-batch idempotently (``batch_id`` folders, batch-
+Every job reads its input as a stream, drops copies of a record by their
+coordinates, and writes each micro-batch idempotently (``batch_id`` folders, batch-
 based topic offsets), so a stop and restart from the checkpoint neither loses
 nor repeats anything.
 """
@@ -92,8 +92,7 @@ def stream_quote_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming intake of quote-service responses into the stock-quotes topic."""
     ws = Workspace.new(spark, "stream_quote_ingest")
     symbols = watchlist_symbols(spark, tables_dir)
-    polls = (read_stream(spark, tables_dir, "quote_polls")
-             .withWatermark("polled_at", "1 hour").dropDuplicatesWithinWatermark(["poll_id"]))
+    polls = dedup_records(read_stream(spark, tables_dir, "quote_polls"), key=["poll_id"])
     query = start_batches(polls, QuoteIntakeBatches(ws, symbols), ws.checkpoint("quote_intake"))
     drain([query])
     return read_batch_outputs(spark, ws.table("split_quotes")).select("poll_id", "position", "symbol", "value")

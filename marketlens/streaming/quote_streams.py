@@ -1,7 +1,7 @@
 """Streaming price averages over the stock-quotes topic.
 
 The quote log is read as a stream; messages are parsed without state, copies
-of a record are dropped within an arrival-time watermark, refused records go
+of a record are dropped by their coordinates, refused records go
 to a reject table with their reason, and each window length has its own
 ``foreachBatch`` handler, checkpoint and state (see ``windowed_average``).
 Closed windows are also written as compact ``{symbol, price, timestamp}``

@@ -1,7 +1,7 @@
 """Streaming sentiment averages over the tweets-sentiment topic.
 
 Mentions are found and parsed without state; copies of a record are dropped
-within an arrival-time watermark. Invalid mentions go to a reject table with
+by their coordinates. Invalid mentions go to a reject table with
 their reason. Only valid mentions move the per-record watermark (30 seconds
 behind the largest ``timestamp_ms`` seen, in epoch milliseconds).
 """

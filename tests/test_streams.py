@@ -13,6 +13,7 @@ from marketlens.operators import quotes as Q
 from marketlens.plans import index_jobs, poll_jobs, tweet_jobs
 from marketlens.sinks.workspace import Workspace
 from marketlens.streaming import intake_streams, quote_streams
+from marketlens.streaming.state import latest_version_below, read_batch_outputs, read_version
 from marketlens.tables import TOPIC_TABLE_SCHEMA, read_table
 
 from .compare import same_rows
@@ -157,3 +158,43 @@ def test_state_keeps_only_recent_versions(spark, sf_small):
     handler = quote_streams.run_price_streams(spark, root, (5,), ws, max_files_per_trigger=1)[5]
     versions = sorted(int(v[2:]) for v in list_dirs(spark, handler.state.high_mark))
     assert versions == [3, 4]
+
+
+def by_log_partition(spark, tables_dir, table):
+    """The rows of each log partition, as they would land one partition after another."""
+    parts = defaultdict(list)
+    for row in read_table(spark, tables_dir, table).orderBy("seq").collect():
+        parts[row["partition"]].append(row)
+    return [parts[p] for p in sorted(parts)]
+
+
+def test_relay_keeps_records_of_log_partitions_that_land_late(spark, sf_small):
+    parts = by_log_partition(spark, sf_small, "tweet_log")
+    root = tempfile.mkdtemp(prefix="run-relay-")
+    write = lambda rows: spark.createDataFrame(rows, TOPIC_TABLE_SCHEMA).coalesce(1).write.mode("append").parquet(
+        f"{root}/tweet_log.parquet")
+    write(parts[-1])
+    relay = intake_streams.FeedRelay(spark, root, "tweet_log", Workspace.new(spark, "test-relay"), "tweets",
+                                     max_files_per_trigger=1)
+    relay.start().awaitTermination()
+    for rows in parts[:-1]:
+        write(rows)
+    relay.start().awaitTermination()
+    source = read_table(spark, sf_small, "tweet_log").select("partition", "offset", "value").distinct()
+    assert sorted(r.value for r in relay.copied().collect()) == sorted(r.value for r in source.collect())
+
+
+def test_price_stream_sees_every_record_once_when_log_partitions_land_late(spark, sf_small):
+    root = write_parts(spark, by_log_partition(spark, sf_small, "quote_log")[::-1])
+    ws = Workspace.new(spark, "test-late-partitions")
+    handler = quote_streams.run_price_streams(spark, root, (5,), ws, max_files_per_trigger=1)[5]
+    seen = {r.metric: r.n for r in read_batch_outputs(spark, handler.state.metrics).groupBy("metric")
+            .agg(F.sum("value").alias("n")).collect()}
+    valid = Q.valid_quotes(read_table(spark, sf_small, "quote_log")).count()
+    assert seen["records"] - seen["invalid_records"] == valid
+    # Every window of a valid quote was counted in the average or reported as missed.
+    open_windows = read_version(spark, handler.state.open_windows,
+                                latest_version_below(spark, handler.state.open_windows, 1 << 30))
+    counted = (handler.results(spark).agg(F.sum("n")).first()[0] or 0) + (open_windows.agg(F.sum("n")).first()[0] or 0)
+    assert counted + seen["late_drops"] == 5 * valid
+    assert handler.late(spark).count() > 0
