@@ -49,6 +49,7 @@ class SuffixTree:
     def __init__(self, words: list[str], counts: list[int], total: int, distinct: int) -> None:
         self.words = {word.encode(): i for i, word in enumerate(words)}
         self.counts = np.array(counts, "f8")
+        self.log_counts = np.log10(self.counts + 1)
         self.total, self.distinct = total, distinct
         # A state of depth d is its suffix state and the word before it; state 0 is the empty context.
         self.state_keys = [np.empty(0, "i8") for _ in range(MAX_DEPTH)]
@@ -180,15 +181,15 @@ def learn_tree(texts: DataFrame, vocabulary: DataFrame) -> SuffixTree:
 def _score_texts(shared: Broadcast) -> Callable:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree = shared.value
+        floor = float(np.log10(tree.total + tree.distinct + 1))
         for batch in batches:
             rows = []
             for text in batch.column(1):
                 words = tokens(text.as_py())
                 ids = tree.ids(words)
                 known = ids[ids >= 0]
-                single = float(np.log10(tree.counts[known] + 1).sum())
-                floor = float(np.log10(tree.total + tree.distinct + 1))
-                rare = Counter(w for w, i in zip(words, ids.tolist()) if i < 0)
+                single = float(tree.log_counts[known].sum())
+                rare = Counter([words[i] for i in np.flatnonzero(ids < 0)])
                 rows.append((len(words), len(known), single - len(words) * floor,
                              float(tree.log_probabilities(ids).sum()) - rare.total() * floor,
                              [(w.decode(), k) for w, k in rare.items()]))
