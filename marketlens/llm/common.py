@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import os
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.session import run_dir
@@ -14,6 +17,14 @@ WORD = r"[^\x20\x09-\x0D]+"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
+def importable_on_workers(spark: SparkSession) -> None:
+    """Let Python workers import this package from the folder where the driver found it."""
+    folder, settings = str(Path(__file__).resolve().parents[2]), spark.sparkContext.environment
+    known = settings.get("PYTHONPATH", "")
+    if folder not in known.split(os.pathsep):
+        settings["PYTHONPATH"] = os.pathsep.join(filter(None, [known, folder]))
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a table to a new shared folder and read it back.
 

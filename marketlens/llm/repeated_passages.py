@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.bit_filter import rows_with_keys
-from marketlens.llm.common import join_groups, stored
+from marketlens.llm.common import importable_on_workers, join_groups, stored
 from marketlens.llm.rolling_hash import PrefixHash
 
 # Bytes of a repeat, and of the shorter stretch whose hash decides which suffix is sampled.
@@ -141,6 +141,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     integers; a row without an id counts as an occurrence but loses nothing.
     What is left of a text may start or end within a character.
     """
+    importable_on_workers(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     found = stored(repeated_stretches(texts).filter("id is not null").groupBy("id")
                    .agg(F.collect_list(F.struct("start", "size")).alias("runs")), "repeats")

@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import stored
+from marketlens.llm.common import importable_on_workers, stored
 
 MAX_DEPTH = 2
 # Least shares of all words: of a word that workers hold, a successor, and a context.
@@ -210,6 +210,7 @@ def score_texts(docs: DataFrame, learned_from: DataFrame, id_col: str = "doc_id"
     and has only its end. Ids must be unique: rows that repeat an id are added
     up. Other columns are ignored.
     """
+    importable_on_workers(docs.sparkSession)
     texts = learned_from.select(F.col(text_col).alias("text"))
     vocabulary = stored(texts.mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
     tree = learn_tree(texts, vocabulary)
