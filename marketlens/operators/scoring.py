@@ -43,6 +43,17 @@ class StandinModel:
 _LOADED: dict[str, Callable[[Sequence[str]], tuple[Sequence[str], Sequence[float]]]] = {}
 
 
+def loaded_model(key: str, loader: Callable[[], Callable]) -> Callable:
+    """The worker's model of that key, loaded on first use.
+
+    Tasks get their own copy of a nested function and of what it refers to, but
+    they share this module, so the model is kept here.
+    """
+    if key not in _LOADED:
+        _LOADED[key] = loader()
+    return _LOADED[key]
+
+
 class BatchModel:
     """A Python classifier applied to Arrow batches of texts.
 
@@ -60,9 +71,7 @@ class BatchModel:
 
         @F.pandas_udf(PREDICTION_TYPE)
         def classify(texts: pd.Series) -> pd.DataFrame:
-            model = _LOADED.get(key)
-            if model is None:
-                model = _LOADED[key] = loader()
+            model = loaded_model(key, loader)
             labels, scores = [], []
             values = texts.tolist()
             for start in range(0, len(values), batch_size):

@@ -49,6 +49,21 @@ def test_batch_model_runs_a_python_classifier(spark):
     assert got == [("POSITIVE", 0.9), ("NEGATIVE", 0.9), ("POSITIVE", 0.9)]
 
 
+def test_batch_model_loads_once_per_worker(spark, tmp_path):
+    log = str(tmp_path / "loads")
+
+    def loader():
+        import os
+        with open(log, "a") as f:
+            f.write(f"{os.getpid()}\n")
+        return lambda texts: (["POSITIVE"] * len(texts), [0.5] * len(texts))
+
+    df = spark.range(64).repartition(32).select(F.col("id").cast("string").alias("text"))
+    assert df.select(BatchModel("load-count-test", loader).predict(F.col("text")).alias("p")).where("p.score = 0.5").count() == 64
+    loads = open(log).read().split()
+    assert len(loads) == len(set(loads)) < 32
+
+
 def test_enrichment_keeps_every_other_field(spark):
     original = '{"text":"é","id":1234567890123456789,"geo":null,"sentiment":9,"n":{"a":[1,2.5,"x"]}}'
     df = J.with_parsed(spark.createDataFrame([(original,)], "value string"), "value")
