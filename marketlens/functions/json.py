@@ -106,6 +106,11 @@ def as_bigint_truncated(value: Column) -> Column:
     return F.try_variant_get(value, "$", "bigint")
 
 
+def exact_integer(value: Column) -> Column:
+    """A JSON number written as an integer within BIGINT, exactly; NULL for anything else."""
+    return F.when(field_type(value).isin("TINYINT", "SMALLINT", "INT", "BIGINT"), as_bigint_truncated(value))
+
+
 def digits_to_bigint(text: Column) -> Column:
     """A string of optional sign and ASCII digits as BIGINT; NULL otherwise or out of range."""
     return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("bigint"))
@@ -117,7 +122,8 @@ def type_name(value: Column) -> Column:
     One of array, boolean, float, integer, null, object, string. Spark stores a
     number written without '.', 'e' or 'E' as BIGINT, or as DECIMAL(p,0) with
     p >= 19 when it exceeds BIGINT; other numbers come back as DECIMAL with a
-    fraction or DOUBLE.
+    fraction or DOUBLE. A whole number of 19 or more digits written with a
+    fraction looks the same as an integer: see :func:`long_float_fields`.
     """
     schema = field_type(value)
     return (F.when(schema.startswith("OBJECT"), "object")
@@ -128,3 +134,12 @@ def type_name(value: Column) -> Column:
             .when(schema.rlike(r"^(TINYINT|SMALLINT|INT|BIGINT)$"), "integer")
             .when(schema.rlike(r"^DECIMAL\((19|[2-3][0-9]),0\)$"), "integer")
             .when(schema.rlike(NUMBER_SCHEMA), "float"))
+
+
+def long_float_fields(text: Column) -> Column:
+    """Names of the fields written with a fraction, for messages with a number such as 12345678901234567890.0.
+
+    Only such long numbers lose their fraction in a VARIANT; for other messages the result is NULL.
+    """
+    fields = F.from_json(text, "map<string,string>")
+    return F.when(text.rlike(r"[0-9]{19}\.0"), F.map_keys(F.map_filter(fields, lambda _, v: v.rlike("[.eE]"))))

@@ -76,6 +76,20 @@ def upsert(index: DataFrame, docs: DataFrame) -> DataFrame:
     return kept.unionByName(docs.select(*INDEX_COLUMNS))
 
 
+def deleted_tweets(tweets: DataFrame) -> DataFrame:
+    """``tweet_id`` of every tweet that a delete notice in the feed names."""
+    status = F.try_variant_get(F.col("_doc"), "$.delete.status.id", "variant")
+    return (J.with_parsed(tweets.select("value"), "value").select(J.exact_integer(status).alias("tweet_id"))
+            .where(F.col("tweet_id").isNotNull()).distinct())
+
+
+def purge(index: DataFrame, deleted: DataFrame) -> DataFrame:
+    """The index without the documents whose top-level ``id`` is a deleted tweet's."""
+    own = J.exact_integer(J.field(F.col("_doc"), "id"))
+    return (J.with_parsed(index.select(*INDEX_COLUMNS), "source").withColumn("tweet_id", own).drop("_doc")
+            .join(deleted, "tweet_id", "left_anti").select(*INDEX_COLUMNS))
+
+
 def new_documents(index: DataFrame, docs: DataFrame) -> DataFrame:
     """Documents whose id is not in the index yet: what a load must add."""
     return docs.join(index.select("doc_id"), "doc_id", "left_anti")
@@ -89,8 +103,11 @@ def field_types(index: DataFrame) -> DataFrame:
     """
     fields = (J.with_parsed(index.select("index_name", "source"), "source")
               .where(J.value_kind("source", F.col("_doc")) == "object")
-              .select("index_name", F.explode(F.col("_doc").try_cast("map<string,variant>"))
-                      .alias("field", "_value")))
+              .select("index_name", J.long_float_fields(F.col("source")).alias("_floats"),
+                      F.explode(F.col("_doc").try_cast("map<string,variant>")).alias("field", "_value")))
+    is_float = F.coalesce(F.array_contains("_floats", F.col("field")), F.lit(False))
+    kind = J.type_name(F.col("_value"))
     return (fields.groupBy("index_name", "field")
-            .agg(F.array_join(F.array_sort(F.collect_set(J.type_name(F.col("_value")))), ",").alias("types"),
+            .agg(F.array_join(F.array_sort(F.collect_set(F.when(is_float & (kind == "integer"), "float").otherwise(kind))),
+                              ",").alias("types"),
                  F.count(F.lit(1)).alias("docs")))

@@ -59,6 +59,13 @@ def valid_mentions(records: DataFrame) -> DataFrame:
     return explode_mentions(records.where(F.col("reason").isNull()))
 
 
+def first_invalid_mention(records: DataFrame) -> DataFrame:
+    """The invalid mentioning record that arrives first (smallest seq), as one row or none."""
+    first = (records.where(F.col("reason").isNotNull())
+             .agg(F.min_by(F.struct("partition", "offset", "seq", "reason"), "seq").alias("r")))
+    return first.where(F.col("r").isNotNull()).select("r.*")
+
+
 def invalid_mentions(records: DataFrame) -> DataFrame:
     """One row per record and distinct mentioned symbol whose mention is invalid."""
     return (records.where(F.col("reason").isNotNull())

@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import mentions as M
 from marketlens.operators import polls as P
+from marketlens.operators import quotes as Q
 from marketlens.operators import tweets as TW
 from marketlens.operators.scoring import DEFAULT_MODEL, SentimentModel, StandinModel
 from marketlens.plans.concurrent import side_by_side
-from marketlens.plans.index_jobs import load_index, stored_index
+from marketlens.plans.index_jobs import all_topics, load_index, stored_index
 from marketlens.plans.poll_jobs import ingest_quotes, poll_price_averages, quote_polls
-from marketlens.plans.sentiment_jobs import sentiment_averages
+from marketlens.plans.quote_jobs import price_averages, quote_rows
+from marketlens.plans.sentiment_jobs import mention_records, sentiment_averages
 from marketlens.plans.tweet_jobs import ingest_tweets, score_tweets, tweet_records
 from marketlens.sinks.topic_writer import to_result_json, write_topic
 from marketlens.sinks.workspace import Workspace
@@ -92,6 +94,22 @@ def feeds_to_indexes(spark: SparkSession, tables_dir: str,
     return load_index(spark, topics, stored_index(spark, tables_dir), ws)
 
 
+def index_field_types_after_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Field types per index after loading the topic logs and the averages made of them into the stored index."""
+    ws = Workspace.new(spark, "index_field_types_after_load")
+    quotes = ws.save(Q.valid_quotes(quote_rows(spark, tables_dir)), "quotes")
+    averages = {"stock-quotes-ma-5-1": (price_averages(quotes, 5), "price"),
+                "stock-quotes-ma-15-1": (price_averages(quotes, 15), "price"),
+                "symbol-sentiment-ma-15-1": (sentiment_averages(M.valid_mentions(mention_records(spark, tables_dir)), 15), "sentiment")}
+    topics = all_topics(spark, tables_dir)
+    for topic, (rows, measure) in averages.items():
+        write_topic(spark, to_result_json(rows, measure).select("value", "symbol", "window_start"),
+                    ws.topic(topic), topic, order=["symbol", "window_start"])
+        topics = topics.unionByName(spark.read.parquet(ws.topic(topic)))
+    load_index(spark, topics, stored_index(spark, tables_dir), ws)
+    return ws.read("field_types")
+
+
 # Reference SQL (DuckDB, tables registered as views under their names) stating
 # what the stand-in tweet branch returns. The tests compare the job with it.
 

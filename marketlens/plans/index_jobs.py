@@ -56,6 +56,13 @@ def index_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ws.save(merged, "index")
 
 
+def index_purge_deleted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored index without tweets that the feed's delete notices name, in any index."""
+    ws = Workspace.new(spark, "index_purge_deleted")
+    deleted = IX.deleted_tweets(read_topic(spark, tables_dir, "tweet_log"))
+    return ws.save(IX.purge(stored_index(spark, tables_dir), deleted), "index")
+
+
 def index_schema_infer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per index and top-level field of the stored index: value types and document count."""
     return IX.field_types(stored_index(spark, tables_dir))
@@ -133,3 +140,16 @@ SELECT doc_id, index_name, source FROM docs
 UNION ALL
 SELECT doc_id, index_name, source FROM index_documents WHERE doc_id NOT IN (SELECT doc_id FROM docs)
 """
+
+INDEX_PURGE_DELETED_SQL = r"""
+WITH deleted AS (
+  SELECT TRY_CAST(json_extract(value, '$.delete.status.id') AS BIGINT) AS id FROM tweet_log
+  WHERE json_valid(value) AND json_type(value, '$.delete.status.id') IN ('UBIGINT', 'BIGINT')
+), stored AS (
+  SELECT *, CASE WHEN json_valid(source) AND json_type(source, '$.id') IN ('UBIGINT', 'BIGINT')
+                 THEN TRY_CAST(json_extract(source, '$.id') AS BIGINT) END AS id
+  FROM index_documents
+)
+SELECT doc_id, index_name, source FROM stored
+WHERE id IS NULL OR id NOT IN (SELECT id FROM deleted WHERE id IS NOT NULL)
+"""

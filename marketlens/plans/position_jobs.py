@@ -31,13 +31,14 @@ def unconsumed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unconsumed_counts(records, commits(spark, tables_dir))
 
 
-def scorer_pending(spark: SparkSession, tables_dir: str, group: str = "sentiment-scorer",
-                   topic: str = "tweets") -> DataFrame:
-    """Tweet records the scorer still has to score after a stop, from its commits."""
-    positions = resume_positions(commits(spark, tables_dir)).where(
-        (F.col("group_id") == group) & (F.col("topic") == topic))
-    records = read_topic(spark, tables_dir, "tweet_log").distinct()
-    return pending_records(records, positions)
+def group_positions(committed: DataFrame, group: str, topic: str) -> DataFrame:
+    """Where one consumer group resumes on each partition of one topic."""
+    return resume_positions(committed).where((F.col("group_id") == group) & (F.col("topic") == topic))
+
+
+def pending_tweets(spark: SparkSession, tables_dir: str, positions: DataFrame) -> DataFrame:
+    """Tweet records at or after the given positions."""
+    return pending_records(read_topic(spark, tables_dir, "tweet_log").distinct(), positions)
 
 
 # Reference SQL (DuckDB, tables registered as views under their names) stating
@@ -70,3 +71,19 @@ LEFT JOIN (SELECT "partition", committed_offset FROM positions
            WHERE group_id = 'sentiment-scorer' AND topic = 'tweets') p USING ("partition")
 WHERE p.committed_offset IS NULL OR t."offset" >= p.committed_offset
 """
+
+SCORER_CATCH_UP_SQL = r"""
+WITH positions AS (""" + RESUME_POSITIONS_SQL + """)
+, records AS (SELECT DISTINCT "partition", "offset", value FROM tweet_log)
+, resume AS (
+  SELECT DISTINCT r."partition", p.committed_offset AS resume_offset FROM records r
+  LEFT JOIN (SELECT * FROM positions WHERE group_id = 'sentiment-scorer' AND topic = 'tweets') p USING ("partition")
+)
+SELECT s."partition", s.resume_offset, count(r."offset") AS records_read,
+       count(CASE WHEN json_valid(r.value) AND json_type(r.value) = 'OBJECT'
+                       AND json_type(r.value, '$.text') = 'VARCHAR' THEN 1 END) AS scored,
+       coalesce(max(r."offset") + 1, s.resume_offset) AS committed_offset
+FROM resume s LEFT JOIN records r
+  ON r."partition" = s."partition" AND (s.resume_offset IS NULL OR r."offset" >= s.resume_offset)
+GROUP BY s."partition", s.resume_offset
+"""

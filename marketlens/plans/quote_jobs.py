@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.timeconv import epoch_seconds_floor, floor_to
 from marketlens.operators import quotes as Q
+from marketlens.operators.lateness import prior_maximum
 from marketlens.operators.windows import (SlidingWindows, assign_windows, moving_average, pane_partials,
                                           windows_from_panes)
 from marketlens.sinks.topic_writer import to_result_json, write_topic
@@ -23,6 +24,7 @@ from marketlens.sources.watchlist import watchlist_symbols
 
 QUOTES_TABLE = "quote_log"
 PRICE_TOPICS = {5: "stock-quotes-ma-5-1", 15: "stock-quotes-ma-15-1"}
+WATERMARK_DELAY_SECONDS = 30
 RESULT_COLUMNS = ["symbol", "window_start", "window_end", "price", "timestamp", "n"]
 
 
@@ -189,11 +191,12 @@ def run_price_job_fail_fast(spark: SparkSession, tables_dir: str, length: int =
     return result
 
 
-def minute_partials(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
-    """Per symbol and minute: price sum, count and largest quote time.
+def minute_partials(spark: SparkSession, tables_dir: str, store: str | None = None, run: str = "first") -> DataFrame:
+    """Per symbol and minute: price sum, count and largest quote time, over all runs so far.
 
-    The partials are appended to ``store`` (a table later runs append to);
-    without one they go to a new workspace table.
+    Each run adds its partials to ``store``, a table that later runs add to
+    (without one, a new workspace table). ``run`` names the run's input, for
+    example its day: a run that is repeated replaces its own partials.
     """
     valid = Q.valid_quotes(quote_rows(spark, tables_dir), keep=("partition", "offset"))
     partials = (valid.withColumn("minute_start", floor_to(F.col("timestamp"), 60))
@@ -201,8 +204,15 @@ def minute_partials(spark: SparkSession, tables_dir: str, store: str | None = No
                 .agg(F.sum("price").alias("price_sum"), F.count(F.lit(1)).alias("n"),
                      F.max("timestamp").alias("max_timestamp")))
     path = store or Workspace.new(spark, "minute_partials").table("minute_partials")
-    partials.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    partials.write.mode("overwrite").parquet(f"{path}/run={run}")
+    return stored_partials(spark, path)
+
+
+def stored_partials(spark: SparkSession, store: str) -> DataFrame:
+    """One row per symbol and minute from the partials of all runs."""
+    return (spark.read.parquet(store).groupBy("symbol", "minute_start")
+            .agg(F.sum("price_sum").alias("price_sum"), F.sum("n").alias("n"),
+                 F.max("max_timestamp").alias("max_timestamp")))
 
 
 def windows_from_partials(partials: DataFrame, length: int, slide: int = 1) -> DataFrame:
@@ -222,6 +232,27 @@ def price_ma_from_partials(spark: SparkSession, tables_dir: str) -> DataFrame:
     return windows_from_partials(partials, 5)
 
 
+def price_ma_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Closed 5/1 windows whose streamed average missed late quotes, with the sent and the complete average.
+
+    The corrected averages go to the topic that carries the streamed ones.
+    """
+    ws, spec = Workspace.new(spark, "price_ma_corrections"), SlidingWindows(5, 1)
+    valid = ws.save(Q.valid_quotes(quote_rows(spark, tables_dir)), "valid_quotes")
+    newest = valid.agg(F.max("timestamp")).first()[0]
+    watermark = F.col("_prior") - F.lit(WATERMARK_DELAY_SECONDS)
+    windows = assign_windows(prior_maximum(valid, "seq", "timestamp", "_prior"), spec, "timestamp").where(
+        F.col("window_end") <= F.lit(newest).cast("bigint") - F.lit(WATERMARK_DELAY_SECONDS))
+    sent = F.when(watermark.isNull() | (F.col("window_end") > watermark), F.col("price"))
+    result = ws.save(windows.groupBy("symbol", "window_start", "window_end")
+                     .agg(F.avg(sent).alias("sent_price"), F.count(sent).alias("sent_n"), F.avg("price").alias("price"),
+                          F.count(F.lit(1)).alias("n"), F.max_by("timestamp", "seq").alias("timestamp"))
+                     .where(F.col("sent_n") < F.col("n")), "corrections")
+    write_topic(spark, to_result_json(result, "price").select("value", "symbol", "window_start"),
+                ws.topic(PRICE_TOPICS[5]), PRICE_TOPICS[5], order=["symbol", "window_start"])
+    return result
+
+
 def result_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 5/1 results as the compact three-field messages the output topic carries."""
     valid = Q.valid_quotes(quote_rows(spark, tables_dir))
@@ -232,7 +263,7 @@ def result_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Reference SQL (DuckDB, tables registered as views under their names) stating
 # what the quote queries return. The tests compare each query with it.
 
-_VALID_QUOTES_SQL = r"""
+VALID_QUOTES_SQL = r"""
 WITH records AS (
   SELECT DISTINCT "partition", "offset", seq, arrival_time, value FROM quote_log
 ), typed AS (
@@ -265,7 +296,7 @@ WITH records AS (
 
 def _price_ma_sql(length: int, clock: str = "event") -> str:
     at = "t" if clock == "event" else "a"
-    return _VALID_QUOTES_SQL + f"""
+    return VALID_QUOTES_SQL + f"""
 SELECT symbol, ({at} - (({at} % 60) + 60) % 60) - 60 * k AS window_start,
        ({at} - (({at} % 60) + 60) % 60) - 60 * k + {60 * length} AS window_end,
        avg(price) AS price, arg_max(t, seq) AS "timestamp", count(*) AS n
@@ -280,32 +311,32 @@ PRICE_MA_1_1_SQL = _price_ma_sql(1)
 PRICE_MA_5_1_ARRIVAL_SQL = _price_ma_sql(5, "arrival")
 PRICE_MA_15_1_ARRIVAL_SQL = _price_ma_sql(15, "arrival")
 
-PRICE_MEAN_SQL = _VALID_QUOTES_SQL + """
+PRICE_MEAN_SQL = VALID_QUOTES_SQL + """
 SELECT symbol, avg(price) AS price, count(*) AS n FROM valid GROUP BY symbol
 """
 
-LAST_ARRIVAL_TIMESTAMP_SQL = _VALID_QUOTES_SQL + """
+LAST_ARRIVAL_TIMESTAMP_SQL = VALID_QUOTES_SQL + """
 SELECT symbol, arg_max(t, seq) AS last_timestamp, max(t) AS max_timestamp, count(*) AS n
 FROM valid GROUP BY symbol
 """
 
-QUOTE_PARSE_SQL = _VALID_QUOTES_SQL + """
+QUOTE_PARSE_SQL = VALID_QUOTES_SQL + """
 SELECT "partition", "offset", symbol, price, t AS "timestamp" FROM valid
 """
 
-SLIDING_WINDOW_SQL = _VALID_QUOTES_SQL + """
+SLIDING_WINDOW_SQL = VALID_QUOTES_SQL + """
 SELECT "partition", "offset", (t - ((t % 60) + 60) % 60) - 60 * k AS window_start,
        (t - ((t % 60) + 60) % 60) - 60 * k + 300 AS window_end
 FROM valid, range(5) r(k)
 """
 
-MINUTE_PARTIALS_SQL = _VALID_QUOTES_SQL + """
+MINUTE_PARTIALS_SQL = VALID_QUOTES_SQL + """
 SELECT symbol, t - ((t % 60) + 60) % 60 AS minute_start, sum(price) AS price_sum, count(*) AS n,
        max(t) AS max_timestamp
 FROM valid GROUP BY ALL
 """
 
-PRICE_MA_FROM_PARTIALS_SQL = _VALID_QUOTES_SQL + """
+PRICE_MA_FROM_PARTIALS_SQL = VALID_QUOTES_SQL + """
 SELECT symbol, (t - ((t % 60) + 60) % 60) - 60 * k AS window_start,
        (t - ((t % 60) + 60) % 60) - 60 * k + 300 AS window_end,
        sum(price) / count(*) AS price, max(t) AS "timestamp", count(*) AS n
@@ -350,7 +381,7 @@ SELECT "partition", "offset", seq, reason FROM classified WHERE reason IS NOT NU
 ORDER BY seq LIMIT 1
 """
 
-QUOTE_EVENT_TIME_SQL = _VALID_QUOTES_SQL + """
+QUOTE_EVENT_TIME_SQL = VALID_QUOTES_SQL + """
 SELECT "partition", "offset", t AS "timestamp",
        CASE WHEN t BETWEEN -62135596800 AND 253402300799 THEN make_timestamp(t * 1000000) END AS event_time
 FROM valid
@@ -375,7 +406,7 @@ PRICE_MA_FANOUT_SQL = (
 
 def _stream_price_sql(length: int) -> str:
     """Per-record watermark: before each record in seq order, the largest earlier t minus 30."""
-    return _VALID_QUOTES_SQL + f"""
+    return VALID_QUOTES_SQL + f"""
 , marked AS (
   SELECT *, max(t) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 30 AS w FROM valid
 ), placed AS (
@@ -393,7 +424,34 @@ GROUP BY ALL
 STREAM_PRICE_MA_5_1_SQL = _stream_price_sql(5)
 STREAM_PRICE_MA_15_1_SQL = _stream_price_sql(15)
 
-STREAM_LATE_QUOTES_SQL = _VALID_QUOTES_SQL + """
+STREAM_LATE_QUOTES_15_1_SQL = VALID_QUOTES_SQL + """
+, marked AS (
+  SELECT *, max(t) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 30 AS w FROM valid
+), placed AS (
+  SELECT *, (t - ((t % 60) + 60) % 60) - 60 * k AS window_start FROM marked, range(15) r(k)
+)
+SELECT "partition", "offset", symbol, t AS "timestamp", w AS watermark, CAST(count(*) AS INTEGER) AS windows_missed,
+       min(window_start) AS first_missed_start, max(window_start) AS last_missed_start
+FROM placed WHERE window_start + 900 <= w
+GROUP BY ALL
+"""
+
+PRICE_MA_CORRECTIONS_SQL = VALID_QUOTES_SQL + """
+, marked AS (
+  SELECT *, max(t) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 30 AS w FROM valid
+), placed AS (
+  SELECT *, (t - ((t % 60) + 60) % 60) - 60 * k AS window_start FROM marked, range(5) r(k)
+), counted AS (SELECT *, w IS NULL OR window_start + 300 > w AS in_time FROM placed)
+SELECT symbol, window_start, window_start + 300 AS window_end,
+       avg(price) FILTER (in_time) AS sent_price, count(*) FILTER (in_time) AS sent_n,
+       avg(price) AS price, count(*) AS n, arg_max(t, seq) AS "timestamp"
+FROM counted
+WHERE window_start + 300 <= (SELECT max(t) FROM valid) - 30
+GROUP BY ALL
+HAVING count(*) FILTER (in_time) < count(*)
+"""
+
+STREAM_LATE_QUOTES_SQL = VALID_QUOTES_SQL + """
 , marked AS (
   SELECT *, max(t) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 30 AS w FROM valid
 ), placed AS (

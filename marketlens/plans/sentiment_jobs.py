@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.timeconv import epoch_millis_floor, millis_event_time
+from marketlens.functions import json as J
 from marketlens.operators import mentions as M
 from marketlens.operators.windows import MILLIS, SlidingWindows, moving_average
 from marketlens.sinks.topic_writer import to_result_json, write_topic
@@ -95,6 +96,51 @@ def mention_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.invalid_mentions(mention_records(spark, tables_dir, keep=("partition", "offset")))
 
 
+class InvalidMentionError(RuntimeError):
+    """Raised by the fail-fast policy; names the first invalid mentioning record."""
+
+
+def mention_fail_fast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first invalid mention in arrival order, which stops a fail-fast sentiment job."""
+    return M.first_invalid_mention(mention_records(spark, tables_dir))
+
+
+def run_sentiment_job_fail_fast(spark: SparkSession, tables_dir: str, length: int = 15) -> DataFrame:
+    """Sentiment averages under the default policy: stop at the first invalid mention.
+
+    Windows of the records before it are written to the output topic, then the
+    job raises naming that record.
+    """
+    ws = Workspace.new(spark, f"sentiment_ma_{length}_1_fail_fast")
+    records = ws.save(mention_records(spark, tables_dir), "mention_records")
+    first = M.first_invalid_mention(records).first()
+    valid = M.valid_mentions(records)
+    if first:
+        valid = valid.where(F.col("seq") < F.lit(first["seq"]))
+    result = ws.save(sentiment_averages(valid, length), "averages")
+    topic = f"symbol-sentiment-ma-{length}-1"
+    write_topic(spark, to_result_json(result, "sentiment").select("value", "symbol", "window_start"),
+                ws.topic(topic), topic, order=["symbol", "window_start"])
+    if first:
+        raise InvalidMentionError(f"mention at partition {first['partition']} offset {first['offset']} "
+                                  f"(seq {first['seq']}) is {first['reason']}")
+    return result
+
+
+def scored_topic_compact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One scored message per tweet, the latest; messages without a tweet id all stay."""
+    ws = Workspace.new(spark, "scored_topic_compact")
+    rows = read_topic(spark, tables_dir, SCORED_TABLE).select("partition", "offset", "seq", "value")
+    tweet_id = J.exact_integer(J.field(F.col("_doc"), "id")).alias("tweet_id")
+    ids = ws.save(J.with_parsed(rows, "value").select("partition", "offset", "seq", tweet_id)
+                  .where(F.col("tweet_id").isNotNull()).distinct(), "tweet_ids")
+    latest = ids.groupBy("tweet_id").agg(F.max("seq").alias("latest"))
+    # Only the few coordinates of replaced messages meet the log with its texts.
+    replaced = ids.join(latest, "tweet_id").where(F.col("seq") < F.col("latest")).select("partition", "offset")
+    kept = rows.join(replaced, ["partition", "offset"], "left_anti").select("partition", "offset", "value").distinct()
+    return ws.save(kept, "compacted")
+
+
 def mention_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Event-time instant of each record with a valid mention (milliseconds clock)."""
     records = mention_records(spark, tables_dir, keep=("partition", "offset"))
@@ -106,7 +152,7 @@ def mention_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Reference SQL (DuckDB, tables registered as views under their names) stating
 # what the mention queries return. The tests compare each query with it.
 
-_VALID_MENTIONS_SQL = r"""
+VALID_MENTIONS_SQL = r"""
 WITH records AS (
   SELECT DISTINCT "partition", "offset", seq, arrival_time, value FROM scored_tweet_log
 ), mentioned AS (
@@ -133,7 +179,7 @@ WITH records AS (
 
 
 def _sentiment_ma_sql(length: int) -> str:
-    return _VALID_MENTIONS_SQL + f"""
+    return VALID_MENTIONS_SQL + f"""
 SELECT symbol, (t - ((t % 60000) + 60000) % 60000) - 60000 * k AS window_start,
        (t - ((t % 60000) + 60000) % 60000) - 60000 * k + {60000 * length} AS window_end,
        avg(sentiment) AS sentiment, arg_max(t, seq) AS "timestamp", count(*) AS n
@@ -145,11 +191,11 @@ GROUP BY ALL
 SENTIMENT_MA_15_1_SQL = _sentiment_ma_sql(15)
 SENTIMENT_MA_5_1_SQL = _sentiment_ma_sql(5)
 
-SENTIMENT_MEAN_SQL = _VALID_MENTIONS_SQL + """
+SENTIMENT_MEAN_SQL = VALID_MENTIONS_SQL + """
 SELECT symbol, avg(sentiment) AS sentiment, count(*) AS n FROM valid GROUP BY symbol
 """
 
-MENTION_PARSE_SQL = _VALID_MENTIONS_SQL + """
+MENTION_PARSE_SQL = VALID_MENTIONS_SQL + """
 SELECT "partition", "offset", symbol, sentiment, t AS "timestamp" FROM valid
 """
 
@@ -158,7 +204,7 @@ WITH records AS (SELECT DISTINCT "partition", "offset", value FROM scored_tweet_
 SELECT r."partition", r."offset", w.symbol FROM records r JOIN watchlist w ON contains(r.value, w.symbol)
 """
 
-SENTIMENT_MA_15_1_ARRIVAL_SQL = _VALID_MENTIONS_SQL + """
+SENTIMENT_MA_15_1_ARRIVAL_SQL = VALID_MENTIONS_SQL + """
 , arrived AS (SELECT *, CAST(floor(epoch_us(arrival_time) / 1000) AS BIGINT) AS a FROM valid)
 SELECT symbol, (a - ((a % 60000) + 60000) % 60000) - 60000 * k AS window_start,
        (a - ((a % 60000) + 60000) % 60000) - 60000 * k + 900000 AS window_end,
@@ -167,15 +213,15 @@ FROM arrived, range(15) r(k)
 GROUP BY ALL
 """
 
-MENTION_EVENT_TIME_SQL = _VALID_MENTIONS_SQL + """
+MENTION_EVENT_TIME_SQL = VALID_MENTIONS_SQL + """
 SELECT DISTINCT "partition", "offset", t AS "timestamp",
        CASE WHEN t BETWEEN -62135596800000 AND 253402300799999 THEN make_timestamp(t * 1000) END AS event_time
 FROM valid
 """
 
-MENTION_VALIDATE_SQL = r"""
+_MENTION_REASONS_SQL = r"""
 WITH records AS (
-  SELECT DISTINCT "partition", "offset", value FROM scored_tweet_log
+  SELECT DISTINCT "partition", "offset", seq, value FROM scored_tweet_log
 ), mentioned AS (
   SELECT DISTINCT r.*, w.symbol FROM records r JOIN watchlist w ON contains(r.value, w.symbol)
 ), typed AS (
@@ -189,7 +235,7 @@ WITH records AS (
          CASE WHEN kind = 'OBJECT' THEN json_extract_string(value, '$.timestamp_ms') END AS ts_text
   FROM typed
 ), classified AS (
-  SELECT "partition", "offset", symbol,
+  SELECT "partition", "offset", seq, symbol,
     CASE WHEN kind IS NULL THEN 'malformed'
          WHEN kind <> 'OBJECT' THEN 'not_object'
          WHEN sentiment_type IS NULL OR ts_type IS NULL THEN 'missing_field'
@@ -198,10 +244,33 @@ WITH records AS (
               THEN 'bad_timestamp' END AS reason
   FROM fields
 )
+"""
+
+MENTION_VALIDATE_SQL = _MENTION_REASONS_SQL + """
 SELECT "partition", "offset", symbol, reason FROM classified WHERE reason IS NOT NULL
 """
 
-STREAM_SENTIMENT_MA_15_1_SQL = _VALID_MENTIONS_SQL + """
+MENTION_FAIL_FAST_SQL = _MENTION_REASONS_SQL + """
+SELECT "partition", "offset", seq, reason FROM classified WHERE reason IS NOT NULL ORDER BY seq LIMIT 1
+"""
+
+SCORED_TOPIC_COMPACT_SQL = r"""
+WITH records AS (
+  SELECT DISTINCT "partition", "offset", seq, value FROM scored_tweet_log
+), typed AS (
+  SELECT *, CASE WHEN json_valid(value) AND NOT regexp_matches(value, '[\[:,]\s*-?(NaN|Infinity)\s*[,\]}]')
+                 THEN json_type(value) END AS kind
+  FROM records
+), ids AS (
+  SELECT *, CASE WHEN kind = 'OBJECT' AND json_type(value, '$.id') IN ('UBIGINT', 'BIGINT')
+                 THEN TRY_CAST(json_extract(value, '$.id') AS BIGINT) END AS id
+  FROM typed
+)
+SELECT "partition", "offset", value FROM ids
+QUALIFY id IS NULL OR row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1
+"""
+
+STREAM_SENTIMENT_MA_15_1_SQL = VALID_MENTIONS_SQL + """
 , record_times AS (SELECT DISTINCT "partition", "offset", seq, t FROM valid)
 , marks AS (
   SELECT "partition", "offset",

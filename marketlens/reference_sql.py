@@ -6,8 +6,8 @@ under their table names; the tests compare the Spark query with it.
 
 from __future__ import annotations
 
-from marketlens.plans import (application, index_jobs, poll_jobs, position_jobs, quote_jobs, sentiment_jobs,
-                              tweet_jobs)
+from marketlens.plans import (application, index_jobs, market_jobs, poll_jobs, position_jobs, quote_jobs,
+                              sentiment_jobs, tweet_jobs)
 
 REFERENCE_SQL = {
     "price_ma_5_1": quote_jobs.PRICE_MA_5_1_SQL,
@@ -55,5 +55,12 @@ REFERENCE_SQL = {
     "scorer_resume": position_jobs.SCORER_RESUME_SQL,
     "quote_response_rejects": poll_jobs.QUOTE_RESPONSE_REJECTS_SQL,
     "poll_price_ma_5_1": poll_jobs.POLL_PRICE_MA_5_1_SQL,
+    "mention_fail_fast": sentiment_jobs.MENTION_FAIL_FAST_SQL,
+    "scored_topic_compact": sentiment_jobs.SCORED_TOPIC_COMPACT_SQL,
+    "price_ma_corrections": quote_jobs.PRICE_MA_CORRECTIONS_SQL,
+    "index_purge_deleted": index_jobs.INDEX_PURGE_DELETED_SQL,
+    "scorer_catch_up": position_jobs.SCORER_CATCH_UP_SQL,
+    "stream_late_quotes_15_1": quote_jobs.STREAM_LATE_QUOTES_15_1_SQL,
+    "sentiment_price_correlation": market_jobs.SENTIMENT_PRICE_CORRELATION_SQL,
     "tweet_sentiment_ma_15_1_standin": application.TWEET_SENTIMENT_MA_15_1_STANDIN_SQL,
 }

@@ -3,12 +3,13 @@
 Messages are unkeyed: the partition is a hash of the message text, so a rerun
 over the same input puts every message in the same partition. Within a
 partition, offsets run 0, 1, 2, ... (continuing after what is already stored
-when appending) in the order of the given columns and then the text.
+when appending) in the order of the given columns and then the text; ``seq``
+rises in that order over all partitions.
 
-Offsets are assigned without funnelling a partition through one task: each
-partition is split into hash buckets, bucket sizes are counted, a running sum
-over the (partitions x buckets) small count table gives each bucket its first
-offset, and rows are numbered inside their bucket only.
+No task numbers a whole partition. The messages are cut into ranges of the
+order columns, as many as their size asks for, and stored with their range;
+running sums over the small table of range sizes give each range its first
+offsets, and rows are numbered inside their range only.
 """
 
 from __future__ import annotations
@@ -16,44 +17,58 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.session import exists
+from marketlens.session import exists, run_dir
 
 DEFAULT_PARTITIONS = 8
-DEFAULT_BUCKETS = 64
+# Offsets set aside for each micro-batch: a batch of a trillion messages still fits.
+BATCH_BITS = 40
+
+
+def _in_ranges(messages: DataFrame, keys: list[str]) -> DataFrame:
+    """The messages stored with ``_range``, the number of their range in the order of ``keys``.
+
+    Ranges are found by sampling, so they are stored: counting and numbering
+    must see the same ones. Equal messages may be spread over several ranges.
+    """
+    path = run_dir(messages.sparkSession, "topic-ranges")
+    (messages.withColumn("_tie", F.rand(0)).repartitionByRange(*keys, "_tie")
+     .withColumn("_range", F.spark_partition_id()).drop("_tie").write.parquet(path))
+    return messages.sparkSession.read.parquet(path)
 
 
 def assign_coordinates(messages: DataFrame, topic: str, partitions: int = DEFAULT_PARTITIONS,
-                       order: list[str] | None = None, buckets: int = DEFAULT_BUCKETS,
-                       start_offsets: DataFrame | None = None) -> DataFrame:
+                       order: list[str] | None = None, start_offsets: DataFrame | None = None,
+                       first_seq: int = 0) -> DataFrame:
     """topic, partition, offset, arrival_time, seq and value for each message.
 
     ``messages`` has a ``value`` column, and optionally the source's
-    ``arrival_time`` and ``seq``, which are carried over. ``start_offsets`` (partition,
+    ``arrival_time`` and ``seq``, which are carried over; without a ``seq``,
+    messages are numbered from ``first_seq``. ``start_offsets`` (partition,
     next_offset) continues existing partitions.
     """
-    order = list(order or [])
-    tagged = (messages
-              .withColumn("partition", F.pmod(F.xxhash64("value"), F.lit(partitions)).cast("int"))
-              .withColumn("_bucket", F.pmod(F.xxhash64("value", *order), F.lit(buckets)).cast("int")))
-    counts = tagged.groupBy("partition", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("partition").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    bases = counts.withColumn("_base", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    keys = [*(order or []), "value"]
+    ranged = _in_ranges(messages, keys).withColumn(
+        "partition", F.pmod(F.xxhash64("value"), F.lit(partitions)).cast("int"))
+    # One row per range and partition, however many messages there are.
+    counts = ranged.groupBy("_range", "partition").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("partition").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy("_range").rangeBetween(Window.unboundedPreceding, -1)
+    bases = (counts.withColumn("_base", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+             .withColumn("_seq_base", F.coalesce(F.sum("_n").over(earlier), F.lit(0)) + F.lit(first_seq)))
     if start_offsets is not None:
         bases = (bases.join(F.broadcast(start_offsets), "partition", "left")
-                 .withColumn("_base", F.col("_base") + F.coalesce("next_offset", F.lit(0)))
-                 .drop("next_offset"))
-    # partitions x buckets rows: a proven bound, so broadcasting it is safe.
-    numbered = tagged.join(F.broadcast(bases.select("partition", "_bucket", "_base")),
-                           ["partition", "_bucket"])
-    within = Window.partitionBy("partition", "_bucket").orderBy(*order, "value")
-    offset = F.col("_base") + F.row_number().over(within) - 1
-    numbered = numbered.withColumn("offset", offset.cast("bigint"))
+                 .withColumn("_base", F.col("_base") + F.coalesce("next_offset", F.lit(0))))
+    numbered = ranged.join(F.broadcast(bases.select("_range", "partition", "_base", "_seq_base")),
+                           ["_range", "partition"])
+    if "seq" not in messages.columns:
+        in_range = Window.partitionBy("_range").orderBy(*keys)
+        numbered = numbered.withColumn("seq", F.col("_seq_base") + F.row_number().over(in_range) - 1)
+    in_partition = Window.partitionBy("_range", "partition").orderBy(*keys, "seq")
+    numbered = numbered.withColumn("offset", F.col("_base") + F.row_number().over(in_partition) - 1)
     # Carry the arrival data of the source when it has any, so arrival order survives.
     arrival = F.col("arrival_time") if "arrival_time" in messages.columns else F.current_timestamp()
-    seq = (F.col("seq") if "seq" in messages.columns
-           else F.col("offset") * F.lit(partitions) + F.col("partition"))
-    return numbered.select(F.lit(topic).alias("topic"), "partition", "offset",
-                           arrival.alias("arrival_time"), seq.cast("bigint").alias("seq"), "value")
+    return numbered.select(F.lit(topic).alias("topic"), "partition", F.col("offset").cast("bigint").alias("offset"),
+                           arrival.alias("arrival_time"), F.col("seq").cast("bigint").alias("seq"), "value")
 
 
 def end_offsets(spark: SparkSession, path: str) -> DataFrame | None:
@@ -69,11 +84,8 @@ def write_topic(spark: SparkSession, messages: DataFrame, path: str, topic: str,
                 mode: str = "append") -> None:
     """Append (or overwrite with) messages to the topic table stored at ``path``."""
     start = end_offsets(spark, path) if mode == "append" else None
-    rows = assign_coordinates(messages, topic, partitions, order, start_offsets=start)
-    if start is not None:
-        # Cut the lineage to the stored table before appending to it.
-        rows = rows.checkpoint(eager=True)
-    rows.write.mode(mode).parquet(path)
+    stored = 0 if start is None else start.agg(F.sum("next_offset")).first()[0] or 0
+    assign_coordinates(messages, topic, partitions, order, start, first_seq=stored).write.mode(mode).parquet(path)
 
 
 def write_topic_batch(spark: SparkSession, messages: DataFrame, path: str, topic: str, batch_id: int,
@@ -81,12 +93,12 @@ def write_topic_batch(spark: SparkSession, messages: DataFrame, path: str, topic
     """Write one micro-batch of messages to a topic table, idempotently.
 
     The batch goes to its own ``batch_id=<b>`` folder (overwritten on replay)
-    and its offsets start at ``b * 2**32`` in every partition, so batches never
+    and its offsets start at ``b * 2**40`` in every partition, so batches never
     collide and a replayed batch lands at the same coordinates.
     """
     start = spark.range(partitions).select(F.col("id").cast("int").alias("partition"),
-                                           F.lit(batch_id << 32).cast("bigint").alias("next_offset"))
-    rows = assign_coordinates(messages, topic, partitions, order, start_offsets=start)
+                                           F.lit(batch_id << BATCH_BITS).cast("bigint").alias("next_offset"))
+    rows = assign_coordinates(messages, topic, partitions, order, start, first_seq=batch_id << BATCH_BITS)
     rows.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 

@@ -19,7 +19,7 @@ from marketlens.sinks.topic_writer import to_result_json, write_topic_batch
 from marketlens.sinks.workspace import Workspace
 from marketlens.sources.topic_log import dedup_records
 from marketlens.tables import read_stream
-from marketlens.streaming.runner import drain, start_batches
+from marketlens.streaming.runner import ObservedCount, drain, start_batches
 from marketlens.streaming.state import read_batch_outputs, write_batch_output
 from marketlens.streaming.windowed_average import LateAwareWindowedMean, WindowedMeanState
 
@@ -148,17 +148,12 @@ def stream_late_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late.select("partition", "offset", "symbol", "timestamp", "watermark", "windows_missed")
 
 
-def observed_total(query, name: str, metric: str) -> int:
-    """Sum of an observed metric over the progress reports of a finished query."""
-    total = 0
-    for progress in query.recentProgress:
-        observed = getattr(progress, "observedMetrics", None)
-        if observed is None and isinstance(progress, dict):
-            observed = progress.get("observedMetrics")
-        row = (observed or {}).get(name)
-        if row is not None:
-            total += int(row[metric])
-    return total
+def stream_late_quotes_15_1(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quotes the streaming 15/1 average drops as late, with the first and last window they missed."""
+    ws = Workspace.new(spark, "stream_late_quotes_15_1")
+    late = run_price_streams(spark, tables_dir, (15,), ws)[15].late(spark)
+    return late.select("partition", "offset", "symbol", "timestamp", "watermark", "windows_missed",
+                       "first_missed_start", "last_missed_start")
 
 
 def stream_observe(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,10 +164,10 @@ def stream_observe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     ws = Workspace.new(spark, "stream_observe")
     handler = PriceAverageBatches(spark, ws, 5, topic=PRICE_TOPICS[5])
-    query = start_batches(quote_stream(spark, tables_dir, observe=True), handler,
-                          ws.checkpoint("price_ma_5_1"))
-    drain([query])
-    input_rows = observed_total(query, "quote_input", "input_rows")
+    with ObservedCount(spark, "quote_input", "input_rows") as landed_rows:
+        query = start_batches(quote_stream(spark, tables_dir, observe=True), handler, ws.checkpoint("price_ma_5_1"))
+        drain([query])
+        input_rows = landed_rows.total(query)
     per_batch = read_batch_outputs(spark, handler.state.metrics)
     totals = per_batch.groupBy("metric").agg(F.sum("value").cast("bigint").alias("value"))
     landed = spark.createDataFrame([("input_rows", input_rows)], "metric string, value bigint")

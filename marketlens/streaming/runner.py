@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 
 def start_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
@@ -36,6 +37,51 @@ def start_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None],
     return writer.start()
 
 
+class ObservedCount(StreamingQueryListener):
+    """Adds up an observed metric over every micro-batch of a query.
+
+    A query keeps only its latest progress reports; a listener hears of all of them.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, metric: str):
+        self.spark, self.name, self.metric = spark, name, metric
+        self._batches: dict[str, dict[int, int]] = {}
+        self._ended: set[str] = set()
+        self._changed = threading.Condition()
+
+    def __enter__(self) -> "ObservedCount":
+        self.spark.streams.addListener(self)
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.spark.streams.removeListener(self)
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        row = event.progress.observedMetrics.get(self.name)
+        if row is not None:
+            with self._changed:
+                self._batches.setdefault(str(event.progress.runId), {})[event.progress.batchId] = row[self.metric]
+
+    def onQueryTerminated(self, event) -> None:
+        with self._changed:
+            self._ended.add(str(event.runId))
+            self._changed.notify_all()
+
+    def total(self, query: StreamingQuery, timeout: float = 60.0) -> int:
+        """The total of a query that has ended; its last reports arrive a moment later."""
+        run = str(query.runId)
+        with self._changed:
+            if not self._changed.wait_for(lambda: run in self._ended, timeout):
+                raise TimeoutError(f"no end of query run {run} reported within {timeout} seconds")
+            return sum(self._batches.get(run, {}).values())
+
+
 def drain(queries: list[StreamingQuery]) -> None:
     """Wait until every available-now query has processed its input and stopped."""
     for q in queries:

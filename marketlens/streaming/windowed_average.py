@@ -119,7 +119,9 @@ class LateAwareWindowedMean:
                         .persist())
             late = (expanded.where("_late")
                     .groupBy("partition", "offset", key, time, "watermark")
-                    .agg(F.count_distinct("window_start").cast("int").alias("windows_missed")))
+                    .agg(F.count_distinct("window_start").cast("int").alias("windows_missed"),
+                         F.min("window_start").alias("first_missed_start"),
+                         F.max("window_start").alias("last_missed_start")))
             # Counts ride along with the writes as observed metrics: no extra jobs.
             late_seen = Observation("late")
             write_batch_output(late.observe(late_seen, F.sum("windows_missed").alias("pairs")),

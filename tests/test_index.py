@@ -65,3 +65,9 @@ def test_document_index_compaction_keeps_the_newest(spark, tmp_path):
     index.write_batch(IX.documents(topic_rows(spark, "tweets", [(2, '{"v":3}'), (4, '{"v":4}')])), 1)
     got = {r.doc_id: r.source for r in index.current().collect()}
     assert got == {"tweets+0+1": '{"v":1}', "tweets+0+2": '{"v":3}', "tweets+0+4": '{"v":4}'}
+
+
+def test_long_numbers_with_a_fraction_are_floats(spark):
+    stored = spark.createDataFrame([
+        ("1", "i", '{"a":12345678901234567890.0,"b":12345678901234567890,"c":1234567890123456789}', BASE, 1)], INDEX_DOCUMENTS_SCHEMA)
+    assert {r.field: r.types for r in IX.field_types(stored).collect()} == {"a": "float", "b": "integer", "c": "integer"}

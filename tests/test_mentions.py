@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 from marketlens.operators import mentions as M
+from marketlens.plans import sentiment_jobs
 
-from .helpers import topic_rows
+from .helpers import tables_folder, topic_rows, watchlist
 
 WATCH = ["AAPL", "MSFT", "FB", "TSLA", "AAPL"]
 
@@ -46,3 +49,11 @@ def test_invalid_mentions_and_silent_drops(spark):
 def test_valid_mentions_are_typed(spark):
     got = M.valid_mentions(records(spark, [msg("$TSLA", timestamp_ms="+1704067200123")])).collect()
     assert [(r.symbol, r.sentiment, r.timestamp) for r in got] == [("TSLA", 0.75, 1704067200123)]
+
+
+def test_fail_fast_job_writes_earlier_windows_then_stops(spark):
+    # Made-up messages for the test; the third is deliberately broken.
+    rows = topic_rows(spark, "tweets-sentiment", [msg("$TSLA"), "{bad", "{bad TSLA", msg("$TSLA")])
+    folder = tables_folder(spark, {"scored_tweet_log": rows, "watchlist": watchlist(spark, ["TSLA"])})
+    with pytest.raises(sentiment_jobs.InvalidMentionError, match="offset 2"):
+        sentiment_jobs.run_sentiment_job_fail_fast(spark, folder)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 from marketlens.operators.positions import pending_records, resume_positions, unconsumed_counts
+from marketlens.plans import quote_jobs, topic_jobs
+from marketlens.sinks.workspace import Workspace
 from marketlens.tables import CONSUMER_OFFSETS_SCHEMA
 
 T0 = dt.datetime(2026, 3, 3)
@@ -32,3 +34,22 @@ def test_pending_and_unconsumed(spark):
     got = {(r.group_id, r.partition): (r.resume_offset, r.pending) for r in unconsumed_counts(records, c).collect()}
     assert got == {("g", 0): (15, 5), ("g", 1): (25, 0), ("g", 2): (None, 10),
                    ("h", 0): (0, 10), ("h", 1): (None, 10), ("h", 2): (None, 10)}
+
+
+def test_a_second_scorer_run_reads_nothing(spark, sf_tiny):
+    ws = Workspace.new(spark, "scorer-test")
+    first = {r.partition: r for r in topic_jobs.scorer_catch_up(spark, sf_tiny, ws=ws).collect()}
+    second = {r.partition: r for r in topic_jobs.scorer_catch_up(spark, sf_tiny, ws=ws).collect()}
+    assert sum(r.records_read for r in first.values()) > 0
+    for partition, r in second.items():
+        assert (r.records_read, r.scored) == (0, 0)
+        assert r.resume_offset == r.committed_offset == first[partition].committed_offset
+
+
+def test_a_repeated_partials_run_replaces_its_own(spark, sf_tiny, tmp_path):
+    store = str(tmp_path / "partials")
+    once = quote_jobs.minute_partials(spark, sf_tiny, store, run="a").agg({"n": "sum", "*": "count"}).first()
+    again = quote_jobs.minute_partials(spark, sf_tiny, store, run="a").agg({"n": "sum", "*": "count"}).first()
+    both = quote_jobs.minute_partials(spark, sf_tiny, store, run="b").agg({"n": "sum", "*": "count"}).first()
+    assert again == once
+    assert (both["count(1)"], both["sum(n)"]) == (once["count(1)"], 2 * once["sum(n)"])

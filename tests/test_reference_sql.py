@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from marketlens.plans import application, index_jobs, poll_jobs, position_jobs, quote_jobs, sentiment_jobs, topic_jobs, tweet_jobs
+from marketlens.plans import (application, index_jobs, market_jobs, poll_jobs, position_jobs, quote_jobs, sentiment_jobs,
+                              topic_jobs, tweet_jobs)
 from marketlens.streaming import quote_streams, sentiment_streams
 from marketlens.reference_sql import REFERENCE_SQL
 
@@ -57,6 +58,13 @@ QUERIES = {
     "scorer_resume": topic_jobs.scorer_resume,
     "quote_response_rejects": poll_jobs.quote_response_rejects,
     "poll_price_ma_5_1": poll_jobs.poll_price_ma_5_1,
+    "mention_fail_fast": sentiment_jobs.mention_fail_fast,
+    "scored_topic_compact": sentiment_jobs.scored_topic_compact,
+    "price_ma_corrections": quote_jobs.price_ma_corrections,
+    "index_purge_deleted": index_jobs.index_purge_deleted,
+    "scorer_catch_up": topic_jobs.scorer_catch_up,
+    "stream_late_quotes_15_1": quote_streams.stream_late_quotes_15_1,
+    "sentiment_price_correlation": market_jobs.sentiment_price_correlation,
     "tweet_sentiment_ma_15_1_standin": application.tweet_sentiment_ma_15_1_standin,
 }
 
