@@ -27,7 +27,7 @@ from marketlens.llm.rolling_hash import PrefixHash
 
 # Bytes of a repeat, and of the shorter stretch whose hash decides which suffix is sampled.
 REPEAT = 200
-SAMPLE = 32
+SAMPLE = 100
 # Low bits of a sampled hash that give way to its position.
 POSITION_BITS = 28
 
