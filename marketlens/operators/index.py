@@ -69,8 +69,8 @@ def load_errors(records: DataFrame) -> DataFrame:
 def upsert(index: DataFrame, docs: DataFrame) -> DataFrame:
     """The index after loading ``docs``: new ids added, existing ids replaced.
 
-    Only the ids of the loaded documents travel to the anti join with the
-    stored index; the stored documents themselves are never reshuffled twice.
+    The stored documents meet only the ids of the loaded ones. Unless those are
+    few enough to broadcast, the stored documents are shuffled once.
     """
     kept = index.select(*INDEX_COLUMNS).join(docs.select("doc_id"), "doc_id", "left_anti")
     return kept.unionByName(docs.select(*INDEX_COLUMNS))
