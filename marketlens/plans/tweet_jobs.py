@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.sentiment import normalized_sentiment
 from marketlens.operators import tweets as TW
-from marketlens.operators.scoring import DEFAULT_MODEL, SentimentModel, StandinModel
+from marketlens.operators.scoring import DEFAULT_MODEL, SentimentModel, StandinModel, with_prediction
 from marketlens.sinks.topic_writer import write_topic
 from marketlens.sinks.workspace import Workspace
 from marketlens.sources.topic_log import read_topic
@@ -32,29 +32,32 @@ def tweet_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_tweets(fields: DataFrame, model: SentimentModel = DEFAULT_MODEL) -> DataFrame:
     """Add label, score, sentiment and the enriched message ``scored_value`` to scoreable tweets."""
-    scored = (fields.where(F.col("reason").isNull())
-              .withColumn("_pred", model.predict(F.col("text")))
-              .withColumn("label", F.col("_pred.label"))
-              .withColumn("score", F.col("_pred.score"))
-              .withColumn("sentiment", normalized_sentiment(F.col("label"), F.col("score"))))
-    return (scored.withColumn("scored_value", TW.enrich_with_sentiment(F.col("_doc"), F.col("sentiment")))
-            .drop("_pred"))
+    scored = with_prediction(fields.where(F.col("reason").isNull()), model).withColumn(
+        "sentiment", normalized_sentiment(F.col("label"), F.col("score")))
+    return scored.withColumn("scored_value", TW.enrich_with_sentiment(F.col("_doc"), F.col("sentiment")))
+
+
+def tweet_predictions(spark: SparkSession, tables_dir: str, model: SentimentModel) -> DataFrame:
+    """Label, confidence and sentiment of each scoreable record.
+
+    Copies are removed after scoring: only the narrow result is shuffled, not
+    the messages.
+    """
+    fields = TW.with_tweet_fields(read_topic(spark, tables_dir, TWEETS_TABLE).select("partition", "offset", "value"))
+    scored = with_prediction(fields.where(F.col("reason").isNull()).select("partition", "offset", "text"), model)
+    return (scored.select("partition", "offset", "label", "score").dropDuplicates(["partition", "offset"])
+            .withColumn("sentiment", normalized_sentiment(F.col("label"), F.col("score"))))
 
 
 def sentiment_classify(spark: SparkSession, tables_dir: str,
                        model: SentimentModel = DEFAULT_MODEL) -> DataFrame:
     """Top label and confidence of the model for each scoreable tweet."""
-    fields = TW.with_tweet_fields(tweet_records(spark, tables_dir).select("partition", "offset", "value"))
-    pred = fields.where(F.col("reason").isNull()).withColumn("_pred", model.predict(F.col("text")))
-    return pred.select("partition", "offset", F.col("_pred.label").alias("label"),
-                       F.col("_pred.score").alias("score"))
+    return tweet_predictions(spark, tables_dir, model).drop("sentiment")
 
 
 def sentiment_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label, confidence and the rescaled sentiment under the fixed stand-in model."""
-    fields = TW.with_tweet_fields(tweet_records(spark, tables_dir).select("partition", "offset", "value"))
-    scored = score_tweets(fields, StandinModel())
-    return scored.select("partition", "offset", "label", "score", "sentiment")
+    return tweet_predictions(spark, tables_dir, StandinModel())
 
 
 def sentiment_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,17 +102,17 @@ def tweet_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def track_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tweets whose text mentions a watchlist symbol as a whole term, any case."""
     symbols = watchlist_symbols(spark, tables_dir)
-    fields = TW.with_tweet_fields(tweet_records(spark, tables_dir).select("partition", "offset", "value"))
-    return TW.intake_filter(fields, symbols, language=None).select("partition", "offset", "value")
+    fields = TW.with_tweet_fields(read_topic(spark, tables_dir, TWEETS_TABLE).select("partition", "offset", "value"))
+    # Filter first: only kept messages are shuffled to remove copies.
+    return TW.intake_filter(fields, symbols, language=None).select("partition", "offset", "value").distinct()
 
 
 def lang_filter(spark: SparkSession, tables_dir: str, language: str | None = "en") -> DataFrame:
     """Tweets whose top-level lang is the given language; ``None`` keeps all records."""
-    records = tweet_records(spark, tables_dir).select("partition", "offset", "value")
-    if language is None:
-        return records
-    fields = TW.with_tweet_fields(records)
-    return fields.where(TW.lang_is(F.col("lang"), language)).select("partition", "offset", "value")
+    rows = read_topic(spark, tables_dir, TWEETS_TABLE).select("partition", "offset", "value")
+    if language is not None:
+        rows = TW.with_tweet_fields(rows).where(TW.lang_is(F.col("lang"), language)).select("partition", "offset", "value")
+    return rows.distinct()
 
 
 def ingest_tweets(spark: SparkSession, raw: DataFrame, symbols: list[str],

@@ -6,12 +6,14 @@ import json
 import math
 import re
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from marketlens.functions.sentiment import STANDIN_WEIGHTS, normalized_sentiment, standin_prediction
 from marketlens.functions import json as J
-from marketlens.operators.scoring import BatchModel
+from marketlens.operators.scoring import BatchModel, train_pipeline, with_prediction
 from marketlens.operators.tweets import enrich_with_sentiment
+from marketlens.plans import model_jobs, tweet_jobs
 
 
 def test_normalized_sentiment(spark):
@@ -69,3 +71,23 @@ def test_enrichment_keeps_every_other_field(spark):
     df = J.with_parsed(spark.createDataFrame([(original,)], "value string"), "value")
     out = df.select(enrich_with_sentiment(F.col("_doc"), F.lit(0.25)).alias("v")).first().v
     assert json.loads(out) == {**json.loads(original), "sentiment": 0.25}
+
+
+def test_trained_model_agrees_with_the_labels_it_learned_from(spark, sf_small):
+    got = model_jobs.sentiment_model_train(spark, sf_small)
+    want = tweet_jobs.sentiment_normalize(spark, sf_small).select("partition", "offset", F.col("label").alias("want"))
+    both = got.join(want, ["partition", "offset"])
+    assert got.count() == want.count() == both.count()
+    assert both.agg(F.avg((F.col("label") == F.col("want")).cast("int"))).first()[0] >= 0.9
+    assert got.where(~F.col("score").between(0.5, 1)).count() == 0
+
+
+def test_saved_pipeline_scores_like_the_trained_one(spark, tmp_path):
+    # Made-up texts.
+    texts = spark.createDataFrame([("up we go",), ("down we go",)] * 20, "text string")
+    trained = train_pipeline(texts.withColumn("label", F.when(F.col("text").startswith("up"), "POSITIVE").otherwise("NEGATIVE")))
+    trained.write().save(f"file://{tmp_path}/model")
+    loaded = PipelineModel.load(f"file://{tmp_path}/model")
+    rows = with_prediction(texts, loaded).collect()
+    assert rows == with_prediction(texts, trained).collect()
+    assert all(r.label == ("POSITIVE" if r.text.startswith("up") else "NEGATIVE") for r in rows)
