@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from marketlens.llm.common import importable_on_workers
 
 # The dictionary of a language is filled from a sample of its documents: this
-# many bytes in all, at most so many characters from each of them.
+# many bytes in all, a passage of at most so many characters from each of them.
 DICTIONARY_BYTES = 64_000
 PIECE_CHARS = 1_500
 # Documents sampled per language; several times what fills a dictionary of short texts.
@@ -49,8 +49,9 @@ def learn_dictionaries(labelled: DataFrame, text_col: str = "text", lang_col: st
     """A dictionary of raw text for each language value, the most frequent language first.
 
     The dictionaries come from a bounded sample of the labelled documents that
-    follows the hash of the texts, whatever the order of the rows. Rows without
-    a text or a language teach nothing.
+    follows the hash of the texts, whatever the order of the rows; the hash also
+    decides where in a long text its passage lies. Rows without a text or a
+    language teach nothing.
     """
     importable_on_workers(labelled.sparkSession)
     known = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).filter(
@@ -61,10 +62,11 @@ def learn_dictionaries(labelled: DataFrame, text_col: str = "text", lang_col: st
     # Keep the share of each language's rows that gives about SAMPLED_DOCUMENTS of them.
     share = F.create_map(*[F.lit(x) for row in counts for x in (row["lang"], SAMPLED_DOCUMENTS / row["count"])])
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
+    start = F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.lit(1), F.length("text") - PIECE_CHARS + 1)).cast("int") + 1
     pieces: dict[str, list[tuple[int, str]]] = {row["lang"]: [] for row in counts}
     for row in (known.filter(place < share[F.col("lang")])
                 .select("lang", F.xxhash64("text").alias("place"),
-                        only_words(F.substring("text", 1, PIECE_CHARS)).alias("piece"))
+                        only_words(F.substring("text", start, PIECE_CHARS)).alias("piece"))
                 .distinct().collect()):
         pieces[row["lang"]].append((row["place"], row["piece"]))
     filled = {lang: " ".join(p for _, p in sorted(found)).encode()[:DICTIONARY_BYTES] for lang, found in pieces.items()}
