@@ -12,6 +12,7 @@ Two different tests are in use, and both are kept on purpose:
 
 from __future__ import annotations
 
+import json
 import re
 
 from pyspark.sql import Column
@@ -20,15 +21,21 @@ from pyspark.sql import functions as F
 # Characters that may not touch a tracked term: letters, digits, underscore.
 _TERM_CHAR = r"[\p{L}\p{N}_]"
 
+# Up to so many symbols are written out as one expression each; code generated for more would not compile.
+WRITTEN_OUT = 500
+
 
 def mentioned_symbols(value: Column, symbols: list[str]) -> Column:
     """Array of the watchlist entries found in ``value``; one element per watchlist row.
 
-    One substring search per watchlist row, written out as plain expressions
-    so the whole test stays inside generated code.
+    One substring search per watchlist row. Those of a list of usual size are
+    written out as plain expressions, so the whole test stays inside generated
+    code; a longer list is searched as one literal array.
     """
     if not symbols:
         return F.array().cast("array<string>")
+    if len(symbols) > WRITTEN_OUT:
+        return F.filter(F.from_json(F.lit(json.dumps(symbols)), "array<string>"), lambda s: F.contains(value, s))
     hits = [F.when(F.instr(value, F.lit(s)) > 0, F.lit(s)) for s in symbols]
     return F.array_compact(F.array(*hits))
 

@@ -1,9 +1,8 @@
 """The configured watchlist of ticker symbols.
 
-The watchlist is configuration, not data: it has a fixed, small size. Jobs
-embed it in their plans as a literal array (kept in list order, duplicates
-included, because a symbol listed twice yields two mentions). The size is
-checked before it is embedded so a wrong input cannot flood every task.
+The watchlist is configuration, not data: someone chose its symbols, and it
+does not grow with the feeds. Jobs embed it in their plans as a literal array
+(duplicates included, because a symbol listed twice yields two mentions).
 """
 
 from __future__ import annotations
@@ -12,8 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.tables import read_table
 
-MAX_WATCHLIST = 10_000
-
 
 def watchlist_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "watchlist")
@@ -23,7 +20,4 @@ def watchlist_symbols(spark: SparkSession, tables_dir: str | None = None,
                       table: DataFrame | None = None) -> list[str]:
     """Watchlist symbols as a list, one entry per watchlist row."""
     df = table if table is not None else watchlist_table(spark, tables_dir)
-    rows = df.select("symbol").where("symbol IS NOT NULL").limit(MAX_WATCHLIST + 1).collect()
-    if len(rows) > MAX_WATCHLIST:
-        raise ValueError(f"watchlist has more than {MAX_WATCHLIST} symbols")
-    return sorted(r["symbol"] for r in rows)
+    return sorted(r["symbol"] for r in df.select("symbol").where("symbol IS NOT NULL").collect())

@@ -3,7 +3,8 @@
 The quote log is read as a stream; messages are parsed without state, copies
 of a record are dropped by their coordinates, refused records go
 to a reject table with their reason, and each window length has its own
-``foreachBatch`` handler, checkpoint and state (see ``windowed_average``).
+handler and state (see ``windowed_average``). All lengths share one query, so
+the topic is read and parsed once.
 Closed windows are also written as compact ``{symbol, price, timestamp}``
 messages to the length's output topic.
 """
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.operators import quotes as Q
 from marketlens.operators.windows import SlidingWindows
@@ -26,6 +28,14 @@ from marketlens.streaming.windowed_average import LateAwareWindowedMean, Windowe
 WATERMARK_DELAY_SECONDS = 30
 PRICE_TOPICS = {5: "stock-quotes-ma-5-1", 15: "stock-quotes-ma-15-1"}
 RESULT_COLUMNS = ["symbol", "window_start", "window_end", "price", "timestamp", "n"]
+RESULT_SCHEMA = "symbol string, window_start bigint, window_end bigint, price double, timestamp bigint, n bigint"
+
+
+def quote_records(rows: DataFrame, dedup: bool = True) -> DataFrame:
+    """Typed quote records of a stream of topic rows, whatever its source."""
+    records = dedup_records(rows) if dedup else rows
+    return Q.with_quote_fields(records).select("partition", "offset", "seq", "arrival_time", "value",
+                                               "symbol", "price", "timestamp", "reason")
 
 
 def quote_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None,
@@ -39,13 +49,11 @@ def quote_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: in
     rows = read_stream(spark, tables_dir, "quote_log", max_files_per_trigger)
     if observe:
         rows = rows.observe("quote_input", F.count(F.lit(1)).alias("input_rows"))
-    records = dedup_records(rows) if dedup else rows
-    return Q.with_quote_fields(records).select("partition", "offset", "seq", "arrival_time", "value",
-                                               "symbol", "price", "timestamp", "reason")
+    return quote_records(rows, dedup)
 
 
 class PriceAverageBatches:
-    """``foreachBatch`` handler of one streaming price average."""
+    """Handler of one streaming price average; its micro-batches come persisted (see ``start_batches``)."""
 
     def __init__(self, spark: SparkSession, ws: Workspace, length: int, slide: int = 1,
                  delay_seconds: int = WATERMARK_DELAY_SECONDS, topic: str | None = None):
@@ -56,30 +64,26 @@ class PriceAverageBatches:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            seen = Observation("records")
-            counted = batch.observe(seen, F.count(F.lit(1)).alias("records"), F.count("reason").alias("invalid"))
-            rejects = counted.where(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason")
-            # Each average keeps its own reject table: parallel queries never share a folder.
-            write_batch_output(rejects, self.state.rejects, batch_id)
-            valid = batch.where(F.col("reason").isNull()).select(
-                "partition", "offset", "seq", "symbol", "price", "timestamp")
-            counts = self.mean.process(valid, batch_id)
-            metrics = [("records", seen.get["records"]), ("invalid_records", seen.get["invalid"]),
-                       ("late_drops", counts["late_drops"]), ("windows_emitted", counts["windows_emitted"])]
-            write_batch_output(spark.createDataFrame(metrics, "metric string, value bigint").coalesce(1),
-                               self.state.metrics, batch_id)
-            if self.topic is not None and counts["windows_emitted"] > 0:
-                emitted = spark.read.parquet(f"{self.state.output}/batch_id={batch_id}")
-                write_topic_batch(spark, to_result_json(emitted, "price").select("value", "symbol", "window_start"),
-                                  self.ws.topic(self.topic), self.topic, batch_id,
-                                  order=["symbol", "window_start"])
-        finally:
-            batch.unpersist()
+        seen = Observation("records")
+        counted = batch.observe(seen, F.count(F.lit(1)).alias("records"), F.count("reason").alias("invalid"))
+        rejects = counted.where(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason")
+        # Each average keeps its own reject table: parallel queries never share a folder.
+        write_batch_output(rejects, self.state.rejects, batch_id)
+        valid = batch.where(F.col("reason").isNull()).select(
+            "partition", "offset", "seq", "symbol", "price", "timestamp")
+        counts = self.mean.process(valid, batch_id)
+        metrics = [("records", seen.get["records"]), ("invalid_records", seen.get["invalid"]),
+                   ("late_drops", counts["late_drops"]), ("windows_emitted", counts["windows_emitted"])]
+        write_batch_output(spark.createDataFrame(metrics, "metric string, value bigint").coalesce(1),
+                           self.state.metrics, batch_id)
+        if self.topic is not None and counts["windows_emitted"] > 0:
+            emitted = spark.read.parquet(f"{self.state.output}/batch_id={batch_id}")
+            write_topic_batch(spark, to_result_json(emitted, "price").select("value", "symbol", "window_start"),
+                              self.ws.topic(self.topic), self.topic, batch_id,
+                              order=["symbol", "window_start"])
 
     def results(self, spark: SparkSession) -> DataFrame:
-        return read_batch_outputs(spark, self.state.output).select(*RESULT_COLUMNS)
+        return read_batch_outputs(spark, self.state.output, RESULT_SCHEMA).select(*RESULT_COLUMNS)
 
     def late(self, spark: SparkSession) -> DataFrame:
         return read_batch_outputs(spark, self.state.late)
@@ -107,16 +111,24 @@ def spark_watermark_averages(quotes: DataFrame, length: int, slide: int = 1,
                            F.unix_seconds(F.col("window.end")).alias("window_end"), "price", "timestamp", "n")
 
 
+def start_price_averages(spark: SparkSession, quotes: DataFrame, lengths: tuple[int, ...], ws: Workspace,
+                         **trigger) -> tuple[dict[int, PriceAverageBatches], StreamingQuery]:
+    """Start one query over a stream from :func:`quote_stream` or :func:`quote_records` that feeds all lengths."""
+    handlers = {length: PriceAverageBatches(spark, ws, length, topic=PRICE_TOPICS.get(length)) for length in lengths}
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        for handler in handlers.values():
+            handler(batch, batch_id)
+
+    name = "_".join(map(str, lengths))
+    return handlers, start_batches(quotes, process, ws.checkpoint(f"price_ma_{name}_1"), **trigger)
+
+
 def run_price_streams(spark: SparkSession, tables_dir: str, lengths: tuple[int, ...], ws: Workspace,
                       max_files_per_trigger: int | None = None) -> dict[int, PriceAverageBatches]:
-    """Start one available-now query per window length and wait for them to drain."""
-    handlers, queries = {}, []
-    for length in lengths:
-        handler = PriceAverageBatches(spark, ws, length, topic=PRICE_TOPICS.get(length))
-        handlers[length] = handler
-        stream = quote_stream(spark, tables_dir, max_files_per_trigger)
-        queries.append(start_batches(stream, handler, ws.checkpoint(f"price_ma_{length}_1")))
-    drain(queries)
+    """Average the quotes that are there, for all window lengths, and stop."""
+    handlers, query = start_price_averages(spark, quote_stream(spark, tables_dir, max_files_per_trigger), lengths, ws)
+    drain([query])
     return handlers
 
 

@@ -9,6 +9,7 @@ behind the largest ``timestamp_ms`` seen, in epoch milliseconds).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.operators import mentions as M
 from marketlens.operators.windows import MILLIS, SlidingWindows
@@ -24,18 +25,17 @@ from marketlens.tables import read_stream
 WATERMARK_DELAY_MILLIS = 30_000
 SENTIMENT_TOPICS = {15: "symbol-sentiment-ma-15-1", 5: "symbol-sentiment-ma-5-1"}
 RESULT_COLUMNS = ["symbol", "window_start", "window_end", "sentiment", "timestamp", "n"]
+RESULT_SCHEMA = "symbol string, window_start bigint, window_end bigint, sentiment double, timestamp bigint, n bigint"
 
 
-def mention_stream(spark: SparkSession, tables_dir: str, symbols: list[str],
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Distinct mentioning records as a stream: symbols, sentiment, timestamp, reason."""
-    rows = dedup_records(read_stream(spark, tables_dir, "scored_tweet_log", max_files_per_trigger))
-    return M.mentioning_records(rows, symbols, keep=("partition", "offset", "seq", "arrival_time"),
+def mention_stream(rows: DataFrame, symbols: list[str]) -> DataFrame:
+    """Distinct mentioning records of a stream of topic rows: symbols, sentiment, timestamp, reason."""
+    return M.mentioning_records(dedup_records(rows), symbols, keep=("partition", "offset", "seq", "arrival_time"),
                                 dedup=False)
 
 
 class SentimentAverageBatches:
-    """``foreachBatch`` handler of one streaming sentiment average."""
+    """Handler of one streaming sentiment average; its micro-batches come persisted (see ``start_batches``)."""
 
     def __init__(self, ws: Workspace, length: int, slide: int = 1,
                  delay_millis: int = WATERMARK_DELAY_MILLIS, topic: str | None = None):
@@ -47,32 +47,34 @@ class SentimentAverageBatches:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            write_batch_output(M.invalid_mentions(batch), self.state.rejects, batch_id)
-            items = M.valid_mentions(batch).select("partition", "offset", "seq", "symbol", "sentiment", "timestamp")
-            counts = self.mean.process(items, batch_id)
-            if self.topic is not None and counts["windows_emitted"] > 0:
-                emitted = spark.read.parquet(f"{self.state.output}/batch_id={batch_id}")
-                write_topic_batch(spark, to_result_json(emitted, "sentiment").select("value", "symbol", "window_start"),
-                                  self.ws.topic(self.topic), self.topic, batch_id,
-                                  order=["symbol", "window_start"])
-        finally:
-            batch.unpersist()
+        write_batch_output(M.invalid_mentions(batch), self.state.rejects, batch_id)
+        items = M.valid_mentions(batch).select("partition", "offset", "seq", "symbol", "sentiment", "timestamp")
+        counts = self.mean.process(items, batch_id)
+        if self.topic is not None and counts["windows_emitted"] > 0:
+            emitted = spark.read.parquet(f"{self.state.output}/batch_id={batch_id}")
+            write_topic_batch(spark, to_result_json(emitted, "sentiment").select("value", "symbol", "window_start"),
+                              self.ws.topic(self.topic), self.topic, batch_id,
+                              order=["symbol", "window_start"])
 
     def results(self, spark: SparkSession) -> DataFrame:
-        return read_batch_outputs(spark, self.state.output).select(*RESULT_COLUMNS)
+        return read_batch_outputs(spark, self.state.output, RESULT_SCHEMA).select(*RESULT_COLUMNS)
 
     def late(self, spark: SparkSession) -> DataFrame:
         return read_batch_outputs(spark, self.state.late)
 
 
+def start_sentiment_average(rows: DataFrame, symbols: list[str], length: int, ws: Workspace,
+                            **trigger) -> tuple[SentimentAverageBatches, StreamingQuery]:
+    """Start the average over a stream of topic rows, whatever its source."""
+    handler = SentimentAverageBatches(ws, length, topic=SENTIMENT_TOPICS.get(length))
+    return handler, start_batches(mention_stream(rows, symbols), handler, ws.checkpoint(f"sentiment_ma_{length}_1"), **trigger)
+
+
 def run_sentiment_stream(spark: SparkSession, tables_dir: str, length: int, ws: Workspace,
                          max_files_per_trigger: int | None = None) -> SentimentAverageBatches:
-    symbols = watchlist_symbols(spark, tables_dir)
-    handler = SentimentAverageBatches(ws, length, topic=SENTIMENT_TOPICS.get(length))
-    query = start_batches(mention_stream(spark, tables_dir, symbols, max_files_per_trigger), handler,
-                          ws.checkpoint(f"sentiment_ma_{length}_1"))
+    """Average the mentions that are there and stop."""
+    rows = read_stream(spark, tables_dir, "scored_tweet_log", max_files_per_trigger)
+    handler, query = start_sentiment_average(rows, watchlist_symbols(spark, tables_dir), length, ws)
     drain([query])
     return handler
 

@@ -5,9 +5,12 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
+from marketlens.functions.matching import mentioned_symbols
 from marketlens.operators import mentions as M
 from marketlens.plans import sentiment_jobs
+from marketlens.sources.watchlist import watchlist_symbols
 
 from .helpers import tables_folder, topic_rows, watchlist
 
@@ -57,3 +60,13 @@ def test_fail_fast_job_writes_earlier_windows_then_stops(spark):
     folder = tables_folder(spark, {"scored_tweet_log": rows, "watchlist": watchlist(spark, ["TSLA"])})
     with pytest.raises(sentiment_jobs.InvalidMentionError, match="offset 2"):
         sentiment_jobs.run_sentiment_job_fail_fast(spark, folder)
+
+
+def test_long_watchlists_find_the_same_mentions(spark):
+    # Made-up symbols, one of them listed twice.
+    table = watchlist(spark, [f"S{i}X" for i in range(12_000)] + ["S7X"])
+    symbols = watchlist_symbols(spark, table=table)
+    assert len(symbols) == 12_001
+    rows = spark.createDataFrame([("buy S7X and S11999X now",), ("s7x S12000X",), (None,)], "value string")
+    got = [sorted(r[0] or []) for r in rows.select(mentioned_symbols(F.col("value"), symbols)).collect()]
+    assert got == [["S11999X", "S7X", "S7X"], [], []]

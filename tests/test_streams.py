@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from marketlens.operators import quotes as Q
 from marketlens.plans import index_jobs, poll_jobs, tweet_jobs
 from marketlens.sinks.workspace import Workspace
+from marketlens.sources.kafka import as_topic_rows
 from marketlens.streaming import intake_streams, quote_streams
+from marketlens.streaming.average_service import MovingAverageService
 from marketlens.streaming.state import latest_version_below, read_batch_outputs, read_version
 from marketlens.tables import TOPIC_TABLE_SCHEMA, read_table
 
@@ -198,3 +200,36 @@ def test_price_stream_sees_every_record_once_when_log_partitions_land_late(spark
     counted = (handler.results(spark).agg(F.sum("n")).first()[0] or 0) + (open_windows.agg(F.sum("n")).first()[0] or 0)
     assert counted + seen["late_drops"] == 5 * valid
     assert handler.late(spark).count() > 0
+
+
+def test_service_resumes_on_broker_rows_after_a_stop(spark):
+    """The three averages over streams in the broker's row shape, stopped and started again half-way."""
+    root = tempfile.mkdtemp(prefix="run-service-")
+    shape = "topic string, partition int, offset long, timestamp timestamp, value binary"
+    # Made-up scored tweets, and the quotes of the lateness case.
+    tweets = [(seq, json.dumps({"text": "$A up", "sentiment": s, "timestamp_ms": str((T0 + t) * 1000)}))
+              for seq, s, t in [(0, 0.8, 10), (1, 0.9, 70), (2, 0.1, 5000)]]
+    feeds = {"quotes": [(r[0], quote_row(*r)[-1]) for r in HAND_ROWS], "tweets": tweets}
+
+    def land(feed, messages):
+        rows = [(feed, 0, seq, dt.datetime(2024, 1, 1) + dt.timedelta(seconds=seq), value.encode()) for seq, value in messages]
+        spark.createDataFrame(rows, shape).coalesce(1).write.mode("append").parquet(f"{root}/{feed}")
+
+    ws = Workspace.new(spark, "test-service")
+    for part in (slice(0, 2), slice(2, None)):
+        for feed, messages in feeds.items():
+            land(feed, messages[part])
+        quotes, scored = (as_topic_rows(spark.readStream.schema(shape).parquet(f"{root}/{feed}")) for feed in feeds)
+        service = MovingAverageService(spark, quotes, scored, ["A"], ws).start()
+        for query in service.queries:
+            query.processAllAvailable()
+        service.stop()
+    got = defaultdict(dict)
+    for r in service.results().collect():
+        assert (r.symbol, r.window_end) not in got[r.topic]
+        got[r.topic][r.symbol, r.window_end] = (round(r.value, 9), r.n)
+    prices = got["stock-quotes-ma-5-1"]
+    assert prices["A", T0 + 60] == (20.0, 3) and prices["A", T0 + 300] == (40.0, 4) and prices["B", T0 + 360] == (6.0, 2)
+    assert len(prices) == 10 and len(got["stock-quotes-ma-15-1"]) == 30
+    sentiment = got["symbol-sentiment-ma-15-1"]
+    assert sentiment["A", (T0 + 60) * 1000] == (0.8, 1) and sentiment["A", (T0 + 120) * 1000] == (0.85, 2)
