@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.operators import index as IX
 from marketlens.operators import mentions as M
 from marketlens.operators import polls as P
 from marketlens.operators import quotes as Q
@@ -91,7 +92,8 @@ def feeds_to_indexes(spark: SparkSession, tables_dir: str,
                     [spark.read.parquet(ws.topic(t)).select("topic", "partition", "offset", "arrival_time",
                                                             "seq", "value")
                      for t in APPLICATION_TOPICS])
-    return load_index(spark, topics, stored_index(spark, tables_dir), ws)
+    index = stored_index(spark, tables_dir)
+    return load_index(spark, IX.after_stored(topics, index), index, ws)
 
 
 def index_field_types_after_load(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from marketlens.operators import index as IX
 from marketlens.plans import application
+from marketlens.plans.index_jobs import stored_index
+
+from .helpers import topic_rows
 
 
 def test_feeds_reach_all_six_indexes(spark, sf_tiny):
@@ -12,7 +16,18 @@ def test_feeds_reach_all_six_indexes(spark, sf_tiny):
     names = {r.index_name for r in index.select("index_name").distinct().collect()}
     assert {f"{t}-index" for t in application.APPLICATION_TOPICS} <= names
     assert index.groupBy("doc_id").count().where("count > 1").count() == 0
+    stored = stored_index(spark, sf_tiny).select("doc_id", "source")
+    assert stored.exceptAll(index.select("doc_id", "source")).count() == 0
     averages = index.where(F.col("index_name") == "symbol-sentiment-ma-15-1-index")
     assert averages.count() > 0
     keys = {tuple(sorted(r.k)) for r in averages.select(F.json_object_keys("source").alias("k")).collect()}
     assert keys == {("sentiment", "symbol", "timestamp")}
+
+
+def test_new_topics_leave_documents_of_an_earlier_log_alone(spark):
+    stored = spark.createDataFrame([(f"tweets+0+{i}", "tweets-index", '{"old":1}') for i in (1, 4)],
+                                   "doc_id string, index_name string, source string")
+    new = topic_rows(spark, "tweets", ['{"new":1}'] * 3).unionByName(topic_rows(spark, "tweets", ['{"new":1}'], partition=1))
+    loaded = IX.upsert(stored, IX.documents(IX.after_stored(new, stored)))
+    assert sorted(r.doc_id for r in loaded.collect()) == [
+        "tweets+0+1", "tweets+0+4", "tweets+0+5", "tweets+0+6", "tweets+0+7", "tweets+1+0"]
