@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,6 +69,21 @@ def repeated_key_filter(hashes: DataFrame, n_keys: int) -> BitFilter:
     return BitFilter(twice.groupBy("word").agg(F.bit_or(_set_bit(F.col("bit"))).alias("bits")), n_words)
 
 
+def filter_words(keys: BitFilter) -> np.ndarray:
+    """The words of a filter as an array for Python workers."""
+    found, words = keys.table.toArrow(), np.zeros(keys.n_words, "u8")
+    words[found["word"].to_numpy()] = found["bits"].to_numpy().view("u8")
+    return words
+
+
+def possible(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """False only where a key, given as a hash without sign, is surely not in the filter."""
+    first = (hashes >> np.uint64(40)) & np.uint64(63)
+    second = (first + (hashes >> np.uint64(48)) % np.uint64(63) + np.uint64(1)) & np.uint64(63)
+    bits = words[(hashes & np.uint64(len(words) - 1)).astype("i8")]
+    return ((bits >> first) & (bits >> second) & np.uint64(1)).astype(bool)
+
+
 def flag_possible(rows: DataFrame, hashed: Column, keys: BitFilter, flag: str) -> DataFrame:
     """Add a boolean column: false only where the row's key is surely not in the filter."""
     a, b = _bits(hashed)

@@ -5,203 +5,244 @@ where what follows it differs enough from what follows its own suffix. A word
 is predicted by the longest retained suffix of the words before it, smoothed
 with the shorter ones down to the counts of single words.
 
-Counts cover the whole corpus, but only frequent words, contexts and successors
-enter the tree. What is frequent is a share of all words, so the tree has a
-bounded size and fits every worker; the counts of rare words stay in a table
-and are joined to the texts that use them.
+The logarithm of a text's probability is a sum over its word sequences: each
+adds what it changes in the prediction of its last word, and what it leaves to
+shorter contexts when it is a context itself. So the tree is a table of
+sequences and their weights that grows with the corpus. Workers hold the most
+frequent sequences; the others are joined to the texts that use them.
+Sequences are named by 64-bit hashes.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Iterator
-from itertools import repeat
+from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.llm.bit_filter import filter_words, key_filter, possible
 from marketlens.llm.common import importable_on_workers, stored
+from marketlens.llm.rolling_hash import BASE, PrefixHash, mixed
 
 MAX_DEPTH = 2
-# Least shares of all words: of a word that workers hold, a successor, and a context.
-WORD_SHARE, SUCCESSOR_SHARE, CONTEXT_SHARE = 2e-6, 1e-5, 5e-4
+# Least occurrences of a context, and of a word after it that is counted by itself.
+LEAST_CONTEXT, LEAST_SUCCESSOR = 50, 5
 # A context is retained when its successors' divergence from its suffix's, times its count, reaches this many nats.
 LEAST_DIVERGENCE = 20.0
 # Weight of the shorter context's prediction, in occurrences.
 SMOOTHING = 5.0
-# The end of a text is a token of its own; no word holds white space.
-END = b" "
-
-
-def tokens(text: str | None) -> list[bytes]:
-    """The words of a text with A-Z in lower case, and the end, in UTF-8."""
-    # Splitting bytes splits at exactly the six ASCII white-space characters, and lower() changes only A-Z.
-    return (text or "").encode().lower().split() + [END]
-
-
-class SuffixTree:
-    """Frequent words with their counts, and the retained contexts with their successors."""
-
-    def __init__(self, words: list[str], counts: list[int], total: int, distinct: int) -> None:
-        self.words = {word.encode(): i for i, word in enumerate(words)}
-        self.counts = np.array(counts, "f8")
-        self.log_counts = np.log10(self.counts + 1)
-        self.total, self.distinct = total, distinct
-        # A state of depth d is its suffix state and the word before it; state 0 is the empty context.
-        self.state_keys = [np.empty(0, "i8") for _ in range(MAX_DEPTH)]
-        self.state_numbers = [np.empty(0, "i8") for _ in range(MAX_DEPTH)]
-        self.state_counts, self.stored_counts = np.zeros(1), np.zeros(1)
-        self.next_keys, self.next_counts = np.empty(0, "i8"), np.empty(0)
-
-    def _key(self, state: np.ndarray, word: np.ndarray) -> np.ndarray:
-        return state * (len(self.words) + 1) + word
-
-    def ids(self, words: list[bytes]) -> np.ndarray:
-        """Numbers of the words, -1 for rare ones."""
-        return np.fromiter(map(self.words.get, words, repeat(-1)), "i8", len(words))
-
-    def states(self, ids: np.ndarray, depth: int) -> list[np.ndarray]:
-        """For each depth up to ``depth``, the state that each word is met in, -1 for none."""
-        found, last = [], np.zeros(len(ids), "i8")
-        for d in range(1, depth + 1):
-            before = np.concatenate([np.full(min(d, len(ids)), -1), ids[:-d]])
-            at = np.flatnonzero((last >= 0) & (before >= 0))
-            last_d = np.full(len(ids), -1)
-            last_d[at] = _look_up(self.state_keys[d - 1], self.state_numbers[d - 1], self._key(last[at], before[at]), -1)
-            found.append(last_d)
-            last = last_d
-        return found
+# Sequences that every worker holds; the rest are joined.
+HELD_SEQUENCES = 1 << 20
+# Bytes of text that a worker looks at together.
+TOGETHER = 4_000_000
+
+
+@lru_cache(maxsize=1)
+def _hasher() -> PrefixHash:
+    return PrefixHash()
+
+
+def token_keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the tokens of all texts in a row, and the number of tokens in each text.
+
+    Tokens are the words between ASCII white space with A-Z in lower case, and
+    the end of the text, which is a single space.
+    """
+    data = np.frombuffer(b" ".join([*texts, b""]).lower(), "u1")
+    last = np.cumsum([len(t) + 1 for t in texts]) - 1
+    space = (data == 32) | ((data >= 9) & (data <= 13))
+    first, final = ~space, ~space
+    first[1:] &= space[:-1]
+    final[:-1] &= space[1:]
+    first[last] = final[last] = True
+    starts = np.flatnonzero(first)
+    return _hasher().stretches(data, starts, np.flatnonzero(final) + 1), np.diff(np.searchsorted(starts, last), prepend=-1)
+
+
+def joined_keys(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """The hash of a sequence from those of the sequences without its last and without its first word."""
+    return mixed(before * BASE + after)
+
+
+def _longer(keys: np.ndarray) -> np.ndarray:
+    """Hashes of the sequences one word longer that end at the same tokens; the first has no meaning."""
+    return np.concatenate([keys[:1], joined_keys(keys[:-1], keys[1:])])
+
+
+def _places(sizes: np.ndarray) -> np.ndarray:
+    """The place of each token in its text."""
+    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+
 
-    def log_probabilities(self, ids: np.ndarray) -> np.ndarray:
-        """log10 of each word's probability; for rare words, only of what contexts leave to single words."""
-        chance = np.where(ids >= 0, (self.counts[ids] + 1) / (self.total + self.distinct + 1), 1.0)
-        for state in self.states(ids, MAX_DEPTH):
-            at = np.flatnonzero(state >= 0)
-            if len(at):
-                s, w = state[at], ids[at]
-                seen = np.where(w >= 0, _look_up(self.next_keys, self.next_counts, self._key(s, w), 0.0), 0.0)
-                rest = self.state_counts[s] - self.stored_counts[s] + SMOOTHING
-                chance[at] = (seen + rest * chance[at]) / (self.state_counts[s] + SMOOTHING)
-        return np.log10(chance)
-
-    def grow(self, depth: int, found: pd.DataFrame) -> None:
-        """Add the states of one depth from counts of ``state`` (suffix), ``before``, ``word`` and ``n``.
-
-        ``word`` is -1 in the rows that count the context itself.
-        """
-        contexts = found[found["word"] < 0].set_index(["state", "before"])["n"]
-        successors = dict(list(found[found["word"] >= 0].groupby(["state", "before"])))
-        keys, numbers = [], []
-        for (suffix, before), n in contexts.sort_index().items():
-            own = successors.get((suffix, before))
-            if own is None:
-                continue
-            words, seen = own["word"].to_numpy(), own["n"].to_numpy("f8")
-            kept = _look_up(self.next_keys, self.next_counts, self._key(np.full(len(words), suffix), words), 0.0)
-            single = (self.counts[words] + 1) / (self.total + self.distinct + 1)
-            shorter = single if suffix == 0 else (kept + SMOOTHING * single) / (self.state_counts[suffix] + SMOOTHING)
-            if (seen * np.log(seen / n / shorter)).sum() < LEAST_DIVERGENCE:
-                continue
-            number = len(self.state_counts)
-            keys.append(int(self._key(np.int64(suffix), np.int64(before))))
-            numbers.append(number)
-            self.state_counts = np.append(self.state_counts, float(n))
-            self.stored_counts = np.append(self.stored_counts, seen.sum())
-            self.next_keys = np.concatenate([self.next_keys, self._key(np.full(len(words), number), words)])
-            self.next_counts = np.concatenate([self.next_counts, seen])
-        order = np.argsort(keys)
-        self.state_keys[depth - 1], self.state_numbers[depth - 1] = np.array(keys, "i8")[order], np.array(numbers, "i8")[order]
-        order = np.argsort(self.next_keys)
-        self.next_keys, self.next_counts = self.next_keys[order], self.next_counts[order]
-
-
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: float) -> np.ndarray:
-    if not len(keys):
-        return np.full(len(wanted), missing)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, values[at], missing)
+def _portions(texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
+    """Neighbouring texts of a batch, a few megabytes at a time, with the number of the first."""
+    start, portion, size = 0, [], 0
+    for i, text in enumerate(texts):
+        portion.append((text.as_py() or "").encode())
+        size += len(portion[-1])
+        if size >= TOGETHER:
+            yield start, portion
+            start, portion, size = i + 1, [], 0
+    if portion:
+        yield start, portion
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counts: Counter[bytes] = Counter()
-        for text in batch.column(0):
-            counts.update(tokens(text.as_py()))
-        yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()).cast(pa.string()), pa.array(list(counts.values()), pa.int64())],
-                                         names=["word", "n"])
+        for _, texts in _portions(batch.column(0)):
+            keys, n = np.unique(token_keys(texts)[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view("i8")), pa.array(n)], names=["key", "n"])
 
 
-def _count_successors(tree: SuffixTree, depth: int, words_from: float, contexts_from: float) -> Callable:
-    """Counts of what follows each possible context of one depth: its own, and those of frequent successors."""
-    frequent, leading = tree.counts > words_from, tree.counts > contexts_from
-    base = len(tree.words) + 1
-
+def _count_sequences(length: int, shared: Broadcast) -> Callable:
+    """Counts of the sequences of one length whose parts are frequent enough, by those parts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        contexts, frequent = shared.value
         for batch in batches:
-            keys = []
-            for text in batch.column(0):
-                ids = tree.ids(tokens(text.as_py()))
-                suffix = tree.states(ids, depth - 1)[-1] if depth > 1 else np.zeros(len(ids), "i8")
-                before = np.concatenate([np.full(min(depth, len(ids)), -1), ids[:-depth]])
-                at = np.flatnonzero((suffix >= 0) & (before >= 0))
-                at = at[leading[before[at]]]
-                word = np.where((ids[at] >= 0) & frequent[ids[at]], ids[at], -1)
-                context = suffix[at] * base + before[at]
-                keys += [context * base, (context * base + word + 1)[word >= 0]]
-            pairs, n = np.unique(np.concatenate(keys or [np.empty(0, "i8")]), return_counts=True)
-            context, word = pairs // base, pairs % base - 1
-            yield pa.RecordBatch.from_arrays([pa.array(context // base), pa.array(context % base), pa.array(word), pa.array(n)],
-                                             names=["state", "before", "word", "n"])
+            for _, texts in _portions(batch.column(0)):
+                keys, sizes = token_keys(texts)
+                for _ in range(length - 2):
+                    keys = _longer(keys)
+                at = np.flatnonzero(_places(sizes) >= length - 1)
+                at = at[possible(contexts, keys[at - 1])]
+                at = at[possible(frequent, keys[at])]
+                _, one, n = np.unique(joined_keys(keys[at - 1], keys[at]), return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys[at[one] - 1].view("i8")), pa.array(keys[at[one]].view("i8")), pa.array(n)],
+                                                 names=["before", "after", "n"])
 
     return count
 
 
-def learn_tree(texts: DataFrame, vocabulary: DataFrame) -> SuffixTree:
-    """Grow the tree one depth at a time; ``texts`` has one column, ``vocabulary`` counts all its tokens."""
-    size = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.count("*").alias("distinct")).first()
-    total = size["total"]
-    # Fewer than 500,000 words can each have more than this share of all words.
-    known = vocabulary.filter(F.col("n") > WORD_SHARE * total).toPandas().sort_values(["n", "word"], ascending=[False, True])
-    tree = SuffixTree(known["word"].tolist(), known["n"].tolist(), total, size["distinct"])
-    for depth in range(1, MAX_DEPTH + 1):
-        if depth > 1 and not len(tree.state_keys[depth - 2]):
-            break
-        found = (texts.mapInArrow(_count_successors(tree, depth, SUCCESSOR_SHARE * total, CONTEXT_SHARE * total),
-                                  "state long, before long, word long, n long")
-                 .groupBy("state", "before", "word").agg(F.sum("n").alias("n"))
-                 .filter(F.col("n") > F.when(F.col("word") < 0, CONTEXT_SHARE * total).otherwise(SUCCESSOR_SHARE * total)))
-        tree.grow(depth, found.toPandas())
-    return tree
+def _name_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        before, after = (batch.column(i).to_numpy().view("u8") for i in range(2))
+        yield pa.RecordBatch.from_arrays([pa.array(joined_keys(before, after).view("i8")), *batch.columns],
+                                         names=["key", "before", "after", "n"])
+
+
+def _filter_of(keys: DataFrame) -> np.ndarray:
+    return filter_words(key_filter(keys.select("key"), keys.count()))
+
+
+def learn_tree(texts: DataFrame) -> tuple[DataFrame, int]:
+    """The weights of all sequences, and the number of tokens; ``texts`` has one column.
+
+    Returns ``key, n, single, weight``: ``single`` is the logarithm of a word's
+    count plus one and 0 for longer sequences.
+    """
+    words = stored(texts.mapInArrow(_count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "vocabulary")
+    size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.count("*").alias("distinct")).first()
+    floor = size["total"] + size["distinct"] + 1
+    weights = [words.select("key", "n", F.log10(F.col("n") + 1).alias("single"), F.log10(F.col("n") + 1).alias("weight"))]
+    counted = words
+    contexts = words.filter(F.col("n") >= LEAST_CONTEXT)
+    chances = words.filter(F.col("n") >= LEAST_SUCCESSOR).select("key", ((F.col("n") + 1) / floor).alias("chance"))
+    for length in range(2, MAX_DEPTH + 2):
+        shared = texts.sparkSession.sparkContext.broadcast(
+            (_filter_of(counted.filter(F.col("n") >= LEAST_CONTEXT)), _filter_of(counted.filter(F.col("n") >= LEAST_SUCCESSOR))))
+        counted = stored(texts.mapInArrow(_count_sequences(length, shared), "before long, after long, n long")
+                         .groupBy("before", "after").agg(F.sum("n").alias("n")).filter(F.col("n") >= LEAST_SUCCESSOR)
+                         .mapInArrow(_name_sequences, "key long, before long, after long, n long"), "sequences")
+        followed = stored(counted.join(contexts.select(F.col("key").alias("before"), F.col("n").alias("times")), "before")
+                          .join(chances.select(F.col("key").alias("after"), F.col("chance").alias("shorter")), "after"), "successors")
+        states = stored(followed.groupBy("before").agg(
+            F.sum("n").alias("followed"), F.first("times").alias("times"),
+            F.sum(F.col("n") * F.log(F.col("n") / F.col("times") / F.col("shorter"))).alias("divergence"))
+            .filter(F.col("divergence") >= LEAST_DIVERGENCE)
+            .select("before", (F.col("times") - F.col("followed") + SMOOTHING).alias("rest"), "times"), "states")
+        left = F.log10(F.col("rest") / (F.col("times") + SMOOTHING))
+        chance = (F.col("n") + F.col("rest") * F.col("shorter")) / (F.col("times") + SMOOTHING)
+        successors = stored(followed.drop("times").join(states, "before").select(
+            "key", "n", chance.alias("chance"), (F.log10(chance / F.col("shorter")) - left).alias("weight")), "predictions")
+        weights += [successors.select("key", "n", F.lit(0.0).alias("single"), "weight"),
+                    states.select(F.col("before").alias("key"), F.col("times").alias("n"), F.lit(0.0).alias("single"), left.alias("weight"))]
+        chances = successors.select("key", "chance")
+        # A context can be retained only where its suffix is.
+        contexts = counted.filter(F.col("n") >= LEAST_CONTEXT).join(states.select(F.col("before").alias("after")), "after", "left_semi")
+    tree = weights[0]
+    for more in weights[1:]:
+        tree = tree.unionByName(more)
+    return stored(tree.groupBy("key").agg(F.max("n").alias("n"), F.sum("single").alias("single"), F.sum("weight").alias("weight")),
+                  "tree"), size["total"]
+
+
+class HeldSequences:
+    """The sequences that a worker holds, in a hash table with linear probing."""
+
+    def __init__(self, keys: np.ndarray, single: np.ndarray, weight: np.ndarray) -> None:
+        self.bits = max(4, (2 * len(keys)).bit_length())
+        slots = (keys >> np.uint64(64 - self.bits)).astype("i8")
+        order = np.argsort(slots, kind="stable")
+        # Each key takes the first free slot from its own on.
+        at = np.maximum.accumulate(slots[order] - np.arange(len(keys))) + np.arange(len(keys))
+        size = (1 << self.bits) + len(keys) + 1
+        self.keys, self.numbers = np.zeros(size, "u8"), np.full(size, -1, "i4")
+        self.keys[at], self.numbers[at] = keys[order], order
+        # The last entry stands for sequences that are not held.
+        self.single, self.weight = np.append(single, 0.0), np.append(weight, 0.0)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Numbers of the sequences, -1 for those not held."""
+        at = (keys >> np.uint64(64 - self.bits)).astype("i8")
+        found = self.numbers[at]
+        open_ = np.flatnonzero((found >= 0) & (self.keys[at] != keys))
+        while len(open_):
+            at[open_] += 1
+            found[open_] = self.numbers[at[open_]]
+            open_ = open_[(found[open_] >= 0) & (self.keys[at[open_]] != keys[open_])]
+        return found
 
 
 def _score_texts(shared: Broadcast) -> Callable:
+    """Sums over the held sequences of each text, and the keys of its other ones that may have a weight."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree = shared.value
-        floor = float(np.log10(tree.total + tree.distinct + 1))
+        held, others = shared.value
         for batch in batches:
-            rows = []
-            for text in batch.column(1):
-                words = tokens(text.as_py())
-                ids = tree.ids(words)
-                known = ids[ids >= 0]
-                single = float(tree.log_counts[known].sum())
-                rare = Counter([words[i] for i in np.flatnonzero(ids < 0)])
-                rows.append((len(words), len(known), single - len(words) * floor,
-                             float(tree.log_probabilities(ids).sum()) - rare.total() * floor,
-                             [(w.decode(), k) for w, k in rare.items()]))
-            n, known, base, full, rare = zip(*rows) if rows else ((),) * 5
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n, pa.int64()), pa.array(known, pa.int64()), pa.array(base, pa.float64()),
-                 pa.array(full, pa.float64()), pa.array(rare, pa.map_(pa.string(), pa.int64()))],
-                names=["doc_id", "n_tokens", "n_known", "base_score", "score", "rare"])
+            for start, texts in _portions(batch.column(1)):
+                keys, sizes = token_keys(texts)
+                text, places = np.repeat(np.arange(len(texts)), sizes), _places(sizes)
+                at, sums, rest = np.arange(len(keys)), np.zeros((3, len(texts))), []
+                for length in range(1, MAX_DEPTH + 2):
+                    if length > 1:
+                        keys = _longer(keys)
+                        at = at[places[at] >= length - 1]
+                    found = held.find(keys[at])
+                    sums += [np.bincount(text[at], v, len(texts)) for v in (held.single[found] > 0, held.single[found], held.weight[found])]
+                    open_ = found < 0
+                    if length > 1:
+                        open_[open_] = possible(others, keys[at[open_]])
+                    rest.append(at[open_])
+                    rest.append(keys[at[open_]])
+                    # A sequence has a weight only if the one without its first word has.
+                    at = at[(found >= 0) | open_]
+                owner, names = text[np.concatenate(rest[::2])], np.concatenate(rest[1::2])
+                order = np.argsort(owner, kind="stable")
+                ends = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(texts)))])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(start, len(texts)), pa.array(sizes), pa.array(sums[0].astype("i8")), pa.array(sums[1]),
+                     pa.array(sums[2]), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(names[order].view("i8")))],
+                    names=["doc_id", "n_tokens", "n_known", "base_score", "score", "others"])
 
     return score
 
 
+def _held_from(tree: DataFrame) -> int:
+    """The least count of the sequences that workers hold."""
+    # Counts are taken together in steps of a twelfth or so, which leaves few rows to collect.
+    step = F.floor(F.log2("n") * 8)
+    held, least = 0, 1 << 62
+    for row in sorted(tree.groupBy(step.alias("step")).agg(F.count("*").alias("sequences"), F.min("n").alias("n")).collect(), reverse=True):
+        held += row["sequences"]
+        if held > HELD_SEQUENCES:
+            break
+        least = row["n"]
+    return least
+
+
 def score_texts(docs: DataFrame, learned_from: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """log10 probabilities of whole texts under a tree learned from other texts.
 
@@ -211,17 +252,21 @@ def score_texts(docs: DataFrame, learned_from: DataFrame, id_col: str = "doc_id"
     up. Other columns are ignored.
     """
     importable_on_workers(docs.sparkSession)
-    texts = learned_from.select(F.col(text_col).alias("text"))
-    vocabulary = stored(texts.mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
-    tree = learn_tree(texts, vocabulary)
-    shared = docs.sparkSession.sparkContext.broadcast(tree)
+    tree, total = learn_tree(learned_from.select(F.col(text_col).alias("text")))
+    least = _held_from(tree)
+    held = tree.filter(F.col("n") >= least).select("key", "single", "weight").toArrow()
+    others = tree.filter(F.col("n") < least)
+    shared = docs.sparkSession.sparkContext.broadcast((
+        HeldSequences(held["key"].to_numpy().view("u8"), held["single"].to_numpy(), held["weight"].to_numpy()),
+        _filter_of(others.filter("single = 0"))))
+    distinct = tree.filter("single > 0").count()
     scored = stored(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(
-        _score_texts(shared), "doc_id long, n_tokens long, n_known long, base_score double, score double, rare map<string,long>"),
-        "scores")
-    rare = (scored.select("doc_id", F.explode("rare").alias("word", "times"))
-            .join(vocabulary.filter(F.col("n") <= WORD_SHARE * tree.total), "word")
-            .select("doc_id", F.lit(0).cast("long").alias("n_tokens"), F.col("times").alias("n_known"),
-                    (F.col("times") * F.log10(F.col("n") + 1)).alias("base_score")).withColumn("score", F.col("base_score")))
+        _score_texts(shared), "doc_id long, n_tokens long, n_known long, base_score double, score double, others array<long>"), "scores")
+    rest = (scored.select("doc_id", F.explode("others").alias("key")).join(others, "key")
+            .select("doc_id", F.lit(0).cast("long").alias("n_tokens"), (F.col("single") > 0).cast("long").alias("n_known"),
+                    F.col("single").alias("base_score"), F.col("weight").alias("score")))
     sums = [F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")]
-    return scored.drop("rare").unionByName(rare).groupBy("doc_id").agg(*sums).withColumn(
-        "train_tokens", F.lit(tree.total).cast("long"))
+    floor = F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))
+    return (scored.drop("others").unionByName(rest).groupBy("doc_id").agg(*sums)
+            .withColumn("base_score", F.col("base_score") - floor).withColumn("score", F.col("score") - floor)
+            .withColumn("train_tokens", F.lit(total).cast("long")))
