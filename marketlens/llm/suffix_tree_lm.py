@@ -1,6 +1,6 @@
 """Scoring texts with a probabilistic suffix tree over words.
 
-The tree's states are contexts of one or two words. A context is retained
+The tree's states are contexts of one to three words. A context is retained
 where what follows it differs enough from what follows its own suffix. A word
 is predicted by the longest retained suffix of the words before it, smoothed
 with the shorter ones down to the counts of single words.
@@ -28,7 +28,7 @@ from marketlens.llm.bit_filter import filter_words, key_filter, possible
 from marketlens.llm.common import importable_on_workers, stored
 from marketlens.llm.rolling_hash import BASE, PrefixHash, mixed
 
-MAX_DEPTH = 2
+MAX_DEPTH = 3
 # Least occurrences of a context, and of a word after it that is counted by itself.
 LEAST_CONTEXT, LEAST_SUCCESSOR = 50, 5
 # A context is retained when its successors' divergence from its suffix's, times its count, reaches this many nats.
