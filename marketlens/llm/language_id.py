@@ -29,11 +29,15 @@ MAX_LANGUAGES = 200
 LEVEL = 6
 # How a byte of difference between two results counts: odds of two to one.
 ODDS_PER_BYTE = 2.0
-# A text with at least so many bytes of words is rejected when its best
-# language has less than this share of the odds. A shorter one gives too little
-# evidence to be rejected for.
-LEAST_SCORE = 0.4
-LEAST_BYTES = 200
+# A text is rejected when the second-best language needs less than this share
+# more bytes than the best. On held-out documents, under one in a hundred clean
+# ones has so narrow a margin, and most texts made of two languages do.
+LEAST_MARGIN = 0.08
+# The margin stops growing once a text is compressed against its own beginning,
+# so it is taken of at most so many compressed bytes.
+MARGIN_BYTES = 1_500
+# A text with fewer bytes of words gives too little evidence to be rejected for.
+LEAST_BYTES = 60
 UNDETERMINED = "und"
 
 GUESS = T.StructType([T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()),
@@ -90,14 +94,18 @@ class LanguageGuesser:
         sizes = np.array([len(compress(data)) for compress in self._compress])
         best = int(sizes.argmin())
         score = float(1 / (ODDS_PER_BYTE ** np.maximum(sizes[best] - sizes, -1000.0)).sum())
-        return self.names[best], score, score < LEAST_SCORE and len(data) >= LEAST_BYTES
+        margin = np.partition(sizes, 1)[1] - sizes[best] if len(sizes) > 1 else np.inf
+        narrow = margin < LEAST_MARGIN * min(sizes[best], MARGIN_BYTES)
+        return self.names[best], score, bool(narrow and len(data) >= LEAST_BYTES)
 
 
 def guess_language(text: Column, dictionaries: dict[str, bytes]) -> Column:
     """``lang_pred``, ``score`` (0 to 1) and ``rejected`` of whole texts.
 
     A null text and a text without letters are ``und`` with score 0 and
-    rejected, as is any text where no language was learned. Equal sizes go to
+    rejected, as is any text where no language was learned. A text that fits two
+    languages about equally well is rejected too: it mixes them or is in neither.
+    Where only one language was learned there is no margin to judge by. Equal sizes go to
     the language that was most frequent; the score shows the tie.
     """
     @F.arrow_udf(GUESS)
