@@ -42,6 +42,13 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that stay, with all their columns; only possible copies are shuffled."""
-    found = exact_duplicates(docs, id_col, text_col)
-    dropped = stored(found.filter("not kept and doc_id is not null").select(F.col("doc_id").alias(id_col)), "copies")
-    return rows_with_keys(docs, dropped, id_col, dropped.count(), "left_anti")
+    found = stored(exact_duplicates(docs, id_col, text_col).filter("not kept").select("doc_id", "text_sha256"), "copies")
+    dropped = found.filter("doc_id is not null").select(F.col("doc_id").alias(id_col))
+    left = rows_with_keys(docs, dropped, id_col, dropped.count(), "left_anti")
+    # Rows without an id are known by their text.
+    nameless = stored(found.filter("doc_id is null").select(F.col("text_sha256").alias("__text")).distinct(), "copies-without-id")
+    if nameless.isEmpty():
+        return left
+    keyed = left.filter(F.col(id_col).isNull()).withColumn("__text", F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256))
+    return left.filter(F.col(id_col).isNotNull()).unionByName(
+        rows_with_keys(keyed, nameless, "__text", nameless.count(), "left_anti").drop("__text"))
