@@ -121,7 +121,7 @@ def repeated_stretches(texts: DataFrame) -> DataFrame:
                                              F.min(F.struct("id", "start", "size")).alias("one")), "run-kinds")
     whole = join_groups(shared.select("run", "id", "start", "size"), kinds.filter("n > 1").select("run", "n"), "run", "n")
     # Where neighbourhoods of a sample differ, one of each kind shows its suffixes.
-    mixed = (kinds.filter("differ and one.id is not null").select("one.*", (F.col("n") == 1).alias("alone"))
+    mixed = (kinds.filter("differ").select("one.*", (F.col("n") == 1).alias("alone"))
              .groupBy("id").agg(F.collect_list(F.struct("start", "size", "alone")).alias("runs")))
     mixed = stored(mixed, "mixed-runs")
     keys = mixed.select("id")
@@ -138,16 +138,18 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Returns ``doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept_bytes``.
     Stretches are compared as they stand in the input, all their occurrences
     go, and overlapping ones count. A null text is empty. Ids are unique
-    integers; a row without an id counts as an occurrence but loses nothing.
+    integers; rows without an id are compared and cut like all others.
     What is left of a text may start or end within a character.
     """
     importable_on_workers(docs.sparkSession)
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    found = stored(repeated_stretches(texts).filter("id is not null").groupBy("id")
+    # A row without an id goes by the hash of its text; rows that share it have the same passages.
+    doc_id = F.col(id_col).cast("long")
+    texts = docs.select(F.coalesce(doc_id, F.xxhash64(F.col(text_col))).alias("id"), F.col(text_col).alias("text"), doc_id.alias("doc_id"))
+    found = stored(repeated_stretches(texts.select("id", "text")).groupBy("id")
                    .agg(F.collect_list(F.struct("start", "size")).alias("runs")), "repeats")
     keys, n = found.select("id"), found.count()
-    hit = rows_with_keys(texts, keys, "id", n).join(found, "id").select("id", "text", "runs")
-    # A row without an id matches no key; the filter passes it on untouched.
-    rest = rows_with_keys(texts, keys, "id", n, "left_anti").withColumn("runs", F.lit(None).cast(found.schema["runs"].dataType))
+    hit = rows_with_keys(texts, keys, "id", n).join(found, "id").select("doc_id", "text", "runs")
+    rest = rows_with_keys(texts, keys, "id", n, "left_anti").select(
+        "doc_id", "text", F.lit(None).cast(found.schema["runs"].dataType).alias("runs"))
     return hit.unionByName(rest).mapInArrow(
         _cut_out, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_bytes binary")
