@@ -24,8 +24,8 @@ DICTIONARY_BYTES = 64_000
 PIECE_CHARS = 1_500
 # Documents sampled per language; several times what fills a dictionary of short texts.
 SAMPLED_DOCUMENTS = 400
-# Every worker holds the dictionaries of at most this many languages, the most frequent ones.
-MAX_LANGUAGES = 200
+# Every worker holds the dictionaries of all languages, of so many bytes together; many languages have smaller ones.
+ALL_DICTIONARIES_BYTES = 12_800_000
 LEVEL = 6
 # How a byte of difference between two results counts: odds of two to one.
 ODDS_PER_BYTE = 2.0
@@ -60,43 +60,43 @@ def learn_dictionaries(labelled: DataFrame, text_col: str = "text", lang_col: st
     importable_on_workers(labelled.sparkSession)
     known = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).filter(
         "text is not null and lang is not null")
-    counts = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
+    counts = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
     if not counts:
         return {}
-    # Keep the share of each language's rows that gives about SAMPLED_DOCUMENTS of them.
-    share = F.create_map(*[F.lit(x) for row in counts for x in (row["lang"], SAMPLED_DOCUMENTS / row["count"])])
+    size = min(DICTIONARY_BYTES, ALL_DICTIONARIES_BYTES // len(counts))
+    # Keep the share of each language's rows that gives about so many of them; a few at least, as a share can miss them all.
+    sampled = max(20, SAMPLED_DOCUMENTS * size // DICTIONARY_BYTES)
+    shares = labelled.sparkSession.createDataFrame([(row["lang"], sampled / row["count"]) for row in counts], "lang string, share double")
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
     start = F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.lit(1), F.length("text") - PIECE_CHARS + 1)).cast("int") + 1
     pieces: dict[str, list[tuple[int, str]]] = {row["lang"]: [] for row in counts}
-    for row in (known.filter(place < share[F.col("lang")])
+    for row in (known.join(F.broadcast(shares), "lang").filter(place < F.col("share"))
                 .select("lang", F.xxhash64("text").alias("place"),
                         only_words(F.substring("text", start, PIECE_CHARS)).alias("piece"))
                 .distinct().collect()):
         pieces[row["lang"]].append((row["place"], row["piece"]))
-    filled = {lang: " ".join(p for _, p in sorted(found)).encode()[:DICTIONARY_BYTES] for lang, found in pieces.items()}
+    filled = {lang: " ".join(p for _, p in sorted(found)).encode()[:size] for lang, found in pieces.items()}
     return {lang: words for lang, words in filled.items() if words}
 
 
-class LanguageGuesser:
-    """One compressor per dictionary."""
+def guess_all(texts: list[str | None], dictionaries: dict[str, bytes]) -> list[tuple[str, float, bool]]:
+    """For each text the best language, its share of the odds, and whether the margin is too narrow."""
+    data, names = [(t or "").encode() for t in texts], list(dictionaries)
+    sizes = np.empty((len(data), len(names)), "i4")
+    # One compressor at a time: each takes far more memory than its dictionary.
+    for i, words in enumerate(dictionaries.values()):
+        compress = zstandard.ZstdCompressor(level=LEVEL, write_content_size=False, dict_data=zstandard.ZstdCompressionDict(
+            words, dict_type=zstandard.DICT_TYPE_RAWCONTENT)).compress
+        sizes[:, i] = [len(compress(d)) if d else 0 for d in data]
+    return [_judge(names, row, len(d)) if d and names else (UNDETERMINED, 0.0, True) for d, row in zip(data, sizes)]
 
-    def __init__(self, dictionaries: dict[str, bytes]) -> None:
-        self.names = list(dictionaries)
-        self._compress = [
-            zstandard.ZstdCompressor(level=LEVEL, write_content_size=False, dict_data=zstandard.ZstdCompressionDict(
-                words, dict_type=zstandard.DICT_TYPE_RAWCONTENT)).compress for words in dictionaries.values()]
 
-    def guess(self, words: str | None) -> tuple[str, float, bool]:
-        """The best language, its share of the odds, and whether the margin is too narrow."""
-        if not words or not self.names:
-            return UNDETERMINED, 0.0, True
-        data = words.encode()
-        sizes = np.array([len(compress(data)) for compress in self._compress])
-        best = int(sizes.argmin())
-        score = float(1 / (ODDS_PER_BYTE ** np.maximum(sizes[best] - sizes, -1000.0)).sum())
-        margin = np.partition(sizes, 1)[1] - sizes[best] if len(sizes) > 1 else np.inf
-        narrow = margin < LEAST_MARGIN * min(sizes[best], MARGIN_BYTES)
-        return self.names[best], score, bool(narrow and len(data) >= LEAST_BYTES)
+def _judge(names: list[str], sizes: np.ndarray, n_bytes: int) -> tuple[str, float, bool]:
+    best = int(sizes.argmin())
+    score = float(1 / (ODDS_PER_BYTE ** np.maximum(sizes[best] - sizes, -1000.0)).sum())
+    margin = np.partition(sizes, 1)[1] - sizes[best] if len(sizes) > 1 else np.inf
+    narrow = margin < LEAST_MARGIN * min(sizes[best], MARGIN_BYTES)
+    return names[best], score, bool(narrow and n_bytes >= LEAST_BYTES)
 
 
 def guess_language(text: Column, dictionaries: dict[str, bytes]) -> Column:
@@ -110,8 +110,7 @@ def guess_language(text: Column, dictionaries: dict[str, bytes]) -> Column:
     """
     @F.arrow_udf(GUESS)
     def guess(texts: pa.Array) -> pa.Array:
-        guesser = LanguageGuesser(dictionaries)
-        names, scores, rejected = zip(*[guesser.guess(t.as_py()) for t in texts]) if len(texts) else ((), (), ())
+        names, scores, rejected = zip(*guess_all(texts.to_pylist(), dictionaries)) if len(texts) else ((), (), ())
         return pa.StructArray.from_arrays(
             [pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(rejected, pa.bool_())],
             names=["lang_pred", "score", "rejected"])
