@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import (bpe, chat_views, exact_dedup, language_id, mixing, near_dedup, quality_model,
+from marketlens.llm import (bpe, chat_views, exact_dedup, language_id, license_scan, mixing, near_dedup, quality_model,
                             quality_rules, repeated_passages, suffix_tree_lm)
 from marketlens.llm.common import WORD, in_fold
 from marketlens.tables import table_path
@@ -93,3 +93,8 @@ def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the passages that occur more than once."""
     return repeated_passages.remove_repeats(documents(spark, tables_dir)).drop("kept_bytes")
+
+
+def named_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that every document names."""
+    return license_scan.scan_licenses(documents(spark, tables_dir))
