@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import (bpe, chat_views, exact_dedup, language_id, license_scan, mixing, near_dedup, quality_model,
-                            quality_rules, repeated_passages, suffix_tree_lm)
+from marketlens.llm import (bpe, chat_views, exact_dedup, language_id, lexical_search, license_scan, mixing, near_dedup,
+                            quality_model, quality_rules, repeated_passages, suffix_tree_lm)
 from marketlens.llm.common import WORD, in_fold
 from marketlens.tables import table_path
 
@@ -98,3 +98,8 @@ def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def named_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licences that every document names."""
     return license_scan.scan_licenses(documents(spark, tables_dir))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.best_documents(documents(spark, tables_dir), spark.read.parquet(table_path(tables_dir, "benchmark")))
