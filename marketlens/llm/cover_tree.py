@@ -14,18 +14,12 @@ from dataclasses import dataclass
 
 import numpy as np
 
-LEAF_ROWS = 64
+# Visiting a node costs about as much as comparing a few hundred rows, so smaller nodes are not split off.
+LEAF_ROWS = 512
 # Radii shrink by this factor from one level to the next.
 SHRINK = 0.7
 
 
-def inner_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Exact integer products of the rows of ``a`` with ``b`` (64 bits)."""
-    if a.size and b.size and float(np.abs(a).max()) * float(np.abs(b).max()) * a.shape[1] < 2 ** 53:
-        return (a.astype("f8") @ b.astype("f8").T).astype("i8")  # all sums are whole numbers that doubles hold
-    return a @ b.T
-
-
 @dataclass
 class Window:
     """What one search wants: the ``k`` best rows with ``low <= score <= high``, of the query's label or of others."""
@@ -41,7 +35,10 @@ class CoverTree:
 
     def __init__(self, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray):
         lengths = (vectors.astype("f8") ** 2).sum(axis=1)
-        lifted = np.column_stack([vectors, np.sqrt(np.maximum(lengths.max(initial=0) - lengths, 0))])
+        longest = lengths.max(initial=0)
+        lifted = np.column_stack([vectors, np.sqrt(np.maximum(longest - lengths, 0))])
+        # All lifted vectors have this squared length; distances are exact to the rounding error.
+        self._longest, self._rounding = longest, 1e-6 * (1 + float(np.sqrt(longest)))
         self.order: list[np.ndarray] = []
         self.centres: list[int] = []
         self.radii: list[float] = []
@@ -53,26 +50,37 @@ class CoverTree:
             self._add(np.arange(len(ids)), lifted)
         order = np.concatenate(self.order) if self.order else np.zeros(0, "i8")
         self.ids, self.labels, self.vectors = ids[order], labels[order], vectors[order]
-        self.centre_vectors = vectors[self.centres]
+        # Doubles are multiplied many times faster than integers.
+        self.doubles = self.vectors.astype("f8")
+        self._largest = float(np.abs(self.doubles).max(initial=0))
+        # Every centre is the first row of its node, so its place is looked up in tree order.
+        place = np.empty(len(order), "i8")
+        place[order] = np.arange(len(order))
+        self.centre_rows = place[self.centres]
         self.radius = np.array(self.radii)
 
+    def _distances(self, lifted: np.ndarray, centre: np.ndarray) -> np.ndarray:
+        return np.sqrt(np.maximum(2 * (self._longest - lifted @ centre), 0))
+
     def _add(self, rows: np.ndarray, lifted: np.ndarray) -> int:
         """Add the node of these rows, around the first of them, and all nodes below; return its number."""
-        far = np.sqrt(((lifted[rows] - lifted[rows[0]]) ** 2).sum(axis=1))
-        node, radius = len(self.centres), float(far.max())
+        points = lifted[rows]
+        node, radius = len(self.centres), float(self._distances(points, points[0]).max())
         self.centres.append(int(rows[0]))
-        self.radii.append(radius * (1 + 1e-9) + 1e-6)  # room for rounding
+        self.radii.append(radius + self._rounding)
         self.own.append((0, 0))
         self.children.append(np.zeros(0, "i8"))
         parts, single = [], []
-        if len(rows) <= LEAF_ROWS or radius == 0:
+        if len(rows) <= LEAF_ROWS or radius <= self._rounding:
             single = [rows]
         else:
-            left = rows
-            while len(left):
-                near = ((lifted[left] - lifted[left[0]]) ** 2).sum(axis=1) <= (radius * SHRINK) ** 2
-                (parts if near.sum() > LEAF_ROWS // 8 else single).append(left[near])
-                left = left[~near]
+            left = np.ones(len(rows), bool)
+            for first in range(len(rows)):
+                if left[first]:
+                    near = left & (self._distances(points, points[first]) <= radius * SHRINK)
+                    near[first] = True
+                    (parts if near.sum() > LEAF_ROWS // 4 else single).append(rows[near])
+                    left &= ~near
         if single:
             own = np.concatenate(single)
             self.own[node] = (self._placed, self._placed + len(own))
@@ -92,9 +100,13 @@ class CoverTree:
         if not len(self.ids):
             return best
         floors, length = [w.low for w in windows], float(np.sqrt((query.astype("f8") ** 2).sum()))
+        ceiling = max(w.high for w in windows)
+        # Within this bound doubles hold every partial sum of whole numbers.
+        exact = self._largest * float(np.abs(query).max(initial=0)) * len(query) < 2 ** 53
+        rows, factor = (self.doubles, query.astype("f8")) if exact else (self.vectors, query)
 
         def bounds(nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            at, slack = inner_products(self.centre_vectors[nodes], query[None])[:, 0], self.radius[nodes] * length + 1
+            at, slack = rows[self.centre_rows[nodes]] @ factor, self.radius[nodes] * length + 1
             return at - slack, at + slack
 
         low, high = bounds(np.zeros(1, "i8"))
@@ -107,12 +119,14 @@ class CoverTree:
                 continue
             first, last = self.own[node]
             if last > first:
-                scores = inner_products(self.vectors[first:last], query[None])[:, 0]
-                same, other = self.labels[first:last] == query_label, self.ids[first:last] != query_id
+                scores = rows[first:last] @ factor
+                near = np.flatnonzero((scores >= min(floors)) & (scores <= ceiling))
+                scores, ids = scores[near].astype("i8"), self.ids[first:last][near]
+                same, other = self.labels[first:last][near] == query_label, ids != query_id
                 for i, w in enumerate(windows):
-                    hit = np.flatnonzero((scores >= floors[i]) & (scores <= w.high) & (same == w.same_label) & other)
-                    if len(hit):
-                        best[i] = top_rows(np.append(best[i][0], self.ids[first:last][hit]), np.append(best[i][1], scores[hit]), w.k)
+                    hit = (scores >= floors[i]) & (scores <= w.high) & (same == w.same_label) & other
+                    if hit.any():
+                        best[i] = top_rows(np.append(best[i][0], ids[hit]), np.append(best[i][1], scores[hit]), w.k)
                         if len(best[i][0]) == w.k:
                             floors[i] = int(best[i][1][-1])
             if len(self.children[node]):

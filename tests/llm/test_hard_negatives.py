@@ -64,20 +64,22 @@ def test_tables_without_anchors_or_rows(spark):
     assert H.mine_negatives(one, F.col("id") == 7).collect() == []
 
 
-def test_tree_skips_nodes_outside_the_window(monkeypatch):
-    """Searches in clustered vectors look at few rows and still find the best."""
+def test_tree_skips_nodes_outside_the_window():
+    """A search in clustered vectors looks at few rows and still finds the best."""
     rng = np.random.default_rng(1)
-    vectors = np.floor(256 * (np.repeat(rng.normal(size=(20, 16)), 100, axis=0) + rng.normal(size=(2000, 16)) * .01)).astype("i8")
-    tree = CoverTree(np.arange(2000), np.zeros(2000, "i8"), vectors)
-    looked_at = []
-    from marketlens.llm import cover_tree
-    plain = cover_tree.inner_products
-    monkeypatch.setattr(cover_tree, "inner_products", lambda a, b: looked_at.append(len(a)) or plain(a, b))
+    vectors = np.floor(256 * (np.repeat(rng.normal(size=(20, 16)), 300, axis=0) + rng.normal(size=(6000, 16)) * .01)).astype("i8")
+    tree, looked_at = CoverTree(np.arange(6000), np.zeros(6000, "i8"), vectors), []
+
+    class Counted(np.ndarray):
+        def __matmul__(self, other):
+            looked_at.append(len(self))
+            return np.asarray(self) @ other
+
+    tree.doubles = tree.doubles.view(Counted)
     [(ids, scores)] = tree.search(vectors[5], 5, 0, [Window(H.LOWEST, H.HIGHEST, 5, True)])
-    every = vectors @ vectors[5]
-    expected = sorted((-s, i) for i, s in enumerate(every.tolist()) if i != 5)[:5]
+    expected = sorted((-s, i) for i, s in enumerate((vectors @ vectors[5]).tolist()) if i != 5)[:5]
     assert list(zip((-scores).tolist(), ids.tolist())) == expected
-    assert sum(looked_at) < 700
+    assert sum(looked_at) < 2000
 
 
 def test_products_beyond_doubles_are_exact():
