@@ -33,10 +33,13 @@ from marketlens.llm.common import importable_on_workers
 NO_MERGE = np.iinfo("int64").max
 # Bytes from which a word is merged with a heap; shorter ones are scanned in rows of these widths.
 WIDTHS = (8, 16, 32, 64)
-# Words remembered per worker; at the limit the memory starts afresh.
-REMEMBERED = 400_000
+# Bytes of memory for remembered words per worker, and what a word takes besides its characters; before the
+# limit is passed, the memory starts afresh.
+REMEMBERED_BYTES, WORD_BYTES = 64_000_000, 220
+# Words merged side by side.
+MERGED_TOGETHER = 8_192
 # Texts encoded together: this many characters at least, or one text.
-BATCH_CHARS = 4_000_000
+BATCH_CHARS = 1_000_000
 # Beyond these letters and symbols, Unicode versions differ on letters and cases, so the tokenizers library decides.
 OTHER_SCRIPTS = re.compile(r"[^\x00-\u052f\u2010-\u2060\u20a0-\u20bf\U0001f300-\U0001faff]")
 
@@ -69,6 +72,7 @@ class WordBpe:
         for name, i in names.items():
             self._names[i] = name
         self._words: dict[str, bytes] = {}
+        self._held = 0
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Merge ranks of pairs of parts; -1 stands for no part."""
@@ -146,14 +150,21 @@ class WordBpe:
         for word, its in data.items():
             by_width.setdefault(next((x for x in WIDTHS if len(its) <= x), 0), []).append(word)
         for width, group in by_width.items():
-            packed = [data[word] for word in group]
-            self._words.update(zip(group, self._merge_rows(packed, width) if width else map(self._merge_long, packed)))
+            for i in range(0, len(group), MERGED_TOGETHER):
+                some = group[i:i + MERGED_TOGETHER]
+                packed = [data[word] for word in some]
+                self._words.update(zip(some, self._merge_rows(packed, width) if width else map(self._merge_long, packed)))
 
     def _encode_batch(self, texts: list[str]) -> list[bytes]:
         found = [self._cut_words(text) for text in texts]
-        if len(self._words) > REMEMBERED:
+        used = {w for words in found for w in words}
+        new = used.difference(self._words)
+        size = _held_bytes(new)
+        if self._held + size > REMEMBERED_BYTES:
             self._words.clear()
-        self._learn(list({w for words in found for w in words}.difference(self._words)))
+            new, self._held, size = used, 0, _held_bytes(used)
+        self._held += size
+        self._learn(list(new))
         get = self._words.__getitem__
         return [b"".join(map(get, words)) for words in found]
 
@@ -184,6 +195,11 @@ class WordBpe:
         return " ".join([names[i] for i in ids])
 
 
+def _held_bytes(words: set[str]) -> int:
+    # Characters, and up to four bytes for the id of each.
+    return sum(map(len, words)) * 5 + WORD_BYTES * len(words)
+
+
 def _byte_names() -> list[str]:
     """The character that stands for each byte in byte-level vocabularies: itself if printable, else the next free one."""
     printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -214,13 +230,29 @@ class BpeColumns:
 
         @F.arrow_udf(T.ArrayType(T.IntegerType()))
         def encode_texts(texts: pa.Array) -> pa.Array:
-            packed = _loaded(vocabulary.value).encode(t or "" for t in texts.to_pylist())
+            packed = _loaded(vocabulary.value).encode(t.as_py() or "" for t in texts)
             ends = np.cumsum([0] + [len(p) // 4 for p in packed], dtype="int32")
             return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), "<i4")))
 
         # Spark would run a deterministic function again for every use of its result.
         return encode_texts.asNondeterministic()(text)
 
+    def round_trip(self, text: Column) -> Column:
+        """``ids``, each as a little-endian unsigned 32-bit integer, and ``decoded``, the text that they stand for.
+
+        Doing both in one function spares a second set of workers with the vocabulary.
+        """
+        vocabulary = self._vocabulary
+
+        @F.arrow_udf(T.StructType([T.StructField("ids", T.BinaryType()), T.StructField("decoded", T.StringType())]))
+        def encode_and_decode(texts: pa.Array) -> pa.Array:
+            words = _loaded(vocabulary.value)
+            packed = words.encode(t.as_py() or "" for t in texts)
+            decoded = (words.decode(np.frombuffer(ids, "<u4").tolist()) for ids in packed)
+            return pa.StructArray.from_arrays([pa.array(packed, pa.binary()), pa.array(decoded, pa.string())], names=["ids", "decoded"])
+
+        return encode_and_decode.asNondeterministic()(text)
+
     def decode(self, ids: Column) -> Column:
         """The text that the ids stand for; no ids give an empty text, null ids null."""
         vocabulary = self._vocabulary
@@ -233,13 +265,6 @@ class BpeColumns:
         return decode_ids(ids)
 
 
-@F.arrow_udf(T.BinaryType())
-def pack_ids(rows: pa.Array) -> pa.Array:
-    """Ids as bytes, each a little-endian unsigned 32-bit integer."""
-    return pa.array((row.values.to_numpy(zero_copy_only=False).astype("<u4").tobytes() if row.is_valid else None
-                     for row in rows), pa.binary())
-
-
 def vocabulary_path(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
     """A vocabulary file in a folder, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -42,10 +42,9 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text that they decode to."""
     columns = bpe.BpeColumns(spark, bpe.vocabulary_path())
-    encoded = documents(spark, tables_dir).select("doc_id", columns.encode(F.col("text")).alias("ids"))
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                          F.sha2(bpe.pack_ids("ids"), 256).alias("ids_sha256"),
-                          F.sha2(columns.decode(F.col("ids")), 256).alias("decoded_sha256"))
+    coded = documents(spark, tables_dir).select("doc_id", columns.round_trip(F.col("text")).alias("coded"))
+    return coded.select("doc_id", (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("coded.ids", 256).alias("ids_sha256"), F.sha2("coded.decoded", 256).alias("decoded_sha256"))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

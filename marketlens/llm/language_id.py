@@ -38,6 +38,8 @@ LEAST_MARGIN = 0.08
 MARGIN_BYTES = 1_500
 # A text with fewer bytes of words gives too little evidence to be rejected for.
 LEAST_BYTES = 60
+# Texts compressed together with one dictionary after another.
+TOGETHER = 500
 UNDETERMINED = "und"
 
 GUESS = T.StructType([T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()),
@@ -110,7 +112,9 @@ def guess_language(text: Column, dictionaries: dict[str, bytes]) -> Column:
     """
     @F.arrow_udf(GUESS)
     def guess(texts: pa.Array) -> pa.Array:
-        names, scores, rejected = zip(*guess_all(texts.to_pylist(), dictionaries)) if len(texts) else ((), (), ())
+        # A few hundred texts at a time keep memory low.
+        judged = [one for i in range(0, len(texts), TOGETHER) for one in guess_all(texts[i:i + TOGETHER].to_pylist(), dictionaries)]
+        names, scores, rejected = zip(*judged) if judged else ((), (), ())
         return pa.StructArray.from_arrays(
             [pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(rejected, pa.bool_())],
             names=["lang_pred", "score", "rejected"])
