@@ -28,7 +28,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlens.llm.common import importable_on_workers
+from marketlens.llm.common import prepare_workers
 
 NO_MERGE = np.iinfo("int64").max
 # Bytes from which a word is merged with a heap; shorter ones are scanned in rows of these widths.
@@ -220,7 +220,7 @@ class BpeColumns:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        importable_on_workers(spark)
+        prepare_workers(spark)
         with open(path, encoding="utf-8") as f:
             self._vocabulary = spark.sparkContext.broadcast(f.read())
 

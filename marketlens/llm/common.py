@@ -14,11 +14,18 @@ from marketlens.session import run_dir
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-def importable_on_workers(spark: SparkSession) -> None:
-    """Let Python workers import this package from the folder where the driver found it."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import this package from the folder where the driver found it, and bound their batches.
+
+    Texts can be long, so rows travel in batches of a few megabytes unless the session says otherwise.
+    """
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, "8m")
     folder, settings = str(Path(__file__).resolve().parents[2]), spark.sparkContext.environment
     known = settings.get("PYTHONPATH", "")
     if folder not in known.split(os.pathsep):

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window as Over
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import importable_on_workers, stored
+from marketlens.llm.common import prepare_workers, stored
 from marketlens.llm.cover_tree import CoverTree, Window
 
 BLOCK_ROWS = 4096
@@ -166,7 +166,7 @@ def mine_negatives(rows: DataFrame, anchors: F.Column, wanted: Negatives = Negat
     row in their range give no result. Other columns are ignored.
     """
     spark = rows.sparkSession
-    importable_on_workers(spark)
+    prepare_workers(spark)
     vectors = stored(_whole_vectors(rows, id_col, label_col, vector_col, scale), "whole-vectors")
     n_blocks = -(-vectors.count() // BLOCK_ROWS)
     blocks = stored(_blocks(vectors.repartition(max(1, n_blocks))), "vector-blocks")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlens.llm.common import importable_on_workers
+from marketlens.llm.common import prepare_workers
 
 # The dictionary of a language is filled from a sample of its documents: this
 # many bytes in all, a passage of at most so many characters from each of them.
@@ -59,7 +59,7 @@ def learn_dictionaries(labelled: DataFrame, text_col: str = "text", lang_col: st
     decides where in a long text its passage lies. Rows without a text or a
     language teach nothing.
     """
-    importable_on_workers(labelled.sparkSession)
+    prepare_workers(labelled.sparkSession)
     known = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).filter(
         "text is not null and lang is not null")
     counts = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()

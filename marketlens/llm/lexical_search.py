@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import importable_on_workers, stored
+from marketlens.llm.common import prepare_workers, stored
 
 # Bytes that part terms (ASCII other than digits and letters) become blanks, A to Z become lower case.
 BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
@@ -252,7 +252,7 @@ def best_documents(docs: DataFrame, items: DataFrame, k: int = 10, doc_id: str =
 
     Items are taken in groups of bounded size, each searched in all documents.
     """
-    importable_on_workers(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     rows = items.select(F.col(item_id).cast("long"), F.col(text_col)).orderBy(item_id).toLocalIterator()
     results = [_search_group(texts, queries, k) for queries in query_groups(map(tuple, rows))]

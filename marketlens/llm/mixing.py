@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import importable_on_workers, stored
+from marketlens.llm.common import prepare_workers, stored
 
 # Documents of a pattern are drawn in this many steps of their hash. A step of a
 # large pattern is a ten-thousandth of it, one of a small pattern a single document.
@@ -126,7 +126,7 @@ def mix_sources(docs: DataFrame, sources: Column, size: Column, weights: Weights
     document without sources is never taken. Documents of the same id, size and
     sources are taken together. Reruns give the same rows.
     """
-    importable_on_workers(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     sized = stored(docs.select(F.col(id_col).alias("doc_id"), sources.alias("source_names"), size.alias("size"))
                    .withColumn("pattern", F.coalesce(F.to_json("source_names"), F.lit("[]")))
                    .withColumn("size_class", F.length(F.bin("size")))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.llm.bit_filter import rows_with_keys
-from marketlens.llm.common import importable_on_workers, join_groups, stored
+from marketlens.llm.common import prepare_workers, join_groups, stored
 from marketlens.llm.components import connected_components
 from marketlens.llm.rolling_hash import PrefixHash, mixed
 
@@ -211,7 +211,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Ids are integers; rows that repeat an id count as one document, and a row
     without an id is kept on its own. Other columns are ignored.
     """
-    importable_on_workers(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     signed = stored(docs.select(F.col(id_col).cast("long").alias("id"), _signatures(F.col(text_col), words_each).alias("s"))
                     .select("id", "s.*"), "signatures")
     # Documents with the same set are one node, named after the smallest id.

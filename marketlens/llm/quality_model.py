@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlens.llm.common import importable_on_workers
+from marketlens.llm.common import prepare_workers
 
 # Labelled documents that the model is fitted to, at most; further ones are left out by the hash of their id.
 MAX_LABELLED = 200_000
@@ -151,7 +151,7 @@ def text_features(texts: pa.Array) -> pa.Array:
 def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   label_col: str = "quality") -> AdditiveModel:
     """Fit the model to the documents that have a label, 0 or 1; null labels and ids teach nothing."""
-    importable_on_workers(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     known = labels.filter(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).select(id_col, F.col(label_col).alias("label"))
     share = min(1.0, MAX_LABELLED / max(1, known.count()))
     # The sample has a known bound, so it can be sent to where the texts are.

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.bit_filter import rows_with_keys
-from marketlens.llm.common import importable_on_workers, join_groups, stored
+from marketlens.llm.common import prepare_workers, join_groups, stored
 from marketlens.llm.rolling_hash import PrefixHash
 
 # Bytes of a repeat, and of the shorter stretch whose hash decides which suffix is sampled.
@@ -141,7 +141,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     integers; rows without an id are compared and cut like all others.
     What is left of a text may start or end within a character.
     """
-    importable_on_workers(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     # A row without an id goes by the hash of its text; rows that share it have the same passages.
     doc_id = F.col(id_col).cast("long")
     texts = docs.select(F.coalesce(doc_id, F.xxhash64(F.col(text_col))).alias("id"), F.col(text_col).alias("text"), doc_id.alias("doc_id"))

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.bit_filter import filter_words, key_filter, possible
-from marketlens.llm.common import importable_on_workers, stored
+from marketlens.llm.common import prepare_workers, stored
 from marketlens.llm.rolling_hash import BASE, PrefixHash, mixed
 
 MAX_DEPTH = 3
@@ -251,7 +251,7 @@ def score_texts(docs: DataFrame, learned_from: DataFrame, id_col: str = "doc_id"
     and has only its end. Ids must be unique: rows that repeat an id are added
     up. Other columns are ignored.
     """
-    importable_on_workers(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     tree, total = learn_tree(learned_from.select(F.col(text_col).alias("text")))
     least = _held_from(tree)
     held = tree.filter(F.col("n") >= least).select("key", "single", "weight").toArrow()
