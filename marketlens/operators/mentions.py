@@ -24,19 +24,25 @@ MENTION_REASONS = ("malformed", "not_object", "missing_field", "wrong_type", "ba
 
 def mentioning_records(rows: DataFrame, symbols: list[str],
                        keep: tuple[str, ...] = ("partition", "offset", "seq"),
-                       key: tuple[str, ...] = ("partition", "offset"), dedup: bool = True) -> DataFrame:
+                       key: tuple[str, ...] = ("partition", "offset"), dedup: bool = True,
+                       others: bool = False) -> DataFrame:
     """One row per record mentioning a symbol: ``keep`` columns, symbols, sentiment, timestamp, reason.
 
     ``symbols`` is the array of matched watchlist rows; sentiment and timestamp
     are NULL and reason is set when the record's mentions are invalid.
-    ``dedup=False`` leaves copies to the caller (streams drop them with state).
+    ``dedup=False`` leaves copies to the caller. With ``others``, records that
+    mention nothing stay too, with no symbols and no reason, so that a stream
+    sees every coordinate.
     """
     found = J.staged(rows, {"symbols": mentioned_symbols(F.col("value"), symbols)})
-    found = J.with_parsed(found.where(F.size("symbols") > 0), "value")
+    mentions = F.size("symbols") > 0
+    # What mentions nothing is never parsed.
+    found = J.with_parsed(found.withColumn("value", F.when(mentions, F.col("value"))) if others else found.where(mentions), "value")
     doc = F.col("_doc")
     sent, ts = J.field(doc, "sentiment"), J.field(doc, "timestamp_ms")
     millis = J.digits_to_bigint(J.as_string(ts))
-    reason = (F.when(doc.isNull(), F.lit("malformed"))
+    reason = (F.when(~mentions, F.lit(None).cast("string"))
+              .when(doc.isNull(), F.lit("malformed"))
               .when(J.value_kind("value", doc) != "object", F.lit("not_object"))
               .when(sent.isNull() | ts.isNull(), F.lit("missing_field"))
               .when(~J.is_json_number(sent) | ~J.is_json_string(ts), F.lit("wrong_type"))

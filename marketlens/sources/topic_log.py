@@ -1,4 +1,4 @@
-"""Topic logs read as batches or streams.
+"""Topic logs.
 
 A topic log may hold a record more than once: a delivery retried by the log
 writer lands the identical row again at the same coordinates. A *record* is
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.tables import read_stream, read_table
+from marketlens.tables import read_table
 
 RECORD_KEY = ["topic", "partition", "offset"]
 
@@ -33,23 +33,6 @@ def distinct_records(rows: DataFrame, key: list[str] | None = None) -> DataFrame
     return rows.distinct()
 
 
-def dedup_records(rows: DataFrame, key: list[str] | None = None) -> DataFrame:
-    """Drop copies of a record from a stream, however far apart they land.
-
-    The coordinates seen so far are the query's state, a few bytes per record
-    on the executors' disks. There is no time limit: files of different log
-    partitions may land hours apart, so no arrival time proves that a record
-    is a copy or that no more copies can come.
-    """
-    return rows.dropDuplicates(key or ["partition", "offset"])
-
-
-def stream_records(spark: SparkSession, tables_dir: str, table: str,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """A topic table as a stream of records (copies dropped)."""
-    return dedup_records(read_stream(spark, tables_dir, table, max_files_per_trigger))
-
-
 def doc_id(topic: F.Column | str = "topic", partition: F.Column | str = "partition",
            offset: F.Column | str = "offset") -> F.Column:
     """Document id of a record: topic, partition and offset joined by '+'."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.sinks.workspace import Workspace
 from marketlens.sources.watchlist import watchlist_symbols
-from marketlens.streaming.quote_streams import PRICE_TOPICS, PriceAverageBatches, quote_records, start_price_averages
+from marketlens.streaming.averages import AverageBatches
+from marketlens.streaming.quote_streams import PRICE_TOPICS, start_price_averages
 from marketlens.streaming.runner import drain
-from marketlens.streaming.sentiment_streams import SENTIMENT_TOPICS, SentimentAverageBatches, start_sentiment_average
+from marketlens.streaming.sentiment_streams import SENTIMENT_TOPICS, start_sentiment_average
 from marketlens.tables import read_stream
 
 PRICE_LENGTHS, SENTIMENT_LENGTH = (5, 15), 15
@@ -26,22 +28,39 @@ class MovingAverageService:
     (``sources.kafka.kafka_topic_stream``). Progress, state and outputs live in
     the workspace: a service started again on it goes on where the last one
     stopped, without loss or repeats.
+
+    ``by_arrival`` takes windows of arrival time: the clock closes them, also
+    while the feeds are idle. ``fail_fast`` ends the service at the first record
+    that it cannot use instead of setting it aside.
     """
 
-    def __init__(self, spark: SparkSession, quotes: DataFrame, scored_tweets: DataFrame, symbols: list[str], ws: Workspace):
+    def __init__(self, spark: SparkSession, quotes: DataFrame, scored_tweets: DataFrame, symbols: list[str], ws: Workspace,
+                 by_arrival: bool = False, fail_fast: bool = False):
         self.spark, self.quotes, self.scored_tweets, self.symbols, self.ws = spark, quotes, scored_tweets, symbols, ws
-        self.prices: dict[int, PriceAverageBatches] = {}
-        self.sentiment: SentimentAverageBatches | None = None
+        self.policy = {"by_arrival": by_arrival, "fail_fast": fail_fast}
+        self.prices: dict[int, AverageBatches] = {}
+        self.sentiment: AverageBatches | None = None
         self.queries: list[StreamingQuery] = []
 
     def start(self, **trigger) -> "MovingAverageService":
         """Run until stopped; ``available_now=True`` processes what is there and ends."""
-        trigger = {"available_now": False} | trigger
-        self.prices, prices = start_price_averages(self.spark, quote_records(self.quotes), PRICE_LENGTHS, self.ws, **trigger)
+        trigger = {"available_now": False} | self.policy | trigger
+        self.prices, prices = start_price_averages(self.quotes, PRICE_LENGTHS, self.ws, **trigger)
         self.sentiment, sentiment = start_sentiment_average(self.scored_tweets, self.symbols, SENTIMENT_LENGTH, self.ws, **trigger)
         self.queries = [prices, sentiment]
         return self
 
+    def await_closed(self, timeout: float = 600.0) -> None:
+        """With windows by arrival: wait until the clock has closed every window of the records that there are."""
+        deadline = time.monotonic() + timeout
+        while not all(handler.mean.all_closed for handler in [*self.prices.values(), self.sentiment]):
+            for query in self.queries:
+                if query.exception() is not None:
+                    raise query.exception()
+            if time.monotonic() > deadline:
+                raise TimeoutError(f"windows still open after {timeout} seconds")
+            time.sleep(0.1)
+
     def stop(self) -> None:
         for query in self.queries:
             query.stop()
@@ -60,3 +79,15 @@ def stream_moving_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
         watchlist_symbols(spark, tables_dir), Workspace.new(spark, "stream_moving_averages")).start(available_now=True)
     drain(service.queries)
     return service.results()
+
+
+def stream_moving_averages_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All three averages by arrival time, from a service that runs until the clock has closed every window."""
+    service = MovingAverageService(
+        spark, read_stream(spark, tables_dir, "quote_log"), read_stream(spark, tables_dir, "scored_tweet_log"),
+        watchlist_symbols(spark, tables_dir), Workspace.new(spark, "stream_moving_averages_arrival"), by_arrival=True).start()
+    try:
+        service.await_closed()
+    finally:
+        service.stop()
+    return service.results()

@@ -1,7 +1,7 @@
 """Streaming intake, relay, scoring and index loading.
 
 Every job reads its input as a stream, drops copies of a record by their
-coordinates, and writes each micro-batch idempotently (``batch_id`` folders, batch-
+coordinates (see ``seen_offsets``), and writes each micro-batch idempotently (``batch_id`` folders, batch-
 based topic offsets), so a stop and restart from the checkpoint neither loses
 nor repeats anything.
 """
@@ -23,9 +23,9 @@ from marketlens.plans.tweet_jobs import score_tweets
 from marketlens.sinks.document_index import DocumentIndex
 from marketlens.sinks.topic_writer import write_topic_batch
 from marketlens.sinks.workspace import Workspace
-from marketlens.sources.topic_log import RECORD_KEY, dedup_records, stream_records
 from marketlens.sources.watchlist import watchlist_symbols
 from marketlens.streaming.runner import drain, start_batches
+from marketlens.streaming.seen_offsets import SeenOffsets
 from marketlens.streaming.state import read_batch_outputs, write_batch_output
 from marketlens.tables import read_stream, read_table
 
@@ -47,22 +47,21 @@ class TweetIntakeBatches:
                           "tweets", batch_id, order=["seq"])
 
 
-def tweet_intake_stream(spark: SparkSession, tables_dir: str, symbols: list[str],
-                        language: str | None = "en", max_files_per_trigger: int | None = None) -> DataFrame:
-    rows = stream_records(spark, tables_dir, "tweet_log", max_files_per_trigger=max_files_per_trigger)
-    return (TW.intake_filter(TW.with_tweet_fields(rows), symbols, language)
-            .select("partition", "offset", "arrival_time", "seq", "value"))
+def start_tweet_intake(rows: DataFrame, symbols: list[str], ws: Workspace, language: str | None = "en", **trigger) -> StreamingQuery:
+    """Take in a stream of raw tweet rows, whatever its source."""
+    def kept(batch: DataFrame) -> DataFrame:
+        # Only what passes the filter is shuffled to drop copies.
+        return (TW.intake_filter(TW.with_tweet_fields(batch), symbols, language)
+                .select("partition", "offset", "arrival_time", "seq", "value").distinct())
+
+    return start_batches(rows, TweetIntakeBatches(ws), ws.checkpoint("tweet_intake"), SeenOffsets(ws.table("tweets_read")), kept, **trigger)
 
 
 def stream_tweet_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming intake of the raw tweet feed into the tweets topic."""
     ws = Workspace.new(spark, "stream_tweet_ingest")
-    symbols = watchlist_symbols(spark, tables_dir)
-    query = start_batches(tweet_intake_stream(spark, tables_dir, symbols), TweetIntakeBatches(ws),
-                          ws.checkpoint("tweet_intake"))
-    drain([query])
-    return read_batch_outputs(spark, ws.table("kept_tweets")).select(
-        "partition", "offset", "arrival_time", "seq", "value")
+    drain([start_tweet_intake(read_stream(spark, tables_dir, "tweet_log"), watchlist_symbols(spark, tables_dir), ws)])
+    return read_batch_outputs(spark, ws.table("kept_tweets"), "partition int, offset bigint, arrival_time timestamp, seq bigint, value string")
 
 
 # ---- quote intake ----------------------------------------------------------
@@ -92,8 +91,8 @@ def stream_quote_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming intake of quote-service responses into the stock-quotes topic."""
     ws = Workspace.new(spark, "stream_quote_ingest")
     symbols = watchlist_symbols(spark, tables_dir)
-    polls = dedup_records(read_stream(spark, tables_dir, "quote_polls"), key=["poll_id"])
-    query = start_batches(polls, QuoteIntakeBatches(ws, symbols), ws.checkpoint("quote_intake"))
+    query = start_batches(read_stream(spark, tables_dir, "quote_polls"), QuoteIntakeBatches(ws, symbols),
+                          ws.checkpoint("quote_intake"), SeenOffsets(ws.table("polls_read"), within=(), number="poll_id"))
     drain([query])
     return read_batch_outputs(spark, ws.table("split_quotes")).select("poll_id", "position", "symbol", "value")
 
@@ -129,8 +128,8 @@ class ScoringBatches:
 def start_scoring(spark: SparkSession, tables_dir: str, ws: Workspace,
                   model: SentimentModel = DEFAULT_MODEL, available_now: bool = True,
                   max_files_per_trigger: int | None = None) -> StreamingQuery:
-    rows = stream_records(spark, tables_dir, "tweet_log", max_files_per_trigger=max_files_per_trigger)
-    return start_batches(rows, ScoringBatches(ws, model), ws.checkpoint("scoring"),
+    rows = read_stream(spark, tables_dir, "tweet_log", max_files_per_trigger)
+    return start_batches(rows, ScoringBatches(ws, model), ws.checkpoint("scoring"), SeenOffsets(ws.table("tweets_scored")),
                          available_now=available_now, processing_time="10 seconds")
 
 
@@ -171,10 +170,9 @@ class FeedRelay:
         return self.ws.topic(self.topic)
 
     def start(self, available_now: bool = True) -> StreamingQuery:
-        rows = stream_records(self.spark, self.tables_dir, self.source_table,
-                              max_files_per_trigger=self.max_files)
-        self.query = start_batches(rows, RelayBatches(self.target, self.topic),
-                                   self.ws.checkpoint(f"relay_{self.topic}"),
+        rows = read_stream(self.spark, self.tables_dir, self.source_table, self.max_files)
+        self.query = start_batches(rows, RelayBatches(self.target, self.topic), self.ws.checkpoint(f"relay_{self.topic}"),
+                                   SeenOffsets(self.ws.table(f"relayed_{self.topic}")),
                                    available_now=available_now, processing_time="10 seconds")
         return self.query
 
@@ -219,9 +217,9 @@ class IndexLoadBatches:
 
 
 def topic_streams(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The topic logs as one stream of records, copies dropped."""
+    """The topic logs as one stream of rows."""
     logs = [read_stream(spark, tables_dir, t, max_files_per_trigger) for t in TOPIC_TABLES]
-    return dedup_records(reduce(DataFrame.unionByName, logs), key=RECORD_KEY)
+    return reduce(DataFrame.unionByName, logs)
 
 
 def stream_index_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -229,6 +227,6 @@ def stream_index_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = Workspace.new(spark, "stream_index_load")
     index = DocumentIndex(spark, ws.table("index"), base=read_table(spark, tables_dir, "index_documents"))
     query = start_batches(topic_streams(spark, tables_dir), IndexLoadBatches(ws, index),
-                          ws.checkpoint("index_load"))
+                          ws.checkpoint("index_load"), SeenOffsets(ws.table("records_loaded"), within=("topic", "partition")))
     drain([query])
     return index.current()

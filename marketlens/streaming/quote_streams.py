@@ -1,101 +1,55 @@
 """Streaming price averages over the stock-quotes topic.
 
-The quote log is read as a stream; messages are parsed without state, copies
-of a record are dropped by their coordinates, refused records go
-to a reject table with their reason, and each window length has its own
-handler and state (see ``windowed_average``). All lengths share one query, so
-the topic is read and parsed once.
-Closed windows are also written as compact ``{symbol, price, timestamp}``
+The quote log is read as a stream and parsed without state; copies of a record
+are dropped by their coordinates, refused records go to a reject table with
+their reason, and each window length has its own handler and state (see
+``averages``). All lengths share one query, so the topic is read and parsed
+once. Closed windows are also written as compact ``{symbol, price, timestamp}``
 messages to the length's output topic.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.operators import quotes as Q
-from marketlens.operators.windows import SlidingWindows
-from marketlens.sinks.topic_writer import to_result_json, write_topic_batch
+from marketlens.operators.windows import SECONDS
 from marketlens.sinks.workspace import Workspace
-from marketlens.sources.topic_log import dedup_records
+from marketlens.sources.clock import with_clock
+from marketlens.streaming.averages import AverageBatches, Feed
+from marketlens.streaming.runner import drain, start_batches
+from marketlens.streaming.seen_offsets import SeenOffsets
+from marketlens.streaming.state import read_batch_outputs
 from marketlens.tables import read_stream
-from marketlens.streaming.runner import ObservedCount, drain, start_batches
-from marketlens.streaming.state import read_batch_outputs, write_batch_output
-from marketlens.streaming.windowed_average import LateAwareWindowedMean, WindowedMeanState
 
-WATERMARK_DELAY_SECONDS = 30
 PRICE_TOPICS = {5: "stock-quotes-ma-5-1", 15: "stock-quotes-ma-15-1"}
-RESULT_COLUMNS = ["symbol", "window_start", "window_end", "price", "timestamp", "n"]
-RESULT_SCHEMA = "symbol string, window_start bigint, window_end bigint, price double, timestamp bigint, n bigint"
+PRICES = Feed("price", SECONDS, PRICE_TOPICS,
+              valid=lambda records: records.where(F.col("reason").isNull()).drop("value", "reason"),
+              refused=lambda records: records.where(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason"))
+RESULT_COLUMNS = PRICES.columns
 
 
-def quote_records(rows: DataFrame, dedup: bool = True) -> DataFrame:
-    """Typed quote records of a stream of topic rows, whatever its source."""
-    records = dedup_records(rows) if dedup else rows
-    return Q.with_quote_fields(records).select("partition", "offset", "seq", "arrival_time", "value",
-                                               "symbol", "price", "timestamp", "reason")
+def quote_records(rows: DataFrame) -> DataFrame:
+    """Typed quote records of a stream of topic rows, whatever its source, with the reason of refused ones.
 
+    Only refused records keep their message.
+    """
+    return Q.with_quote_fields(rows).select("partition", "offset", "seq", "arrival_time", "symbol", "price", "timestamp", "reason",
+                                            F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"))
 
-def quote_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None,
-                 observe: bool = False, dedup: bool = True) -> DataFrame:
-    """Distinct quote records as a stream, with typed fields and the refusal reason.
 
-    With ``observe`` the landed rows (copies included) are counted per
-    micro-batch as the observed metric ``quote_input.input_rows``. With
-    ``dedup=False`` copies are left in, for a log known to hold none.
-    """
-    rows = read_stream(spark, tables_dir, "quote_log", max_files_per_trigger)
-    if observe:
-        rows = rows.observe("quote_input", F.count(F.lit(1)).alias("input_rows"))
-    return quote_records(rows, dedup)
-
-
-class PriceAverageBatches:
-    """Handler of one streaming price average; its micro-batches come persisted (see ``start_batches``)."""
-
-    def __init__(self, spark: SparkSession, ws: Workspace, length: int, slide: int = 1,
-                 delay_seconds: int = WATERMARK_DELAY_SECONDS, topic: str | None = None):
-        self.ws = ws
-        self.topic = topic
-        self.state = WindowedMeanState(ws.table(f"price_ma_{length}_{slide}"))
-        self.mean = LateAwareWindowedMean(SlidingWindows(length, slide), delay_seconds, self.state)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        seen = Observation("records")
-        counted = batch.observe(seen, F.count(F.lit(1)).alias("records"), F.count("reason").alias("invalid"))
-        rejects = counted.where(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason")
-        # Each average keeps its own reject table: parallel queries never share a folder.
-        write_batch_output(rejects, self.state.rejects, batch_id)
-        valid = batch.where(F.col("reason").isNull()).select(
-            "partition", "offset", "seq", "symbol", "price", "timestamp")
-        counts = self.mean.process(valid, batch_id)
-        metrics = [("records", seen.get["records"]), ("invalid_records", seen.get["invalid"]),
-                   ("late_drops", counts["late_drops"]), ("windows_emitted", counts["windows_emitted"])]
-        write_batch_output(spark.createDataFrame(metrics, "metric string, value bigint").coalesce(1),
-                           self.state.metrics, batch_id)
-        if self.topic is not None and counts["windows_emitted"] > 0:
-            emitted = spark.read.parquet(f"{self.state.output}/batch_id={batch_id}")
-            write_topic_batch(spark, to_result_json(emitted, "price").select("value", "symbol", "window_start"),
-                              self.ws.topic(self.topic), self.topic, batch_id,
-                              order=["symbol", "window_start"])
-
-    def results(self, spark: SparkSession) -> DataFrame:
-        return read_batch_outputs(spark, self.state.output, RESULT_SCHEMA).select(*RESULT_COLUMNS)
-
-    def late(self, spark: SparkSession) -> DataFrame:
-        return read_batch_outputs(spark, self.state.late)
+def quote_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The stored quote log as a stream of typed records, copies included."""
+    return quote_records(read_stream(spark, tables_dir, "quote_log", max_files_per_trigger))
 
 
 def spark_watermark_averages(quotes: DataFrame, length: int, slide: int = 1,
                              delay: str = "30 seconds") -> DataFrame:
     """The same averages under Spark's own event-time watermark, for append-mode sinks.
 
-    ``quotes`` is a stream from :func:`quote_stream` without copies
-    (``dedup=False`` on a log that holds none): Spark allows one watermark
-    per query, and this one is on event time. Spark advances the watermark once per micro-batch (not per record), so a
+    ``quotes`` is a stream from :func:`quote_stream` over a log without copies. Spark advances the watermark once per micro-batch (not per record), so a
     late record may still count when it shares a micro-batch with the record
     that would have made it late. Each window is emitted once, when the
     watermark passes its end, and its state is then dropped.
@@ -111,23 +65,28 @@ def spark_watermark_averages(quotes: DataFrame, length: int, slide: int = 1,
                            F.unix_seconds(F.col("window.end")).alias("window_end"), "price", "timestamp", "n")
 
 
-def start_price_averages(spark: SparkSession, quotes: DataFrame, lengths: tuple[int, ...], ws: Workspace,
-                         **trigger) -> tuple[dict[int, PriceAverageBatches], StreamingQuery]:
-    """Start one query over a stream from :func:`quote_stream` or :func:`quote_records` that feeds all lengths."""
-    handlers = {length: PriceAverageBatches(spark, ws, length, topic=PRICE_TOPICS.get(length)) for length in lengths}
+def start_price_averages(quotes: DataFrame, lengths: tuple[int, ...], ws: Workspace, by_arrival: bool = False,
+                         fail_fast: bool = False, **trigger) -> tuple[dict[int, AverageBatches], StreamingQuery]:
+    """Start one query over a stream of stock-quotes topic rows that feeds all lengths."""
+    handlers = {length: AverageBatches(PRICES, ws, length, by_arrival=by_arrival, fail_fast=fail_fast) for length in lengths}
 
     def process(batch: DataFrame, batch_id: int) -> None:
         for handler in handlers.values():
             handler(batch, batch_id)
 
-    name = "_".join(map(str, lengths))
-    return handlers, start_batches(quotes, process, ws.checkpoint(f"price_ma_{name}_1"), **trigger)
+    name = f"price_ma_{'_'.join(map(str, lengths))}_1" + "_arrival" * by_arrival
+    records = quote_records(with_clock(quotes) if by_arrival else quotes)
+    return handlers, start_batches(records, process, ws.checkpoint(name), price_records_seen(ws, name), **trigger)
+
+
+def price_records_seen(ws: Workspace, name: str) -> SeenOffsets:
+    return SeenOffsets(ws.table(f"{name}_input"))
 
 
 def run_price_streams(spark: SparkSession, tables_dir: str, lengths: tuple[int, ...], ws: Workspace,
-                      max_files_per_trigger: int | None = None) -> dict[int, PriceAverageBatches]:
+                      max_files_per_trigger: int | None = None) -> dict[int, AverageBatches]:
     """Average the quotes that are there, for all window lengths, and stop."""
-    handlers, query = start_price_averages(spark, quote_stream(spark, tables_dir, max_files_per_trigger), lengths, ws)
+    handlers, query = start_price_averages(read_stream(spark, tables_dir, "quote_log", max_files_per_trigger), lengths, ws)
     drain([query])
     return handlers
 
@@ -168,19 +127,14 @@ def stream_late_quotes_15_1(spark: SparkSession, tables_dir: str) -> DataFrame:
                        "first_missed_start", "last_missed_start")
 
 
-def stream_observe(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Final totals of the per-batch counts of the streaming 5/1 price job.
+def stream_observe(spark: SparkSession, tables_dir: str, ws: Workspace | None = None) -> DataFrame:
+    """Totals of the streaming 5/1 price job: rows read, records, rejects, late drops and windows emitted.
 
-    Landed rows come from the stream's observed metric; the other counts are
-    written per micro-batch by the handler to its metrics table.
+    The counts are stored per micro-batch, so on an earlier run's workspace
+    they go on from there.
     """
-    ws = Workspace.new(spark, "stream_observe")
-    handler = PriceAverageBatches(spark, ws, 5, topic=PRICE_TOPICS[5])
-    with ObservedCount(spark, "quote_input", "input_rows") as landed_rows:
-        query = start_batches(quote_stream(spark, tables_dir, observe=True), handler, ws.checkpoint("price_ma_5_1"))
-        drain([query])
-        input_rows = landed_rows.total(query)
-    per_batch = read_batch_outputs(spark, handler.state.metrics)
-    totals = per_batch.groupBy("metric").agg(F.sum("value").cast("bigint").alias("value"))
-    landed = spark.createDataFrame([("input_rows", input_rows)], "metric string, value bigint")
+    ws = ws or Workspace.new(spark, "stream_observe")
+    handler = run_price_streams(spark, tables_dir, (5,), ws)[5]
+    totals = read_batch_outputs(spark, handler.state.metrics).groupBy("metric").agg(F.sum("value").cast("bigint").alias("value"))
+    landed = spark.createDataFrame([("input_rows", price_records_seen(ws, "price_ma_5_1").landed_rows(spark))], totals.schema)
     return landed.unionByName(totals)

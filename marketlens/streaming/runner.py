@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from marketlens.streaming.seen_offsets import SeenOffsets
 
 
 def start_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
+                  seen: SeenOffsets, prepare: Callable[[DataFrame], DataFrame] = DataFrame.distinct,
                   name: str | None = None, available_now: bool = True,
                   processing_time: str | None = None) -> StreamingQuery:
-    """Run ``handler`` on every micro-batch of ``stream``, with progress kept at ``checkpoint``.
+    """Run ``handler`` on the new records of every micro-batch, with progress kept at ``checkpoint``.
+
+    Records that ``seen`` knows from earlier batches are dropped. ``prepare``
+    turns the others into what the handler takes and drops copies within the
+    batch, which are identical rows; a job that filters does so there, before
+    anything is shuffled.
 
     ``available_now`` drains what is there and stops; otherwise the query keeps
     running with the given processing-time trigger until it is stopped.
@@ -21,11 +29,20 @@ def start_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None],
         # The batch is computed once and reused by every output the handler
         # writes; batches with no rows (watermark-only batches) write nothing.
         batch = batch.persist()
+        fresh = None
         try:
-            if not batch.isEmpty():
-                handler(batch, batch_id)
+            rows, landed = batch.agg(F.count(F.lit(1)), F.count(seen.number)).first()
+            if rows == 0:
+                return
+            fresh = prepare(seen.unseen(batch, batch_id)).persist()
+            if not fresh.isEmpty():
+                handler(fresh, batch_id)
+            if landed:
+                seen.add(batch, landed, batch_id)
         finally:
-            batch.unpersist()
+            for rows in (fresh, batch):
+                if rows is not None:
+                    rows.unpersist()
 
     writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     if name:
@@ -37,51 +54,6 @@ def start_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None],
     return writer.start()
 
 
-class ObservedCount(StreamingQueryListener):
-    """Adds up an observed metric over every micro-batch of a query.
-
-    A query keeps only its latest progress reports; a listener hears of all of them.
-    """
-
-    def __init__(self, spark: SparkSession, name: str, metric: str):
-        self.spark, self.name, self.metric = spark, name, metric
-        self._batches: dict[str, dict[int, int]] = {}
-        self._ended: set[str] = set()
-        self._changed = threading.Condition()
-
-    def __enter__(self) -> "ObservedCount":
-        self.spark.streams.addListener(self)
-        return self
-
-    def __exit__(self, *_) -> None:
-        self.spark.streams.removeListener(self)
-
-    def onQueryStarted(self, event) -> None:
-        pass
-
-    def onQueryIdle(self, event) -> None:
-        pass
-
-    def onQueryProgress(self, event) -> None:
-        row = event.progress.observedMetrics.get(self.name)
-        if row is not None:
-            with self._changed:
-                self._batches.setdefault(str(event.progress.runId), {})[event.progress.batchId] = row[self.metric]
-
-    def onQueryTerminated(self, event) -> None:
-        with self._changed:
-            self._ended.add(str(event.runId))
-            self._changed.notify_all()
-
-    def total(self, query: StreamingQuery, timeout: float = 60.0) -> int:
-        """The total of a query that has ended; its last reports arrive a moment later."""
-        run = str(query.runId)
-        with self._changed:
-            if not self._changed.wait_for(lambda: run in self._ended, timeout):
-                raise TimeoutError(f"no end of query run {run} reported within {timeout} seconds")
-            return sum(self._batches.get(run, {}).values())
-
-
 def drain(queries: list[StreamingQuery]) -> None:
     """Wait until every available-now query has processed its input and stopped."""
     for q in queries:

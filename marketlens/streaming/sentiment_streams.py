@@ -12,66 +12,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.operators import mentions as M
-from marketlens.operators.windows import MILLIS, SlidingWindows
-from marketlens.sinks.topic_writer import to_result_json, write_topic_batch
+from marketlens.operators.windows import MILLIS
 from marketlens.sinks.workspace import Workspace
-from marketlens.sources.topic_log import dedup_records
+from marketlens.sources.clock import with_clock
 from marketlens.sources.watchlist import watchlist_symbols
+from marketlens.streaming.averages import AverageBatches, Feed
 from marketlens.streaming.runner import drain, start_batches
-from marketlens.streaming.state import read_batch_outputs, write_batch_output
-from marketlens.streaming.windowed_average import LateAwareWindowedMean, WindowedMeanState
+from marketlens.streaming.seen_offsets import SeenOffsets
 from marketlens.tables import read_stream
 
-WATERMARK_DELAY_MILLIS = 30_000
 SENTIMENT_TOPICS = {15: "symbol-sentiment-ma-15-1", 5: "symbol-sentiment-ma-5-1"}
-RESULT_COLUMNS = ["symbol", "window_start", "window_end", "sentiment", "timestamp", "n"]
-RESULT_SCHEMA = "symbol string, window_start bigint, window_end bigint, sentiment double, timestamp bigint, n bigint"
+MENTIONS = Feed("sentiment", MILLIS, SENTIMENT_TOPICS, valid=M.valid_mentions, refused=M.invalid_mentions)
+RESULT_COLUMNS = MENTIONS.columns
 
 
-def mention_stream(rows: DataFrame, symbols: list[str]) -> DataFrame:
-    """Distinct mentioning records of a stream of topic rows: symbols, sentiment, timestamp, reason."""
-    return M.mentioning_records(dedup_records(rows), symbols, keep=("partition", "offset", "seq", "arrival_time"),
-                                dedup=False)
-
-
-class SentimentAverageBatches:
-    """Handler of one streaming sentiment average; its micro-batches come persisted (see ``start_batches``)."""
-
-    def __init__(self, ws: Workspace, length: int, slide: int = 1,
-                 delay_millis: int = WATERMARK_DELAY_MILLIS, topic: str | None = None):
-        self.ws = ws
-        self.topic = topic
-        self.state = WindowedMeanState(ws.table(f"sentiment_ma_{length}_{slide}"))
-        self.mean = LateAwareWindowedMean(SlidingWindows(length, slide, MILLIS), delay_millis,
-                                          self.state, measure="sentiment")
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        write_batch_output(M.invalid_mentions(batch), self.state.rejects, batch_id)
-        items = M.valid_mentions(batch).select("partition", "offset", "seq", "symbol", "sentiment", "timestamp")
-        counts = self.mean.process(items, batch_id)
-        if self.topic is not None and counts["windows_emitted"] > 0:
-            emitted = spark.read.parquet(f"{self.state.output}/batch_id={batch_id}")
-            write_topic_batch(spark, to_result_json(emitted, "sentiment").select("value", "symbol", "window_start"),
-                              self.ws.topic(self.topic), self.topic, batch_id,
-                              order=["symbol", "window_start"])
-
-    def results(self, spark: SparkSession) -> DataFrame:
-        return read_batch_outputs(spark, self.state.output, RESULT_SCHEMA).select(*RESULT_COLUMNS)
-
-    def late(self, spark: SparkSession) -> DataFrame:
-        return read_batch_outputs(spark, self.state.late)
-
-
-def start_sentiment_average(rows: DataFrame, symbols: list[str], length: int, ws: Workspace,
-                            **trigger) -> tuple[SentimentAverageBatches, StreamingQuery]:
-    """Start the average over a stream of topic rows, whatever its source."""
-    handler = SentimentAverageBatches(ws, length, topic=SENTIMENT_TOPICS.get(length))
-    return handler, start_batches(mention_stream(rows, symbols), handler, ws.checkpoint(f"sentiment_ma_{length}_1"), **trigger)
+def start_sentiment_average(rows: DataFrame, symbols: list[str], length: int, ws: Workspace, by_arrival: bool = False,
+                            fail_fast: bool = False, **trigger) -> tuple[AverageBatches, StreamingQuery]:
+    """Start the average over a stream of tweets-sentiment topic rows, whatever its source."""
+    handler = AverageBatches(MENTIONS, ws, length, by_arrival=by_arrival, fail_fast=fail_fast)
+    name = f"sentiment_ma_{length}_1" + "_arrival" * by_arrival
+    # Records without a mention stay in the stream, so that the offsets seen have no gaps.
+    records = M.mentioning_records(with_clock(rows) if by_arrival else rows, symbols,
+                                   keep=("partition", "offset", "seq", "arrival_time"), dedup=False, others=True)
+    return handler, start_batches(records, handler, ws.checkpoint(name), SeenOffsets(ws.table(f"{name}_input")), **trigger)
 
 
 def run_sentiment_stream(spark: SparkSession, tables_dir: str, length: int, ws: Workspace,
-                         max_files_per_trigger: int | None = None) -> SentimentAverageBatches:
+                         max_files_per_trigger: int | None = None) -> AverageBatches:
     """Average the mentions that are there and stop."""
     rows = read_stream(spark, tables_dir, "scored_tweet_log", max_files_per_trigger)
     handler, query = start_sentiment_average(rows, watchlist_symbols(spark, tables_dir), length, ws)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.session import exists, list_dirs
+from marketlens.session import exists, list_dirs, remove_own_folder
 
 
 def latest_version_below(spark: SparkSession, root: str, batch_id: int) -> int | None:
@@ -33,6 +33,31 @@ def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
     return spark.read.parquet(f"{root}/v={version}")
 
 
+class VersionedTable:
+    """One table of a handler's state, with a version per micro-batch.
+
+    Of the versions written through this object only the two newest are kept:
+    a replayed batch needs the one just below it. Versions of an earlier run
+    are never removed.
+    """
+
+    def __init__(self, root: str):
+        self.root = root
+        self._written: list[int] = []
+
+    def below(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        """The newest version below ``batch_id``, or None at the start."""
+        version = latest_version_below(spark, self.root, batch_id)
+        return None if version is None else read_version(spark, self.root, version)
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        write_version(df, self.root, batch_id)
+        if batch_id not in self._written:
+            self._written.append(batch_id)
+        while len(self._written) > 2:
+            remove_own_folder(df.sparkSession, f"{self.root}/v={self._written.pop(0)}")
+
+
 def write_batch_output(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
 

@@ -4,19 +4,24 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import random
 import tempfile
+import time
 from collections import defaultdict
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from marketlens.operators import quotes as Q
-from marketlens.plans import index_jobs, poll_jobs, tweet_jobs
+from marketlens.plans import index_jobs, poll_jobs, quote_jobs, sentiment_jobs, tweet_jobs
 from marketlens.sinks.workspace import Workspace
 from marketlens.sources.kafka import as_topic_rows
-from marketlens.streaming import intake_streams, quote_streams
+from marketlens.streaming import average_service, intake_streams, quote_streams
 from marketlens.streaming.average_service import MovingAverageService
+from marketlens.streaming.seen_offsets import SeenOffsets
 from marketlens.streaming.state import latest_version_below, read_batch_outputs, read_version
-from marketlens.tables import TOPIC_TABLE_SCHEMA, read_table
+from marketlens.tables import TOPIC_TABLE_SCHEMA, read_stream, read_table
 
 from .compare import same_rows
 
@@ -137,7 +142,7 @@ def test_spark_watermark_lags_one_micro_batch(spark):
     root = write_parts(spark, [[quote_row(*r)] for r in HAND_ROWS])
     out = tempfile.mkdtemp(prefix="run-native-")
     averages = quote_streams.spark_watermark_averages(
-        quote_streams.quote_stream(spark, root, 1, dedup=False), 5)
+        quote_streams.quote_stream(spark, root, 1), 5)
     query = (averages.writeStream.outputMode("append").format("parquet")
              .option("path", f"{out}/rows").option("checkpointLocation", f"{out}/cp")
              .trigger(availableNow=True).start())
@@ -202,6 +207,79 @@ def test_price_stream_sees_every_record_once_when_log_partitions_land_late(spark
     assert handler.late(spark).count() > 0
 
 
+def test_arrival_windows_close_by_the_clock_while_the_feeds_are_idle(spark):
+    """Windows of records that just arrived close later, with no record after them and across a restart."""
+    root = tempfile.mkdtemp(prefix="run-clock-")
+    now = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+    start = int(now.timestamp())
+    land = lambda table, rows: spark.createDataFrame(rows, TOPIC_TABLE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/{table}.parquet")
+    quote = lambda seq, price, arrived: (*quote_row(seq, "A", price, seq)[:3], arrived, seq, quote_row(seq, "A", price, seq)[-1])
+    # An old record whose windows are long over, and one whose first window ends at the next full minute.
+    land("quote_log", [quote(0, 10, now - dt.timedelta(hours=1)), quote(1, 30, now)])
+    land("scored_tweet_log", [("tweets-sentiment", 0, 0, now, 0, "no symbol here")])
+
+    def run(until):
+        handlers, query = quote_streams.start_price_averages(
+            read_stream(spark, root, "quote_log"), (5,), ws, by_arrival=True, available_now=False, processing_time="1 second")
+        handlers[5].mean.settle = 1
+        deadline = time.monotonic() + 100
+        while not until(got := {r.window_end: (r.price, r.n) for r in handlers[5].results(spark).collect()}):
+            assert query.exception() is None and time.monotonic() < deadline
+            time.sleep(0.5)
+        query.stop()
+        return got
+
+    ws = Workspace.new(spark, "test-clock")
+    old = {(start - 3600) // 60 * 60 + 60 * k: (10.0, 1) for k in range(1, 6)}
+    assert run(lambda got: len(got) >= 5) in (old, old | {start // 60 * 60 + 60: (30.0, 1)})
+    # Stopped here. The minute ends; a copy of the first record is no news.
+    land("quote_log", [quote(0, 10, now - dt.timedelta(hours=1))])
+    assert run(lambda got: len(got) >= 6) == old | {start // 60 * 60 + 60: (30.0, 1)}
+
+
+def test_arrival_service_equals_the_batch_jobs(spark, sf_small):
+    got = average_service.stream_moving_averages_arrival(spark, sf_small).collect()
+    jobs = [("stock-quotes-ma-5-1", quote_jobs.price_ma_5_1_arrival), ("stock-quotes-ma-15-1", quote_jobs.price_ma_15_1_arrival),
+            ("symbol-sentiment-ma-15-1", sentiment_jobs.sentiment_ma_15_1_arrival)]
+    for topic, job in jobs:
+        ok, why = same_rows([tuple(r)[1:] for r in got if r.topic == topic], [tuple(r) for r in job(spark, sf_small).collect()])
+        assert ok, (topic, why)
+
+
+def test_fail_fast_stream_names_the_record_and_goes_on_after_a_change_of_policy(spark):
+    bad = ("stock-quotes", 3, 7, dt.datetime(2024, 1, 1), 50, "not json")  # made up for the test
+    root = write_parts(spark, [[quote_row(*r) for r in HAND_ROWS[:3]], [bad, *(quote_row(*r) for r in HAND_ROWS[3:])]])
+    ws, quotes = Workspace.new(spark, "test-fail-fast"), lambda: read_stream(spark, root, "quote_log", 1)
+    _, query = quote_streams.start_price_averages(quotes(), (5,), ws, fail_fast=True)
+    with pytest.raises(StreamingQueryException, match="partition 3 offset 7 is malformed"):
+        query.awaitTermination()
+    handlers, query = quote_streams.start_price_averages(quotes(), (5,), ws)
+    query.awaitTermination()
+    got = {(r.symbol, r.window_end - T0): r.n for r in handlers[5].results(spark).collect()}
+    assert len(got) == 10 and got["A", 300] == 4
+    assert [r.offset for r in spark.read.parquet(handlers[5].state.rejects).collect()] == [7]
+
+
+def test_seen_offsets_stay_few_and_lose_nothing(spark):
+    """Batches that overlap, leave gaps and come out of order, against a plain set."""
+    rng, seen = random.Random(4), SeenOffsets(Workspace.new(spark, "test-offsets").table("seen"))
+    far = 1 << 40
+    batches = [[(0, o) for o in range(0, 100)], [(0, o) for o in range(150, 70_000, 1)], [(0, o) for o in range(50, 160)],
+               [(1, far + o) for o in range(10)], [(rng.randrange(2), rng.randrange(200) + rng.choice((0, far))) for _ in range(300)],
+               [(None, None)], [(1, far + o) for o in range(-5, 70_000)]]
+    known = set()
+    for i, rows in enumerate(batches):
+        batch = spark.createDataFrame(rows, "partition int, offset bigint")
+        for _ in range(2):  # a replayed batch finds the same
+            new = {tuple(r) for r in seen.unseen(batch, i).collect()}
+            assert new == {r for r in rows if r not in known}, i
+            seen.add(batch, len(rows), i)
+        known |= {r for r in rows if r[1] is not None}
+    last = seen.ranges.below(spark, len(batches)).collect()
+    covered = {(r["partition"], o) for r in last for o in range(r["first"], r["last"] + 1)}
+    assert covered == known and len(last) == sum((p, o - 1) not in known for p, o in known)
+
+
 def test_service_resumes_on_broker_rows_after_a_stop(spark):
     """The three averages over streams in the broker's row shape, stopped and started again half-way."""
     root = tempfile.mkdtemp(prefix="run-service-")
