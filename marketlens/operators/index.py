@@ -35,10 +35,16 @@ def index_name(topic: Column) -> Column:
 
 
 def route(records: DataFrame) -> DataFrame:
-    """doc_id, index_name, topic, partition, offset and value of each distinct record."""
-    return (records.select("topic", "partition", "offset", "value")
+    """doc_id, index_name, topic, partition, offset and value of each distinct record.
+
+    A record with an ``origin`` is named after it instead of its coordinates:
+    a topic that is made anew from the same feeds then gives the same documents.
+    """
+    keys = [c for c in ("origin",) if c in records.columns]
+    own = F.coalesce(F.concat("topic", F.lit("+"), "origin"), doc_id()) if keys else doc_id()
+    return (records.select("topic", "partition", "offset", "value", *keys)
             .distinct()
-            .select(doc_id().alias("doc_id"), index_name(F.col("topic")).alias("index_name"),
+            .select(own.alias("doc_id"), index_name(F.col("topic")).alias("index_name"),
                     "topic", "partition", "offset", "value"))
 
 
@@ -66,20 +72,6 @@ def load_errors(records: DataFrame) -> DataFrame:
         "topic", "partition", "offset", "value", "reason")
 
 
-def after_stored(records: DataFrame, index: DataFrame) -> DataFrame:
-    """Records of newly written topics, numbered on from the stored documents of their topic and partition.
-
-    A new topic starts at offset 0. An earlier log of that name may have used
-    the same offsets, and its documents must not be taken for these records'.
-    """
-    place = F.split("doc_id", r"\+")
-    ends = (index.select(place[0].alias("topic"), F.get(place, 1).try_cast("int").alias("partition"),
-                         F.get(place, 2).try_cast("bigint").alias("stored"))
-            .groupBy("topic", "partition").agg((F.max("stored") + 1).alias("next")))
-    return (records.join(ends, ["topic", "partition"], "left")
-            .withColumn("offset", F.col("offset") + F.coalesce("next", F.lit(0))).select(records.columns))
-
-
 def upsert(index: DataFrame, docs: DataFrame) -> DataFrame:
     """The index after loading ``docs``: new ids added, existing ids replaced.
 

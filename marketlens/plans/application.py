@@ -12,10 +12,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import index as IX
 from marketlens.operators import mentions as M
 from marketlens.operators import polls as P
 from marketlens.operators import quotes as Q
@@ -26,27 +25,35 @@ from marketlens.plans.index_jobs import all_topics, load_index, stored_index
 from marketlens.plans.poll_jobs import ingest_quotes, poll_price_averages, quote_polls
 from marketlens.plans.quote_jobs import price_averages, quote_rows
 from marketlens.plans.sentiment_jobs import mention_records, sentiment_averages
-from marketlens.plans.tweet_jobs import ingest_tweets, score_tweets, tweet_records
+from marketlens.plans.tweet_jobs import ingest_tweets, score_tweets
 from marketlens.sinks.topic_writer import to_result_json, write_topic
 from marketlens.sinks.workspace import Workspace
+from marketlens.sources.topic_log import read_topic
 from marketlens.sources.watchlist import watchlist_symbols
 
 
+def window_origin() -> Column:
+    """What an average's message was made of: its symbol and window."""
+    return F.concat_ws("+", "symbol", "window_start").alias("origin")
+
+
 def tweet_branch(spark: SparkSession, tables_dir: str, ws: Workspace, symbols: list[str],
                  model: SentimentModel = DEFAULT_MODEL, length: int = 15) -> DataFrame:
     """Intake, scoring, mentions and sentiment averages; writes the three tweet topics."""
-    kept = ws.save(ingest_tweets(spark, tweet_records(spark, tables_dir), symbols), "kept_tweets")
-    write_topic(spark, kept.select("value", "arrival_time", "seq"), ws.topic("tweets"), "tweets",
+    kept = ws.save(ingest_tweets(spark, read_topic(spark, tables_dir, "tweet_log"), symbols), "kept_tweets")
+    source = F.concat_ws("+", "partition", "offset")
+    write_topic(spark, kept.select("value", "arrival_time", "seq", source.alias("origin")), ws.topic("tweets"), "tweets",
                 order=["seq"], mode="overwrite")
     scored = ws.save(score_tweets(TW.with_tweet_fields(kept), model).select(
         "partition", "offset", "arrival_time", "seq", "scored_value", "sentiment"), "scored_tweets")
-    write_topic(spark, scored.select(F.col("scored_value").alias("value"), "arrival_time", "seq"),
+    write_topic(spark, scored.select(F.col("scored_value").alias("value"), "arrival_time", "seq",
+                                     F.concat_ws("+", F.lit("tweets"), source).alias("origin")),
                 ws.topic("tweets-sentiment"), "tweets-sentiment", order=["seq"], mode="overwrite")
     records = M.mentioning_records(scored.select("partition", "offset", "seq", F.col("scored_value").alias("value")),
                                    symbols)
     averages = ws.save(sentiment_averages(M.valid_mentions(records), length), f"sentiment_ma_{length}_1")
     topic = f"symbol-sentiment-ma-{length}-1"
-    write_topic(spark, to_result_json(averages, "sentiment").select("value", "symbol", "window_start"),
+    write_topic(spark, to_result_json(averages, "sentiment").select("value", "symbol", "window_start", window_origin()),
                 ws.topic(topic), topic, order=["symbol", "window_start"], mode="overwrite")
     return averages
 
@@ -67,7 +74,7 @@ def quote_branch(spark: SparkSession, tables_dir: str, ws: Workspace, symbols: l
     for length in (5, 15):
         averages = ws.save(poll_price_averages(elems, length), f"price_ma_{length}_1")
         topic = f"stock-quotes-ma-{length}-1"
-        write_topic(spark, to_result_json(averages, "price").select("value", "symbol", "window_start"),
+        write_topic(spark, to_result_json(averages, "price").select("value", "symbol", "window_start", window_origin()),
                     ws.topic(topic), topic, order=["symbol", "window_start"], mode="overwrite")
         out[length] = averages
     return out
@@ -78,10 +85,12 @@ APPLICATION_TOPICS = ("tweets", "tweets-sentiment", "symbol-sentiment-ma-15-1",
 
 
 def feeds_to_indexes(spark: SparkSession, tables_dir: str,
-                     model: SentimentModel = DEFAULT_MODEL) -> DataFrame:
+                     model: SentimentModel = DEFAULT_MODEL, index: DataFrame | None = None) -> DataFrame:
     """Raw tweets and quote responses through both branches into six indexes.
 
-    Returns the document index after the load.
+    Returns the document index after the load. Documents are named after the
+    tweet, response or window that they come from, so a feed loaded again, on
+    top of the ``index`` of an earlier run, adds none.
     """
     ws = Workspace.new(spark, "feeds_to_indexes")
     symbols = watchlist_symbols(spark, tables_dir)
@@ -90,10 +99,9 @@ def feeds_to_indexes(spark: SparkSession, tables_dir: str,
                  lambda: quote_branch(spark, tables_dir, ws, symbols))
     topics = reduce(DataFrame.unionByName,
                     [spark.read.parquet(ws.topic(t)).select("topic", "partition", "offset", "arrival_time",
-                                                            "seq", "value")
+                                                            "seq", "value", "origin")
                      for t in APPLICATION_TOPICS])
-    index = stored_index(spark, tables_dir)
-    return load_index(spark, IX.after_stored(topics, index), index, ws)
+    return load_index(spark, topics, index if index is not None else stored_index(spark, tables_dir), ws)
 
 
 def index_field_types_after_load(spark: SparkSession, tables_dir: str) -> DataFrame:

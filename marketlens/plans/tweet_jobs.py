@@ -67,13 +67,14 @@ def sentiment_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("partition", "offset", F.col("scored_value").alias("value"))
 
 
-def run_scoring(spark: SparkSession, records: DataFrame, ws: Workspace,
+def run_scoring(spark: SparkSession, rows: DataFrame, ws: Workspace,
                 model: SentimentModel = DEFAULT_MODEL) -> DataFrame:
-    """Score records, quarantine the rest, append scored tweets to tweets-sentiment."""
-    fields = TW.with_tweet_fields(records)
-    ws.save(fields.where(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason"),
-            "rejected_tweets", mode="append")
-    scored = ws.save(score_tweets(fields, model).select(
+    """Score landed rows once per record, quarantine the rest, append scored tweets to tweets-sentiment."""
+    # The few refused messages are found before copies are removed, so all text is shuffled once only.
+    ws.save(TW.with_tweet_fields(rows).where(F.col("reason").isNotNull())
+            .select("partition", "offset", "value", "reason").distinct(), "rejected_tweets", mode="append")
+    records = rows.select("partition", "offset", "arrival_time", "seq", "value").distinct()
+    scored = ws.save(score_tweets(TW.with_tweet_fields(records), model).select(
         "partition", "offset", "arrival_time", "seq", "label", "score", "sentiment", "scored_value"),
         "scored_tweets")
     write_topic(spark, scored.select(F.col("scored_value").alias("value"), "arrival_time", "seq"),
@@ -85,7 +86,7 @@ def tweets_scored(spark: SparkSession, tables_dir: str,
                   model: SentimentModel = DEFAULT_MODEL) -> DataFrame:
     """Score every tweet once and write the enriched tweets to the tweets-sentiment topic."""
     ws = Workspace.new(spark, "tweets_scored")
-    scored = run_scoring(spark, tweet_records(spark, tables_dir), ws, model)
+    scored = run_scoring(spark, read_topic(spark, tables_dir, TWEETS_TABLE), ws, model)
     return scored.select("partition", "offset", "label", "score", "sentiment",
                          F.col("scored_value").alias("value"))
 
@@ -117,17 +118,20 @@ def lang_filter(spark: SparkSession, tables_dir: str, language: str | None = "en
 
 def ingest_tweets(spark: SparkSession, raw: DataFrame, symbols: list[str],
                   language: str | None = "en") -> DataFrame:
-    """Raw feed records an intake keeps: English tweets whose text tracks a symbol."""
+    """Records an intake keeps of the landed rows: English tweets whose text tracks a symbol.
+
+    Only kept messages are shuffled to remove copies.
+    """
     fields = TW.with_tweet_fields(raw)
     return TW.intake_filter(fields, symbols, language).select(
-        "partition", "offset", "arrival_time", "seq", "value")
+        "partition", "offset", "arrival_time", "seq", "value").distinct()
 
 
 def tweet_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Take in the landed raw tweet feed and write kept tweets unchanged to the tweets topic."""
     ws = Workspace.new(spark, "tweet_ingest")
     symbols = watchlist_symbols(spark, tables_dir)
-    kept = ws.save(ingest_tweets(spark, tweet_records(spark, tables_dir), symbols), "kept_tweets")
+    kept = ws.save(ingest_tweets(spark, read_topic(spark, tables_dir, TWEETS_TABLE), symbols), "kept_tweets")
     write_topic(spark, kept.select("value", "arrival_time", "seq"), ws.topic(TWEETS_TOPIC),
                 TWEETS_TOPIC, order=["seq"], mode="overwrite")
     return kept

@@ -69,5 +69,8 @@ class DocumentIndex:
         return every.join(newest, ["doc_id", "batch_id"]).select(*INDEX_COLUMNS)
 
     def compact(self, batch_id: int) -> None:
-        """Store the index as of ``batch_id`` as a new base."""
+        """Store the index as of ``batch_id`` as a new base; a replayed batch finds it done."""
+        newest = self._newest_base()
+        if newest is not None and newest >= batch_id:
+            return
         self.current().write.mode("overwrite").parquet(f"{self.bases}/v={batch_id}")

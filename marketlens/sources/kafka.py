@@ -2,8 +2,9 @@
 
 A Kafka topic read as a stream has the topic-table shape the jobs expect:
 coordinates, the log append time as ``arrival_time``, and the message as a
-string. Kafka keeps no table-wide arrival sequence, so ``seq`` is the append
-time in microseconds (ties keep their offset order within a partition).
+string. Kafka keeps no table-wide arrival sequence, so ``seq`` is made of the
+append time in milliseconds and the low bits of the offset, which order the
+records of a partition that share a millisecond.
 Writers send unkeyed messages with ``acks=all`` and three retries.
 """
 
@@ -13,6 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+# Bits of the offset in ``seq``. Only where a partition passes a multiple of 2**20 within one millisecond,
+# the records of that millisecond are out of order.
+OFFSET_BITS = 20
+
 PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.retries": "3"}
 
 
@@ -31,7 +36,8 @@ def as_topic_rows(raw: DataFrame) -> DataFrame:
     """Kafka source rows in the topic-table shape."""
     return raw.select("topic", F.col("partition").cast("int"), F.col("offset").cast("bigint"),
                       F.col("timestamp").alias("arrival_time"),
-                      F.unix_micros(F.col("timestamp")).alias("seq"),
+                      F.shiftleft(F.unix_millis("timestamp"), OFFSET_BITS)
+                      .bitwiseOR(F.col("offset").cast("bigint").bitwiseAND(F.lit((1 << OFFSET_BITS) - 1))).alias("seq"),
                       F.col("value").cast("string").alias("value"))
 
 

@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from marketlens.operators import index as IX
-from marketlens.plans import application
+from marketlens.plans import application, index_jobs, quote_jobs, sentiment_jobs
 from marketlens.plans.index_jobs import stored_index
 
-from .helpers import topic_rows
-
 
 def test_feeds_reach_all_six_indexes(spark, sf_tiny):
     index = application.feeds_to_indexes(spark, sf_tiny)
@@ -24,10 +22,19 @@ def test_feeds_reach_all_six_indexes(spark, sf_tiny):
     assert keys == {("sentiment", "symbol", "timestamp")}
 
 
-def test_new_topics_leave_documents_of_an_earlier_log_alone(spark):
-    stored = spark.createDataFrame([(f"tweets+0+{i}", "tweets-index", '{"old":1}') for i in (1, 4)],
-                                   "doc_id string, index_name string, source string")
-    new = topic_rows(spark, "tweets", ['{"new":1}'] * 3).unionByName(topic_rows(spark, "tweets", ['{"new":1}'], partition=1))
-    loaded = IX.upsert(stored, IX.documents(IX.after_stored(new, stored)))
-    assert sorted(r.doc_id for r in loaded.collect()) == [
-        "tweets+0+1", "tweets+0+4", "tweets+0+5", "tweets+0+6", "tweets+0+7", "tweets+1+0"]
+def test_loading_the_same_feeds_again_adds_nothing(spark, sf_tiny):
+    once = application.feeds_to_indexes(spark, sf_tiny)
+    twice = application.feeds_to_indexes(spark, sf_tiny, index=once)
+    assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
+
+
+def test_field_types_include_the_averages(spark, sf_tiny):
+    got = {(r.index_name, r.field): (r.types, r.docs) for r in application.index_field_types_after_load(spark, sf_tiny).collect()}
+    for name, measure, job in (("stock-quotes-ma-5-1-index", "price", quote_jobs.price_ma_5_1),
+                               ("symbol-sentiment-ma-15-1-index", "sentiment", sentiment_jobs.sentiment_ma_15_1)):
+        n = job(spark, sf_tiny).count()
+        assert {field: v for (index, field), v in got.items() if index == name} == {
+            "symbol": ("string", n), measure: ("float", n), "timestamp": ("integer", n)}
+    loaded = index_jobs.index_load(spark, sf_tiny)
+    for r in IX.field_types(loaded).collect():
+        assert got[r.index_name, r.field] == (r.types, r.docs)

@@ -67,6 +67,17 @@ def test_document_index_compaction_keeps_the_newest(spark, tmp_path):
     assert got == {"tweets+0+1": '{"v":1}', "tweets+0+2": '{"v":3}', "tweets+0+4": '{"v":4}'}
 
 
+def test_replayed_compaction_changes_nothing(spark, tmp_path):
+    from marketlens.sinks.document_index import DocumentIndex
+
+    index = DocumentIndex(spark, str(tmp_path / "index"))
+    docs = IX.documents(topic_rows(spark, "tweets", [(1, '{"v":1}'), (2, '{"v":2}')]))
+    for _ in range(2):
+        index.write_batch(docs, 3)
+        index.compact(3)
+    assert sorted(r.source for r in index.current().collect()) == ['{"v":1}', '{"v":2}']
+
+
 def test_long_numbers_with_a_fraction_are_floats(spark):
     stored = spark.createDataFrame([
         ("1", "i", '{"a":12345678901234567890.0,"b":12345678901234567890,"c":1234567890123456789}', BASE, 1)], INDEX_DOCUMENTS_SCHEMA)

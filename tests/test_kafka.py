@@ -24,4 +24,12 @@ def test_kafka_rows_become_topic_rows(spark):
         "timestampType int")
     row = kafka.as_topic_rows(raw).first()
     assert (row.topic, row.partition, row.offset, row.value) == ("tweets", 2, 7, '{"a":1}')
-    assert row.seq == 1772496001000000
+
+
+def test_records_of_one_millisecond_keep_their_order(spark):
+    at = [dt.datetime(2026, 3, 3, 0, 0, 1)] * 3 + [dt.datetime(2026, 3, 3, 0, 0, 1, 1000)]
+    raw = spark.createDataFrame([(bytearray(b"{}"), "tweets", 2, (1 << 20) * 5 + i, t) for i, t in enumerate(at)],
+                                "value binary, topic string, partition int, offset bigint, timestamp timestamp")
+    rows = kafka.as_topic_rows(raw).orderBy("seq").collect()
+    assert [r.offset % 1000 for r in rows] == [r.offset % 1000 for r in sorted(rows, key=lambda r: r.offset)]
+    assert len({r.seq for r in rows}) == 4

@@ -4,7 +4,18 @@ from __future__ import annotations
 
 from collections import defaultdict
 
-from marketlens.sinks.topic_writer import assign_coordinates, write_topic
+import pytest
+
+from marketlens.sinks import topic_writer
+from marketlens.sinks.topic_writer import assign_coordinates, write_topic, write_topic_batch
+
+
+@pytest.fixture(autouse=True, params=["few messages", "ranges"])
+def way(request, monkeypatch):
+    """Every test runs with messages numbered at once and in ranges."""
+    if request.param == "ranges":
+        monkeypatch.setattr(topic_writer, "FEW_MESSAGES", 0)
+        monkeypatch.setattr(topic_writer, "RANGE_MESSAGES", 100)
 
 
 def test_gapless_repeatable_offsets(spark):
@@ -42,3 +53,15 @@ def test_appending_continues_offsets_and_seq(spark, tmp_path):
     rows = spark.read.parquet(path).orderBy("seq").collect()
     assert [r.value for r in rows] == [f"m{i}" for i in range(100)]
     assert len({(r.partition, r.offset) for r in rows}) == 100
+
+
+def test_batches_go_on_where_the_last_one_ended(spark, tmp_path):
+    """Micro-batches with any number, one of them replayed, leave no gaps and no repeats."""
+    path = str(tmp_path / "topic")
+    batches = {0: (0, 40), 1: (40, 45), 10_000_000: (45, 130)}
+    for number, (start, end) in [*batches.items(), (10_000_000, batches[10_000_000])]:
+        write_topic_batch(spark, spark.range(start, end).selectExpr("concat('m', id) as value", "id as k"), path, "t", number, order=["k"])
+    rows = spark.read.parquet(path).orderBy("seq").collect()
+    assert [r.value for r in rows] == [f"m{i}" for i in range(130)]
+    for part in range(8):
+        assert [r.offset for r in rows if r.partition == part] == list(range(sum(r.partition == part for r in rows)))
