@@ -12,7 +12,7 @@ from marketlens.operators.windows import MILLIS, SlidingWindows
 from marketlens.sinks.topic_writer import to_result_json, write_topic_batch
 from marketlens.sinks.workspace import Workspace
 from marketlens.sources.clock import is_tick
-from marketlens.streaming.state import read_batch_outputs, write_batch_output
+from marketlens.streaming.state import few_rows, read_batch_outputs, write_batch_output
 from marketlens.streaming.windowed_average import ClockedWindowedMean, LateAwareWindowedMean, WindowedMeanState
 
 WATERMARK_DELAY_SECONDS = 30
@@ -91,7 +91,7 @@ class AverageBatches:
         counts = add(self.feed.valid(records))
         metrics = [("records", seen.get["records"]), ("invalid_records", seen.get["invalid"]),
                    ("late_drops", counts["late_drops"]), ("windows_emitted", counts["windows_emitted"])]
-        write_batch_output(spark.createDataFrame(metrics, "metric string, value bigint").coalesce(1), self.state.metrics, batch_id)
+        write_batch_output(few_rows(spark, metrics, "metric string, value bigint"), self.state.metrics, batch_id)
         self._publish(spark, counts, batch_id)
 
     def _publish(self, spark: SparkSession, counts: dict, batch_id: int) -> None:

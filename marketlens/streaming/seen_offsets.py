@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.streaming.state import VersionedTable, read_batch_outputs, write_batch_output
+from marketlens.streaming.state import VersionedTable, few_rows, read_batch_outputs, write_batch_output
 
 # Ranges and records meet by stretches of this many offsets (a power of two), so no task holds a whole partition.
 STRETCH_BITS = 16
@@ -57,7 +57,7 @@ class SeenOffsets:
 
     def add(self, batch: DataFrame, landed: int, batch_id: int) -> None:
         """Store the ranges with those of a micro-batch merged in, and how many rows it had."""
-        write_batch_output(batch.sparkSession.createDataFrame([(landed,)], "input_rows bigint").coalesce(1), self.counts, batch_id)
+        write_batch_output(few_rows(batch.sparkSession, [(landed,)], "input_rows bigint"), self.counts, batch_id)
         numbers = batch.where(F.col(self.number).isNotNull()).select(*self.within, self.number).distinct()
         in_stretch = Window.partitionBy(*self.within, F.shiftright(self.number, STRETCH_BITS)).orderBy(self.number)
         # Neighbouring offsets keep the same distance to their row number.

@@ -10,10 +10,19 @@ folders with the same overwrite rule.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlens.session import exists, list_dirs, remove_own_folder
 
 
+def few_rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A handful of rows written out in the plan, which needs no Python workers to read them."""
+    fields = T.StructType.fromDDL(schema).fields
+    literals = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, fields)]) for row in rows]
+    return spark.range(1).coalesce(1).select(F.inline(F.array(*literals)))
+
+
 def latest_version_below(spark: SparkSession, root: str, batch_id: int) -> int | None:
     """Newest committed version (folder ``v=<n>`` with a ``_SUCCESS`` marker) below ``batch_id``."""
     versions = []

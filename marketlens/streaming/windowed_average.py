@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.timeconv import floor_to
 from marketlens.operators.lateness import prior_maximum
 from marketlens.operators.windows import SlidingWindows
-from marketlens.streaming.state import VersionedTable, write_batch_output
+from marketlens.streaming.state import VersionedTable, few_rows, write_batch_output
 
 
 @dataclass
@@ -125,7 +125,7 @@ class OpenWindows:
             emitted_seen, open_seen = Observation("emitted"), Observation("open")
             write_batch_output(emitted.observe(emitted_seen, F.count(F.lit(1)).alias("rows")), self.state.output, batch_id)
             self.table.write(windows.where(~closes).observe(open_seen, F.min("window_end").alias("next_end")), batch_id)
-            self.marks.write(spark.createDataFrame([(mark,)], "max_time bigint").coalesce(1), batch_id)
+            self.marks.write(few_rows(spark, [(mark,)], "max_time bigint"), batch_id)
         finally:
             windows.unpersist()
         return {"late_drops": int(late_seen.get.get("pairs") or 0), "windows_emitted": int(emitted_seen.get.get("rows") or 0),
@@ -143,18 +143,15 @@ class LateAwareWindowedMean:
         self.delay, self.windows = delay_units, OpenWindows(spec, state, measure)
 
     def process(self, items: DataFrame, batch_id: int) -> dict[str, int]:
-        items = items.persist()
-        try:
-            stats = items.agg(F.max("timestamp").alias("high"), F.count(F.lit(1)).alias("n")).first()
-            if stats["high"] is None:
-                return {"late_drops": 0, "windows_emitted": 0}
-            carried = self.windows.mark(items.sparkSession, batch_id)
-            high = stats["high"] if carried is None else max(carried, stats["high"])
-            with_prior = prior_maximum(items, "seq", "timestamp", "_prior", carried=carried, row_count=stats["n"])
-            return self.windows.advance(with_prior, F.col("timestamp"), F.col("_prior") - F.lit(self.delay),
-                                        high - self.delay, high, batch_id)
-        finally:
-            items.unpersist()
+        """Take a batch's values; they are read several times and should be cached."""
+        stats = items.agg(F.max("timestamp").alias("high"), F.count(F.lit(1)).alias("n")).first()
+        if stats["high"] is None:
+            return {"late_drops": 0, "windows_emitted": 0}
+        carried = self.windows.mark(items.sparkSession, batch_id)
+        high = stats["high"] if carried is None else max(carried, stats["high"])
+        with_prior = prior_maximum(items, "seq", "timestamp", "_prior", carried=carried, row_count=stats["n"])
+        return self.windows.advance(with_prior, F.col("timestamp"), F.col("_prior") - F.lit(self.delay),
+                                    high - self.delay, high, batch_id)
 
 
 class ClockedWindowedMean:
