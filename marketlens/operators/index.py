@@ -101,19 +101,31 @@ def new_documents(index: DataFrame, docs: DataFrame) -> DataFrame:
     return docs.join(index.select("doc_id"), "doc_id", "left_anti")
 
 
-def field_types(index: DataFrame) -> DataFrame:
-    """Per index and top-level field: the JSON types seen (sorted, comma-joined) and doc count.
+def field_summaries(index: DataFrame, *within: str) -> DataFrame:
+    """Per index and top-level field, and per value of the ``within`` columns: the set of JSON types seen and doc count.
 
     Types come from the stored value: array, boolean, float, integer, null,
     object or string, where integer is a number written without '.', 'e' or 'E'.
     """
-    fields = (J.with_parsed(index.select("index_name", "source"), "source")
+    fields = (J.with_parsed(index.select(*within, "index_name", "source"), "source")
               .where(J.value_kind("source", F.col("_doc")) == "object")
-              .select("index_name", J.long_float_fields(F.col("source")).alias("_floats"),
+              .select(*within, "index_name", J.long_float_fields(F.col("source")).alias("_floats"),
                       F.explode(F.col("_doc").try_cast("map<string,variant>")).alias("field", "_value")))
     is_float = F.coalesce(F.array_contains("_floats", F.col("field")), F.lit(False))
     kind = J.type_name(F.col("_value"))
-    return (fields.groupBy("index_name", "field")
-            .agg(F.array_join(F.array_sort(F.collect_set(F.when(is_float & (kind == "integer"), "float").otherwise(kind))),
-                              ",").alias("types"),
+    return (fields.groupBy(*within, "index_name", "field")
+            .agg(F.collect_set(F.when(is_float & (kind == "integer"), "float").otherwise(kind)).alias("kinds"),
                  F.count(F.lit(1)).alias("docs")))
+
+
+def merged_field_types(summaries: DataFrame) -> DataFrame:
+    """Field types of a whole index from summaries of its parts; types are sorted and comma-joined."""
+    kinds = F.array_distinct(F.flatten(F.collect_set("kinds")))
+    return summaries.groupBy("index_name", "field").agg(
+        F.array_join(F.array_sort(kinds), ",").alias("types"), F.sum("docs").alias("docs"))
+
+
+def field_types(index: DataFrame) -> DataFrame:
+    """Per index and top-level field: the JSON types seen (sorted, comma-joined) and doc count."""
+    return field_summaries(index).select(
+        "index_name", "field", F.array_join(F.array_sort("kinds"), ",").alias("types"), "docs")

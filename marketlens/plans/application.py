@@ -32,9 +32,9 @@ from marketlens.sources.topic_log import read_topic
 from marketlens.sources.watchlist import watchlist_symbols
 
 
-def window_origin() -> Column:
-    """What an average's message was made of: its symbol and window."""
-    return F.concat_ws("+", "symbol", "window_start").alias("origin")
+def window_origin(per_minute: int) -> Column:
+    """What an average's message was made of: its symbol and the minute when its window starts."""
+    return F.concat_ws("+", "symbol", F.floor(F.col("window_start") / per_minute)).alias("origin")
 
 
 def tweet_branch(spark: SparkSession, tables_dir: str, ws: Workspace, symbols: list[str],
@@ -53,7 +53,7 @@ def tweet_branch(spark: SparkSession, tables_dir: str, ws: Workspace, symbols: l
                                    symbols)
     averages = ws.save(sentiment_averages(M.valid_mentions(records), length), f"sentiment_ma_{length}_1")
     topic = f"symbol-sentiment-ma-{length}-1"
-    write_topic(spark, to_result_json(averages, "sentiment").select("value", "symbol", "window_start", window_origin()),
+    write_topic(spark, to_result_json(averages, "sentiment").select("value", "symbol", "window_start", window_origin(60_000)),
                 ws.topic(topic), topic, order=["symbol", "window_start"], mode="overwrite")
     return averages
 
@@ -74,7 +74,7 @@ def quote_branch(spark: SparkSession, tables_dir: str, ws: Workspace, symbols: l
     for length in (5, 15):
         averages = ws.save(poll_price_averages(elems, length), f"price_ma_{length}_1")
         topic = f"stock-quotes-ma-{length}-1"
-        write_topic(spark, to_result_json(averages, "price").select("value", "symbol", "window_start", window_origin()),
+        write_topic(spark, to_result_json(averages, "price").select("value", "symbol", "window_start", window_origin(60)),
                     ws.topic(topic), topic, order=["symbol", "window_start"], mode="overwrite")
         out[length] = averages
     return out

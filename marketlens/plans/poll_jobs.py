@@ -44,7 +44,7 @@ def ingest_quotes(spark: SparkSession, polls: DataFrame, symbols: list[str], ws:
     quotes = ws.save(P.watchlist_quotes(P.elements(polls, ("poll_id", "polled_at")), symbols)
                      .select("poll_id", "polled_at", "position", "symbol", "value"), "split_quotes")
     write_topic(spark, quotes.select("value", F.col("polled_at").alias("arrival_time"), "poll_id", "position",
-                                     F.concat_ws("+", F.lit("polls"), "poll_id", "position").alias("origin")),
+                                     F.concat_ws("+", F.lit("polls"), "position", "poll_id").alias("origin")),
                 ws.topic(QUOTES_TOPIC), QUOTES_TOPIC, order=["arrival_time", "poll_id", "position"],
                 mode=mode)
     return quotes

@@ -102,6 +102,10 @@ class AverageBatches:
                               self.ws.topic(self.topic), self.topic, batch_id, order=["symbol", "window_start"])
 
     def results(self, spark: SparkSession) -> DataFrame:
+        """The windows sent so far.
+
+        A restarted stream writes its last batch again; a reader that meets this must read again.
+        """
         schema = f"symbol string, window_start bigint, window_end bigint, {self.feed.measure} double, timestamp bigint, n bigint"
         return read_batch_outputs(spark, self.state.output, schema).select(*self.feed.columns)
 

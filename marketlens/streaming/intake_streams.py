@@ -20,7 +20,7 @@ from marketlens.operators import tweets as TW
 from marketlens.operators.scoring import DEFAULT_MODEL, SentimentModel
 from marketlens.plans.index_jobs import TOPIC_TABLES
 from marketlens.plans.tweet_jobs import score_tweets
-from marketlens.sinks.document_index import DocumentIndex
+from marketlens.sinks.ranged_index import RangedIndex
 from marketlens.sinks.topic_writer import write_topic_batch
 from marketlens.sinks.workspace import Workspace
 from marketlens.sources.watchlist import watchlist_symbols
@@ -195,12 +195,11 @@ def feed_relay(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 class IndexLoadBatches:
-    """Write each batch's documents as an index delta and its unloadable records as errors."""
+    """Load each batch's documents into the index and set its unloadable records aside."""
 
-    def __init__(self, ws: Workspace, index: DocumentIndex, compact_every: int = 20):
+    def __init__(self, ws: Workspace, index: RangedIndex):
         self.ws = ws
         self.index = index
-        self.compact_every = compact_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         routed = IX.with_load_status(IX.route(batch)).persist()
@@ -208,10 +207,9 @@ class IndexLoadBatches:
             write_batch_output(routed.where(F.col("reason").isNotNull())
                                .select("topic", "partition", "offset", "value", "reason"),
                                self.ws.table("load_errors"), batch_id)
-            self.index.write_batch(routed.where(F.col("reason").isNull())
-                                   .select("doc_id", "index_name", F.col("value").alias("source")), batch_id)
-            if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-                self.index.compact(batch_id)
+            # Load 0 is what the index held at the start.
+            self.index.upsert(routed.where(F.col("reason").isNull())
+                              .select("doc_id", "index_name", F.col("value").alias("source")), batch_id + 1)
         finally:
             routed.unpersist()
 
@@ -222,11 +220,16 @@ def topic_streams(spark: SparkSession, tables_dir: str, max_files_per_trigger: i
     return reduce(DataFrame.unionByName, logs)
 
 
+def start_index_load(rows: DataFrame, index: RangedIndex, ws: Workspace, **trigger) -> StreamingQuery:
+    """Load a stream of topic rows, of any topics, into the index; runs until stopped unless told otherwise."""
+    return start_batches(rows, IndexLoadBatches(ws, index), ws.checkpoint("index_load"),
+                         SeenOffsets(ws.table("records_loaded"), within=("topic", "partition")), **trigger)
+
+
 def stream_index_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Continuous load of the topic logs into the stored index; replays add nothing."""
     ws = Workspace.new(spark, "stream_index_load")
-    index = DocumentIndex(spark, ws.table("index"), base=read_table(spark, tables_dir, "index_documents"))
-    query = start_batches(topic_streams(spark, tables_dir), IndexLoadBatches(ws, index),
-                          ws.checkpoint("index_load"), SeenOffsets(ws.table("records_loaded"), within=("topic", "partition")))
-    drain([query])
-    return index.current()
+    index = RangedIndex(spark, ws.table("index"))
+    index.upsert(read_table(spark, tables_dir, "index_documents"), 0)
+    drain([start_index_load(topic_streams(spark, tables_dir), index, ws)])
+    return index.documents()

@@ -167,20 +167,20 @@ class ClockedWindowedMean:
     def __init__(self, spec: SlidingWindows, settle_seconds: int, state: WindowedMeanState, measure: str = "price"):
         self.settle, self.windows = settle_seconds * spec.per_second, OpenWindows(spec, state, measure)
         # The end of the next window to close; unknown until the first batch of a run.
-        self._next_end: int | None = -(1 << 63)
+        self.next_end: int | None = -(1 << 63)
 
     @property
     def all_closed(self) -> bool:
-        return self._next_end is None
+        return self.next_end is None
 
     def process(self, items: DataFrame, clock: int | None, oldest: int | None, batch_id: int) -> dict[str, int]:
         """Take a batch's values with their ``arrival``, the latest clock time and the arrival of its oldest record."""
-        if oldest is None and (self._next_end is None or clock is None or self._next_end > clock - self.settle):
+        if oldest is None and (self.next_end is None or clock is None or self.next_end > clock - self.settle):
             return {"late_drops": 0, "windows_emitted": 0}  # a tick with nothing to close
         closed = self.windows.mark(items.sparkSession, batch_id)
         until = closed
         if clock is not None and (oldest is None or oldest >= clock - self.settle):
             until = clock - self.settle if closed is None else max(closed, clock - self.settle)
         counts = self.windows.advance(items, F.col("arrival"), F.lit(closed).cast("long"), until, until, batch_id)
-        self._next_end = counts["next_end"]
+        self.next_end = counts["next_end"]
         return counts

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from marketlens.operators import index as IX
+from marketlens.sinks.ranged_index import RangedIndex
 from marketlens.tables import INDEX_DOCUMENTS_SCHEMA
 
 from .helpers import BASE, topic_rows
@@ -42,40 +45,56 @@ def test_field_types(spark):
                    "k": ("integer", 1)}
 
 
-def test_document_index_replay_adds_nothing(spark, tmp_path):
-    from marketlens.sinks.document_index import DocumentIndex
-
+def test_index_replay_adds_nothing(spark, tmp_path):
     base = spark.createDataFrame([("tweets+0+1", "tweets-index", '{"v":0}', BASE, 1)], INDEX_DOCUMENTS_SCHEMA)
-    index = DocumentIndex(spark, str(tmp_path / "index"), base=base)
+    index = RangedIndex(spark, str(tmp_path / "index"))
+    index.upsert(base, 0)
     docs = IX.documents(topic_rows(spark, "tweets", [(1, '{"v":1}'), (2, '{"v":2}')]))
-    index.write_batch(docs, 0)
-    first = sorted(tuple(r) for r in index.current().collect())
-    index.write_batch(docs, 1)      # the same records delivered again
-    index.write_batch(docs, 0)      # batch 0 replayed after a restart
-    assert sorted(tuple(r) for r in index.current().collect()) == first
+    index.upsert(docs, 1)
+    first = sorted(tuple(r) for r in index.documents().collect())
+    index.upsert(docs, 2)      # the same records delivered again
+    index.upsert(docs, 1)      # load 1 replayed after a restart
+    assert sorted(tuple(r) for r in index.documents().collect()) == first
     assert first == [("tweets+0+1", "tweets-index", '{"v":1}'), ("tweets+0+2", "tweets-index", '{"v":2}')]
 
 
-def test_document_index_compaction_keeps_the_newest(spark, tmp_path):
-    from marketlens.sinks.document_index import DocumentIndex
-
-    index = DocumentIndex(spark, str(tmp_path / "index"))
-    index.write_batch(IX.documents(topic_rows(spark, "tweets", [(1, '{"v":1}'), (2, '{"v":2}')])), 0)
-    index.compact(0)
-    index.write_batch(IX.documents(topic_rows(spark, "tweets", [(2, '{"v":3}'), (4, '{"v":4}')])), 1)
-    got = {r.doc_id: r.source for r in index.current().collect()}
-    assert got == {"tweets+0+1": '{"v":1}', "tweets+0+2": '{"v":3}', "tweets+0+4": '{"v":4}'}
-
-
-def test_replayed_compaction_changes_nothing(spark, tmp_path):
-    from marketlens.sinks.document_index import DocumentIndex
-
-    index = DocumentIndex(spark, str(tmp_path / "index"))
-    docs = IX.documents(topic_rows(spark, "tweets", [(1, '{"v":1}'), (2, '{"v":2}')]))
-    for _ in range(2):
-        index.write_batch(docs, 3)
-        index.compact(3)
-    assert sorted(r.source for r in index.current().collect()) == ['{"v":1}', '{"v":2}']
+def files_below(root):
+    return {str(p.relative_to(root)): p.stat().st_mtime_ns for p in root.rglob("*.parquet")}
+
+
+def test_ranged_index_rewrites_only_the_ranges_of_a_load(spark, tmp_path):
+    """Small loads into an index of many ranges: untouched files stay, documents and field types equal a full upsert."""
+    index, plain = RangedIndex(spark, str(tmp_path), range_bits=4), None
+    loads = [topic_rows(spark, "tweets", [(i, f'{{"v":{i}}}') for i in range(100)])
+             .unionByName(topic_rows(spark, "stock-quotes", [(i, '{"price":1.5}') for i in range(40)], partition=2)),
+             topic_rows(spark, "tweets", [(17, '{"v":"new"}'), (18, '{"w":null}'), (200, '{"v":1.0}')]),
+             topic_rows(spark, "tweets-sentiment", [(0, '{"sentiment":1}')])]
+    files = {}
+    for n, rows in enumerate(loads):
+        docs = IX.documents(rows)
+        plain = docs if plain is None else IX.upsert(plain, docs)
+        for _ in range(2):  # a repeated load finds itself done
+            index.upsert(docs, n)
+        assert sorted(map(tuple, index.documents().collect())) == sorted(map(tuple, plain.collect()))
+        assert sorted(map(tuple, index.field_types().collect())) == sorted(map(tuple, IX.field_types(plain).collect()))
+        now = files_below(tmp_path)
+        assert files.items() <= now.items()
+        files = now
+    ranges = {p.split("range=")[1].split("/")[0] for p in files if p.startswith("documents/load=1/")}
+    assert ranges == {"tweets-index.0.1", "tweets-index.0.12"}
+
+
+def test_ranged_index_survives_a_load_that_failed_half_way(spark, tmp_path):
+    index = RangedIndex(spark, str(tmp_path))
+    assert index.documents().collect() == [] and index.field_types().collect() == []
+    index.upsert(IX.documents(topic_rows(spark, "tweets", ['{"v":1}', '{"v":2}'])), 0)
+    before = sorted(map(tuple, index.documents().collect()))
+    new = IX.documents(topic_rows(spark, "tweets", [(1, '{"v":3}'), (2, '{"v":4}')]))
+    # The documents of load 1 were written, but not the list that makes them count.
+    index._write(new.withColumn("range", F.lit("tweets-index.0.0")), "documents", 1)
+    assert sorted(map(tuple, index.documents().collect())) == before
+    index.upsert(new, 1)
+    assert sorted(r.source for r in index.documents().collect()) == ['{"v":1}', '{"v":3}', '{"v":4}']
 
 
 def test_long_numbers_with_a_fraction_are_floats(spark):

@@ -13,11 +13,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from marketlens.operators import mentions as M
 from marketlens.operators import quotes as Q
 from marketlens.plans import index_jobs, poll_jobs, quote_jobs, sentiment_jobs, tweet_jobs
 from marketlens.sinks.workspace import Workspace
 from marketlens.sources.kafka import as_topic_rows
-from marketlens.streaming import average_service, intake_streams, quote_streams
+from marketlens.streaming import average_service, intake_streams, quote_streams, sentiment_streams
 from marketlens.streaming.average_service import MovingAverageService
 from marketlens.streaming.seen_offsets import SeenOffsets
 from marketlens.streaming.state import latest_version_below, read_batch_outputs, read_version
@@ -223,18 +224,18 @@ def test_arrival_windows_close_by_the_clock_while_the_feeds_are_idle(spark):
             read_stream(spark, root, "quote_log"), (5,), ws, by_arrival=True, available_now=False, processing_time="1 second")
         handlers[5].mean.settle = 1
         deadline = time.monotonic() + 100
-        while not until(got := {r.window_end: (r.price, r.n) for r in handlers[5].results(spark).collect()}):
+        while not until(handlers[5].mean.next_end):
             assert query.exception() is None and time.monotonic() < deadline
-            time.sleep(0.5)
+            time.sleep(0.1)
         query.stop()
-        return got
+        return {r.window_end: (r.price, r.n) for r in handlers[5].results(spark).collect()}
 
     ws = Workspace.new(spark, "test-clock")
     old = {(start - 3600) // 60 * 60 + 60 * k: (10.0, 1) for k in range(1, 6)}
-    assert run(lambda got: len(got) >= 5) in (old, old | {start // 60 * 60 + 60: (30.0, 1)})
+    assert run(lambda next_end: next_end is None or next_end > start - 60) in (old, old | {start // 60 * 60 + 60: (30.0, 1)})
     # Stopped here. The minute ends; a copy of the first record is no news.
     land("quote_log", [quote(0, 10, now - dt.timedelta(hours=1))])
-    assert run(lambda got: len(got) >= 6) == old | {start // 60 * 60 + 60: (30.0, 1)}
+    assert run(lambda next_end: next_end is None or next_end > start // 60 * 60 + 60) == old | {start // 60 * 60 + 60: (30.0, 1)}
 
 
 def test_arrival_service_equals_the_batch_jobs(spark, sf_small):
@@ -311,3 +312,51 @@ def test_service_resumes_on_broker_rows_after_a_stop(spark):
     assert len(prices) == 10 and len(got["stock-quotes-ma-15-1"]) == 30
     sentiment = got["symbol-sentiment-ma-15-1"]
     assert sentiment["A", (T0 + 60) * 1000] == (0.8, 1) and sentiment["A", (T0 + 120) * 1000] == (0.85, 2)
+
+
+def test_remaining_stream_jobs_equal_a_sequential_simulation(spark, sf_tiny):
+    quotes = [(r.seq, r.symbol, r.price, r.timestamp, (r.partition, r.offset))
+              for r in Q.valid_quotes(read_table(spark, sf_tiny, "quote_log")).collect()]
+    fanout = quote_streams.stream_price_ma_fanout(spark, sf_tiny).collect()
+    for length, topic in quote_streams.PRICE_TOPICS.items():
+        ok, why = same_rows([tuple(r)[1:] for r in fanout if r.topic == topic], simulate(quotes, length)[0])
+        assert ok, (topic, why)
+
+    # Mentions in milliseconds; a symbol listed twice counts twice in averages and once in the report of late ones.
+    mentions = [(r.seq, r.symbol, r.sentiment, r.timestamp, (r.partition, r.offset, r.symbol))
+                for r in M.valid_mentions(sentiment_jobs.mention_records(spark, sf_tiny)).collect()]
+    by_record = defaultdict(list)
+    for m in mentions:
+        by_record[m[0]].append(m)
+    high, windows, late = None, defaultdict(list), {}
+    for seq in sorted(by_record):
+        mark = None if high is None else high - 30_000
+        for _, symbol, sentiment, t, coords in by_record[seq]:
+            for length in (5, 15):
+                starts = [t // 60_000 * 60_000 - 60_000 * k for k in range(length)]
+                missed = [s for s in starts if mark is not None and s + 60_000 * length <= mark]
+                for s in set(starts) - set(missed):
+                    windows[length, symbol, s].append((seq, t, sentiment))
+                if missed and length == 15:
+                    late[coords] = (t, mark, len(missed))
+        high = max(t for *_, t, _ in by_record[seq]) if high is None else max(high, *(t for *_, t, _ in by_record[seq]))
+    want = [(symbol, s, s + 300_000, sum(x for *_, x in got) / len(got), max(got)[1], len(got))
+            for (length, symbol, s), got in windows.items() if length == 5 and s + 300_000 <= high - 30_000]
+    ok, why = same_rows([tuple(r) for r in sentiment_streams.stream_sentiment_ma_5_1(spark, sf_tiny).collect()], want)
+    assert ok, why
+    got_late = {(r.partition, r.offset, r.symbol): (r.timestamp, r.watermark, r.windows_missed)
+                for r in sentiment_streams.stream_late_mentions(spark, sf_tiny).collect()}
+    assert got_late == late
+
+
+def test_stream_counts_stay_right_across_a_restart(spark, sf_tiny):
+    rows = read_table(spark, sf_tiny, "quote_log").orderBy("seq").collect()
+    root, ws = write_parts(spark, [rows[:700]]), Workspace.new(spark, "test-counts")
+    quote_streams.stream_observe(spark, root, ws)
+    spark.createDataFrame(rows[700:], TOPIC_TABLE_SCHEMA).write.mode("append").parquet(f"{root}/quote_log.parquet")
+    got = {r.metric: r.value for r in quote_streams.stream_observe(spark, root, ws).collect()}
+    records = {(r.partition, r.offset) for r in rows}
+    valid = Q.valid_quotes(read_table(spark, sf_tiny, "quote_log")).collect()
+    windows, late = simulate([(r.seq, r.symbol, r.price, r.timestamp, (r.partition, r.offset)) for r in valid], 5)
+    assert got == {"input_rows": len(rows), "records": len(records), "invalid_records": len(records) - len(valid),
+                   "late_drops": sum(late.values()), "windows_emitted": len(windows)}
