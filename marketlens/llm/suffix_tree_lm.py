@@ -223,9 +223,9 @@ def _score_texts(shared: Broadcast) -> Callable:
                 order = np.argsort(owner, kind="stable")
                 ends = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(texts)))])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(start, len(texts)), pa.array(sizes), pa.array(sums[0].astype("i8")), pa.array(sums[1]),
+                    [batch.column(0).slice(start, len(texts)), batch.column(2).slice(start, len(texts)), pa.array(sizes), pa.array(sums[0].astype("i8")), pa.array(sums[1]),
                      pa.array(sums[2]), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(names[order].view("i8")))],
-                    names=["doc_id", "n_tokens", "n_known", "base_score", "score", "others"])
+                    names=["row", "doc_id", "n_tokens", "n_known", "base_score", "score", "others"])
 
     return score
 
@@ -248,8 +248,8 @@ def score_texts(docs: DataFrame, learned_from: DataFrame, id_col: str = "doc_id"
 
     Returns ``doc_id, n_tokens, n_known, train_tokens, base_score, score``:
     ``base_score`` uses the counts of single words alone. A null text is empty
-    and has only its end. Ids must be unique: rows that repeat an id are added
-    up. Other columns are ignored.
+    and has only its end. Rows are scored one by one, repeated or without an id
+    alike. Other columns are ignored.
     """
     prepare_workers(docs.sparkSession)
     tree, total = learn_tree(learned_from.select(F.col(text_col).alias("text")))
@@ -260,13 +260,15 @@ def score_texts(docs: DataFrame, learned_from: DataFrame, id_col: str = "doc_id"
         HeldSequences(held["key"].to_numpy().view("u8"), held["single"].to_numpy(), held["weight"].to_numpy()),
         _filter_of(others.filter("single = 0"))))
     distinct = tree.filter("single > 0").count()
-    scored = stored(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(
-        _score_texts(shared), "doc_id long, n_tokens long, n_known long, base_score double, score double, others array<long>"), "scores")
-    rest = (scored.select("doc_id", F.explode("others").alias("key")).join(others, "key")
-            .select("doc_id", F.lit(0).cast("long").alias("n_tokens"), (F.col("single") > 0).cast("long").alias("n_known"),
+    # Ids can be missing or shared, so sums go by a number of the row; the table is stored, which fixes it.
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(text_col).alias("text"), F.col(id_col).cast("long").alias("doc_id"))
+    scored = stored(rows.mapInArrow(
+        _score_texts(shared), "row long, doc_id long, n_tokens long, n_known long, base_score double, score double, others array<long>"), "scores")
+    rest = (scored.select("row", F.explode("others").alias("key")).join(others, "key")
+            .select("row", F.lit(None).cast("long").alias("doc_id"), F.lit(0).cast("long").alias("n_tokens"), (F.col("single") > 0).cast("long").alias("n_known"),
                     F.col("single").alias("base_score"), F.col("weight").alias("score")))
     sums = [F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")]
     floor = F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))
-    return (scored.drop("others").unionByName(rest).groupBy("doc_id").agg(*sums)
+    return (scored.drop("others").unionByName(rest).groupBy("row").agg(F.max("doc_id").alias("doc_id"), *sums).drop("row")
             .withColumn("base_score", F.col("base_score") - floor).withColumn("score", F.col("score") - floor)
             .withColumn("train_tokens", F.lit(total).cast("long")))
