@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import (bpe, chat_views, exact_dedup, language_id, lexical_search, license_scan, mixing, near_dedup,
@@ -22,10 +22,18 @@ def repeating_weights(names: list[str | None]) -> list[float]:
     return [SOURCE_WEIGHTS[i % len(SOURCE_WEIGHTS)] for i in range(len(names))]
 
 
+def _n_words() -> Column:
+    return F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+
+
 def mix_documents(docs: DataFrame) -> DataFrame:
     """Mix the documents of all sources; a document without a source belongs to the source ``null``."""
-    words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    return mixing.mix_sources(docs, F.array("source"), words, repeating_weights)
+    return mixing.mix_sources(docs, F.array("source"), _n_words(), repeating_weights)
+
+
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """The documents of the same mix with all their columns, repeated ones as repeated rows."""
+    return mixing.take_mix(docs, F.array("source"), _n_words(), repeating_weights)
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

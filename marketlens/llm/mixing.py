@@ -113,6 +113,16 @@ def _cut_points(steps: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["pattern", "size_class", "copies", "cut"])
 
 
+def _keys(sources: Column, size: Column, id_col: str, seed: int) -> list[Column]:
+    """What decides how often a row is taken: its set of sources, its size class and a step from its id."""
+    return [F.coalesce(F.to_json(sources), F.lit("[]")).alias("pattern"), F.length(F.bin(size)).alias("size_class"),
+            F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(STEPS)).alias("step")]
+
+
+def _copies() -> Column:
+    return F.col("copies") + (F.col("step") < F.col("cut")).cast("int")
+
+
 def mix_sources(docs: DataFrame, sources: Column, size: Column, weights: Weights, id_col: str = "doc_id",
                 mix_share: float = MIX_SHARE, max_repeats: int = MAX_REPEATS, seed: int = 7) -> DataFrame:
     """How often each document enters the mix.
@@ -126,11 +136,26 @@ def mix_sources(docs: DataFrame, sources: Column, size: Column, weights: Weights
     document without sources is never taken. Documents of the same id, size and
     sources are taken together. Reruns give the same rows.
     """
+    sized, cuts, wanted = _decide(docs, sources, size, weights, id_col, mix_share, max_repeats, seed)
+    chosen = sized.join(F.broadcast(cuts), ["pattern", "size_class"]).join(F.broadcast(wanted), "pattern")
+    return chosen.select(F.col("doc_id").alias(id_col), "source_names", "size", "source_size", "target", _copies().alias("copies"))
+
+
+def take_mix(docs: DataFrame, sources: Column, size: Column, weights: Weights, id_col: str = "doc_id",
+             mix_share: float = MIX_SHARE, max_repeats: int = MAX_REPEATS, seed: int = 7) -> DataFrame:
+    """The rows of the mix with all their columns, each as often as :func:`mix_sources` takes it; no row is shuffled."""
+    _, cuts, _ = _decide(docs, sources, size, weights, id_col, mix_share, max_repeats, seed)
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), *_keys(sources, size, id_col, seed))
+    taken = rows.join(F.broadcast(stored(cuts, "mix-cuts")), ["pattern", "size_class"]).withColumn("times", _copies())
+    return taken.select("row", F.explode(F.array_repeat(F.lit(0), F.col("times")))).select("row.*")
+
+
+def _decide(docs: DataFrame, sources: Column, size: Column, weights: Weights, id_col: str, mix_share: float, max_repeats: int,
+            seed: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The sizes of all documents, the copies by source set and size class, and the words wanted by source set."""
     prepare_workers(docs.sparkSession)
-    sized = stored(docs.select(F.col(id_col).alias("doc_id"), sources.alias("source_names"), size.alias("size"))
-                   .withColumn("pattern", F.coalesce(F.to_json("source_names"), F.lit("[]")))
-                   .withColumn("size_class", F.length(F.bin("size")))
-                   .withColumn("step", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(STEPS))), "sized-documents")
+    sized = stored(docs.select(F.col(id_col).alias("doc_id"), sources.alias("source_names"), size.alias("size"),
+                               *_keys(sources, size, id_col, seed)), "sized-documents")
     found = sized.groupBy("pattern").agg(F.first("source_names").alias("source_names"), F.sum("size").alias("words")).collect()
     found.sort(key=lambda r: r["pattern"])
     sizes: dict[str | None, int] = {}
@@ -150,6 +175,4 @@ def mix_sources(docs: DataFrame, sources: Column, size: Column, weights: Weights
     steps = sized.groupBy("pattern", "size_class", "step").agg(F.sum("size").alias("words"))
     cuts = (steps.join(F.broadcast(wanted.select("pattern", "want")), "pattern").groupBy("pattern")
             .applyInPandas(_cut_points, "pattern string, size_class int, copies int, cut int"))
-    chosen = sized.join(F.broadcast(cuts), ["pattern", "size_class"]).join(F.broadcast(wanted), "pattern")
-    return chosen.select(F.col("doc_id").alias(id_col), "source_names", "size", "source_size", "target",
-                         (F.col("copies") + (F.col("step") < F.col("cut")).cast("int")).alias("copies"))
+    return sized, cuts, wanted
