@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import bpe, exact_dedup, jobs, language_id, near_dedup
-from marketlens.llm.bit_filter import rows_with_keys
 from marketlens.llm.common import stored
 
 
@@ -21,7 +20,7 @@ def clear_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of every group of equal texts."""
+    """One document of every group of equal texts; rows that repeat its id as well all stay."""
     return exact_dedup.drop_exact_duplicates(docs)
 
 
@@ -32,11 +31,7 @@ def distinct_contents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the source mix takes, a repeated document as repeated rows."""
-    copies = stored(jobs.mix_documents(docs).filter("doc_id is not null and copies <> 1").select("doc_id", "copies"), "mix")
-    changed = copies.select("doc_id")
-    once = rows_with_keys(docs, changed, "doc_id", changed.count(), "left_anti")
-    repeated = docs.join(copies.filter("copies > 1"), "doc_id")
-    return once.unionByName(repeated.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns))
+    return jobs.mixed_documents(docs)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
