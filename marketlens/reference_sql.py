@@ -61,6 +61,7 @@ REFERENCE_SQL = {
     "index_purge_deleted": index_jobs.INDEX_PURGE_DELETED_SQL,
     "scorer_catch_up": position_jobs.SCORER_CATCH_UP_SQL,
     "stream_late_quotes_15_1": quote_jobs.STREAM_LATE_QUOTES_15_1_SQL,
+    "mention_price_reaction": market_jobs.MENTION_PRICE_REACTION_SQL,
     "sentiment_price_correlation": market_jobs.SENTIMENT_PRICE_CORRELATION_SQL,
     "tweet_sentiment_ma_15_1_standin": application.TWEET_SENTIMENT_MA_15_1_STANDIN_SQL,
 }

@@ -64,6 +64,7 @@ QUERIES = {
     "index_purge_deleted": index_jobs.index_purge_deleted,
     "scorer_catch_up": topic_jobs.scorer_catch_up,
     "stream_late_quotes_15_1": quote_streams.stream_late_quotes_15_1,
+    "mention_price_reaction": market_jobs.mention_price_reaction,
     "sentiment_price_correlation": market_jobs.sentiment_price_correlation,
     "tweet_sentiment_ma_15_1_standin": application.tweet_sentiment_ma_15_1_standin,
 }
