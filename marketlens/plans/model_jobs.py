@@ -14,11 +14,11 @@ from marketlens.sinks.workspace import Workspace
 from marketlens.sources.topic_log import read_topic
 
 
-def labelled_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def labelled_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Texts of the scored tweets, one per record, with the label of the fixed stand-in model."""
-    rows = read_topic(spark, tables_dir, "scored_tweet_log").select("partition", "offset", "value")
-    texts = TW.with_tweet_fields(rows).where(F.col("reason").isNull()).select("partition", "offset", "text").distinct()
-    return texts.select("text", standin_prediction(F.col("text"))["label"].alias("label"))
+    rows = read_topic(spark, tables_dir, "scored_tweet_log").select("partition", "offset", "arrival_time", "value")
+    texts = TW.with_tweet_fields(rows).where(F.col("reason").isNull()).select("partition", "offset", "arrival_time", "text").distinct()
+    return texts.select("arrival_time", "text", standin_prediction(F.col("text"))["label"].alias("label"))
 
 
 def sentiment_model_train(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def sentiment_model_train(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     ws = Workspace.new(spark, "sentiment_model_train")
     path = f"{ws.root}/models/sentiment"
-    train_pipeline(ws.save(labelled_texts(spark, tables_dir), "training_texts")).write().save(path)
+    train_pipeline(ws.save(labelled_records(spark, tables_dir), "training_texts")).write().save(path)
     scored = ws.save(tweet_predictions(spark, tables_dir, PipelineModel.load(path)), "scored_tweets")
     expected = tweet_predictions(spark, tables_dir, StandinModel()).select("partition", "offset", F.col("label").alias("expected"))
     ws.save(scored.join(expected, ["partition", "offset"]).agg(
