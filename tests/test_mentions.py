@@ -70,3 +70,12 @@ def test_long_watchlists_find_the_same_mentions(spark):
     rows = spark.createDataFrame([("buy S7X and S11999X now",), ("s7x S12000X",), (None,)], "value string")
     got = [sorted(r[0] or []) for r in rows.select(mentioned_symbols(F.col("value"), symbols)).collect()]
     assert got == [["S11999X", "S7X", "S7X"], [], []]
+
+
+def test_lookup_in_a_long_watchlist_equals_a_search_for_every_symbol(spark):
+    # Made-up symbols of several lengths: overlapping, listed twice, with special characters and outside ASCII.
+    symbols = [f"{a}{b}{c}" for a in "ABCDEFGHIJ" for b in "KLMNOPQRST" for c in "UVWXYZ"] + ["AKU", "K", "AKUBL", "B.K", "^]-", "é€", "𝒳Y"]
+    texts = ["AKUBLV", "akuAKVBLU^]-", "é€𝒳Y 𝒳K", "B.K BxK", "", "nothing", "A" * 5000 + "KU"]
+    rows = spark.createDataFrame([(t,) for t in texts], "value string")
+    got = [sorted(r[0]) for r in rows.select(mentioned_symbols(F.col("value"), symbols)).collect()]
+    assert got == [sorted(s for s in symbols if s in t) for t in texts]
