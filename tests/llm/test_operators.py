@@ -308,18 +308,48 @@ def test_views_of_a_conversation(spark):
     assert [ann["text"][s["start"]:s["end"]] for s in ann["learn"]] == ["Hi < |assistant|><|end|>\n", "Bye<|end|>\n"]
 
 
-def test_later_parts_of_a_long_dialogue_have_its_scene_and_the_turns_before(spark):
-    # Made-up chat turns.
-    turns = spark.createDataFrame([(1, 0, "system", "Be kind.")] + [(1, i, "ann" if i % 2 else "bob", f"t{i}") for i in range(1, 600)],
-                                  "conv_id long, turn long, role string, text string")
-    got = {(r["part"], r["participant"]): r for r in chat_views.participant_views(turns).collect()}
-    assert len(got) == 6 and [got[p, "ann"]["n_turns"] for p in range(3)] == [256, 256, 88]
-    for part in (1, 2):
-        row = got[part, "ann"]
-        said = re.findall(r"t(\d+)<", row["text"])
-        assert row["text"].startswith("<|system|>\nBe kind.<|end|>\n") and row["text"].count("Be kind.") == 1
-        assert [int(i) for i in said] == list(range(256 * part - 8, min(600, 256 * part + 256)))
-        assert row["text"][row["learn"][0]["start"]:row["learn"][0]["end"]] == f"t{256 * part + 1}<|end|>\n"
+def plain_view(turns, participant):
+    """A rendered dialogue and what is to be learned from it, one turn at a time."""
+    text, learned = "", []
+    for _, speaker, said in sorted(turns):
+        head = "<|assistant|>\n" if speaker == participant else "<|system|>\n" if speaker == "system" else f"<|user|>\n{speaker}: "
+        if speaker == participant:
+            learned.append((len(text + head), len(text + head + said + "<|end|>\n")))
+        text += head + said + "<|end|>\n"
+    return text, learned
+
+
+def test_a_dialogue_of_many_turns_is_rendered_whole_for_everyone(spark):
+    # Made-up chat turns; eve speaks only at the end.
+    turns = [(0, "system", "Be kind.")] + [(i, "eve" if i > 590 else "ann" if i % 2 else "bob", f"t{i}") for i in range(1, 600)]
+    rows = chat_views.participant_views(spark.createDataFrame([(1, *t) for t in turns], "conv_id long, turn long, role string, text string")).collect()
+    assert {(r["part"], r["participant"], r["n_turns"]) for r in rows} == {(0, name, 600) for name in ("ann", "bob", "eve")}
+    assert len(rows) == 3
+    for r in rows:
+        assert (r["text"], [tuple(s) for s in r["learn"]]) == plain_view(turns, r["participant"])
+
+
+def test_later_parts_of_a_long_dialogue_have_its_scene_and_the_turns_before(spark, monkeypatch):
+    # Made-up chat turns, too many for one part; eve speaks only at the end, and one turn has no number.
+    monkeypatch.setattr(chat_views, "PART_CHARACTERS", 6_000)
+    turns = [(0, "system", "Be kind.")] + [(i, "eve" if i > 590 else "ann" if i % 2 else "bob", f"t{i}") for i in range(1, 600)]
+    rows = chat_views.participant_views(spark.createDataFrame(
+        [(1, *t) for t in turns] + [(1, None, "ann", "t999")], "conv_id long, turn long, role string, text string")).collect()
+    parts = sorted({r["part"] for r in rows})
+    assert parts == list(range(-1, len(parts) - 1)) and len(parts) > 3
+    assert len(rows) == 3 * len(parts) == len({(r["part"], r["participant"]) for r in rows})
+    for name in ("ann", "bob", "eve"):
+        views, done = {r["part"]: r for r in rows if r["participant"] == name}, 0
+        for part in parts[1:]:
+            row = views[part]
+            context = turns[:1] + turns[max(1, done - 8):done] if part else []
+            opening, own = plain_view(context, name)[0], turns[done:done + row["n_turns"]]
+            text, learned = plain_view(own, name)
+            assert row["text"] == opening + text
+            assert [tuple(s) for s in row["learn"]] == [(a + len(opening), b + len(opening)) for a, b in learned]
+            done += row["n_turns"]
+        assert done == len(turns)
+        assert views[-1]["text"] == plain_view(turns[:1], name)[0] + plain_view([(0, "ann", "t999")], name)[0]
 
 
 def test_turns_of_an_overfull_part_stay_in_order(spark):
@@ -328,7 +358,7 @@ def test_turns_of_an_overfull_part_stay_in_order(spark):
                                   "conv_id long, turn long, role string, text string")
     rows = chat_views.participant_views(turns).collect()
     learned = sorted([re.search(r"\d+", r["text"][s["start"]:s["end"]])[0] for s in r["learn"]] for r in rows)
-    assert len(rows) > 1 and [int(i) for part in learned for i in part] == list(range(3000))
+    assert len(rows) == 1 and [int(i) for part in learned for i in part] == list(range(3000))
 
 
 @pytest.mark.parametrize("apply", [
