@@ -107,15 +107,18 @@ def field_summaries(index: DataFrame, *within: str) -> DataFrame:
     Types come from the stored value: array, boolean, float, integer, null,
     object or string, where integer is a number written without '.', 'e' or 'E'.
     """
-    fields = (J.with_parsed(index.select(*within, "index_name", "source"), "source")
-              .where(J.value_kind("source", F.col("_doc")) == "object")
-              .select(*within, "index_name", J.long_float_fields(F.col("source")).alias("_floats"),
-                      F.explode(F.col("_doc").try_cast("map<string,variant>")).alias("field", "_value")))
+    objects = (J.with_parsed(index.select(*within, "index_name", "source"), "source")
+               .where(J.value_kind("source", F.col("_doc")) == "object"))
+    # Worked out once per document: expressions beside ``inline`` would run again for every field.
+    fields = (J.staged(objects, {"_floats": J.long_float_fields(F.col("source")), "_fields": J.field_schemas(F.col("_doc"))})
+              .select(*within, "index_name", "_floats", F.inline("_fields")))
     is_float = F.coalesce(F.array_contains("_floats", F.col("field")), F.lit(False))
-    kind = J.type_name(F.col("_value"))
-    return (fields.groupBy(*within, "index_name", "field")
-            .agg(F.collect_set(F.when(is_float & (kind == "integer"), "float").otherwise(kind)).alias("kinds"),
-                 F.count(F.lit(1)).alias("docs")))
+    # Values are counted by schema first, so that only a few rows per field are given a type.
+    counted = fields.groupBy(*within, "index_name", "field", "schema", is_float.alias("is_float")).agg(F.count(F.lit(1)).alias("n"))
+    kind = J.type_name(F.col("schema"))
+    return (counted.groupBy(*within, "index_name", "field")
+            .agg(F.collect_set(F.when(F.col("is_float") & (kind == "integer"), "float").otherwise(kind)).alias("kinds"),
+                 F.sum("n").alias("docs")))
 
 
 def merged_field_types(summaries: DataFrame) -> DataFrame:

@@ -101,3 +101,11 @@ def test_long_numbers_with_a_fraction_are_floats(spark):
     stored = spark.createDataFrame([
         ("1", "i", '{"a":12345678901234567890.0,"b":12345678901234567890,"c":1234567890123456789}', BASE, 1)], INDEX_DOCUMENTS_SCHEMA)
     assert {r.field: r.types for r in IX.field_types(stored).collect()} == {"a": "float", "b": "integer", "c": "integer"}
+
+
+def test_fields_are_summed_up_without_their_documents(spark):
+    """Rows per field must not carry the document along, or its text is searched once for every field."""
+    stored = spark.createDataFrame([("1", "i", '{"a":1,"b":"x"}', BASE, 1)], INDEX_DOCUMENTS_SCHEMA)
+    plan = IX.field_summaries(stored)._jdf.queryExecution().optimizedPlan().toString()
+    above_fields = plan[:plan.index("Generate inline")]
+    assert "Aggregate" in above_fields and "source#" not in above_fields and "from_json" not in above_fields
