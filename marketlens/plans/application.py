@@ -113,7 +113,8 @@ def index_field_types_after_load(spark: SparkSession, tables_dir: str) -> DataFr
                 "symbol-sentiment-ma-15-1": (sentiment_averages(M.valid_mentions(mention_records(spark, tables_dir)), 15), "sentiment")}
     topics = all_topics(spark, tables_dir)
     for topic, (rows, measure) in averages.items():
-        write_topic(spark, to_result_json(rows, measure).select("value", "symbol", "window_start"),
+        # Stored first, since the writer reads its rows more than once.
+        write_topic(spark, to_result_json(ws.save(rows, topic), measure).select("value", "symbol", "window_start"),
                     ws.topic(topic), topic, order=["symbol", "window_start"])
         topics = topics.unionByName(spark.read.parquet(ws.topic(topic)))
     load_index(spark, topics, stored_index(spark, tables_dir), ws)

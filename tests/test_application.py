@@ -38,3 +38,15 @@ def test_field_types_include_the_averages(spark, sf_tiny):
     loaded = index_jobs.index_load(spark, sf_tiny)
     for r in IX.field_types(loaded).collect():
         assert got[r.index_name, r.field] == (r.types, r.docs)
+
+
+def test_averages_are_worked_out_once_before_they_become_messages(spark, sf_tiny, monkeypatch):
+    plans, write = [], application.write_topic
+
+    def watched(session, rows, *args, **kwargs):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return write(session, rows, *args, **kwargs)
+
+    monkeypatch.setattr(application, "write_topic", watched)
+    application.index_field_types_after_load(spark, sf_tiny)
+    assert len(plans) == 3 and not any("Aggregate" in plan for plan in plans)
