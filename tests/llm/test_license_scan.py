@@ -72,3 +72,16 @@ def test_reworded_and_wrapped_notices(spark, text, labels):
 
 def test_no_documents(spark, no_docs):
     assert L.scan_licenses(no_docs).collect() == []
+
+
+def test_texts_are_prepared_once(spark, monkeypatch):
+    """Lower-casing and splitting a text for every phrase and notice anew would take most of the time."""
+    plans, store = [], L.stored
+
+    def watched(df, name):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return store(df, name)
+
+    monkeypatch.setattr(L, "stored", watched)
+    L.scan_licenses(spark.createDataFrame([(1, "Under the MIT License")], "doc_id long, text string"))
+    assert plans[0].count("translate(") == 1
