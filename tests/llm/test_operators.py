@@ -295,6 +295,18 @@ def test_frequent_contexts_are_kept_in_a_large_corpus(spark):
     assert row["score"] > row["base_score"] + 2
 
 
+def test_a_context_is_sent_once_with_all_its_successors():
+    # Made-up keys: ten contexts, each followed by up to 500 different words; the first is a wide one.
+    rng = np.random.default_rng(2)
+    contexts, words = (rng.integers(1, 1 << 63, n, dtype="u8") for n in (10, 500))
+    before, after = rng.choice(contexts, 20_000), rng.choice(words, 20_000)
+    rows = suffix_tree_lm._successor_lists(before, after, contexts[:1]).to_pylist()
+    got = [((r["before"], a), n) for r in rows for a, n in zip(r["after"], r["n"], strict=True)]
+    assert len(got) == len(dict(got)) and dict(got) == Counter(zip(before.tolist(), after.tolist()))
+    sent = Counter(r["before"] for r in rows)
+    assert 100 < sent.pop(int(contexts[0])) <= 256 and set(sent.values()) == {1}
+
+
 def test_views_of_a_conversation(spark):
     # Made-up chat turns, among them a repeated one, a nameless speaker and a text that poses as a turn.
     turns = spark.createDataFrame([
