@@ -307,6 +307,19 @@ def test_a_context_is_sent_once_with_all_its_successors():
     assert 100 < sent.pop(int(contexts[0])) <= 256 and set(sent.values()) == {1}
 
 
+def test_rows_sent_do_not_grow_with_the_contexts():
+    # Made-up names: 20,000 contexts with successors that are numbered or go by a hash.
+    rng = np.random.default_rng(3)
+    before = rng.integers(0, 20_000, 100_000, dtype="u8")
+    after = np.where(rng.random(100_000) < 0.8, rng.integers(0, 1 << 18, 100_000, dtype="u8"), rng.integers(1, 1 << 64, 100_000, dtype="u8"))
+    lists = suffix_tree_lm._successor_lists(before, after, np.arange(3, dtype="u8"))
+    rows = suffix_tree_lm._grouped_lists(lists).to_pylist()
+    assert len(rows) == len({r["group"] for r in rows}) <= suffix_tree_lm.GROUPS < lists.num_rows
+    got = [((b, ((high << 16) | (low & 0xFFFF)) % (1 << 64)), n)
+           for r in rows for b, low, high, n in zip(r["before"], r["low"], r["high"], r["n"], strict=True)]
+    assert len(got) == len(dict(got)) and dict(got) == Counter(zip(before.tolist(), after.tolist()))
+
+
 def test_views_of_a_conversation(spark):
     # Made-up chat turns, among them a repeated one, a nameless speaker and a text that poses as a turn.
     turns = spark.createDataFrame([
